@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.operators import aircraft, models, quality, sketches, spatial, summary, tracks
 from contrail.operators import clean as cleaning
 from contrail.operators import enrich as enriching
-from contrail.operators import summary
 from contrail.plans import tables_dir as tables
 from contrail.schemas import conform_declared
 from contrail.sources import polls as poll_ops
@@ -137,3 +137,99 @@ def ingest_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_replays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poll_ops.poll_replays(tables.polls(spark, tables_dir))
+
+
+# Aircraft profiles.
+
+def aircraft_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.aircraft_activity(tables.silver(spark, tables_dir))
+
+
+def emergency_squawks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.emergency_squawks(tables.silver(spark, tables_dir))
+
+
+def sensor_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.sensor_coverage(tables.silver(spark, tables_dir))
+
+
+# Sequences of one aircraft's reports.
+
+def callsign_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.callsign_history(tables.silver(spark, tables_dir))
+
+
+def flight_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.flight_segments(tables.silver(spark, tables_dir))
+
+
+def track_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.track_distance(tables.silver(spark, tables_dir))
+
+
+def phase_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.phase_transitions(tables.silver(spark, tables_dir))
+
+
+def implied_speed_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.implied_speed_outliers(tables.silver(spark, tables_dir))
+
+
+def resample_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.resample_tracks(tables.silver(spark, tables_dir))
+
+
+# Spatial.
+
+def proximity_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.proximity_pairs(tables.silver(spark, tables_dir))
+
+
+def airspace_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.airspace_clusters(tables.silver(spark, tables_dir))
+
+
+# Data quality of the raw table.
+
+def duplicate_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_audit(tables.raw(spark, tables_dir))
+
+
+def country_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.country_name_variants(tables.raw(spark, tables_dir))
+
+
+# Approximate answers and samples.
+
+def approx_distinct_aircraft_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_aircraft(tables.silver(spark, tables_dir))
+
+
+def altitude_quantiles_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.altitude_quantiles_hourly(tables.silver(spark, tables_dir))
+
+
+def heavy_hitter_aircraft_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_aircraft(tables.raw(spark, tables_dir))
+
+
+def stratified_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.stratified_sample(tables.silver(spark, tables_dir))
+
+
+# Models.
+
+def altitude_gap_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.altitude_gap_fill(tables.silver(spark, tables_dir))
+
+
+def anomaly_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.anomaly_scores(tables.silver(spark, tables_dir))
+
+
+def traffic_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.traffic_forecast(tables.silver(spark, tables_dir))
+
+
+def kmeans_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.kmeans_hotspots(tables.silver(spark, tables_dir))
