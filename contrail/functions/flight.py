@@ -39,7 +39,8 @@ def horizontal_speed(velocity="velocity", vertical_rate="vertical_rate", nan_as_
     v, vr = _col(velocity), _col(vertical_rate)
     radicand = v * v - vr * vr
     if nan_as_null:
-        return F.when(radicand >= 0, F.sqrt(radicand))
+        # Spark orders NaN above every number, so NaN >= 0 holds: exclude it explicitly.
+        return F.when((radicand >= 0) & ~F.isnan(radicand), F.sqrt(radicand))
     return F.sqrt(radicand)
 
 

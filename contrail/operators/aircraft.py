@@ -59,3 +59,34 @@ def latest_positions(clean: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*[F.col(c) for c in cols]),
                       F.struct(F.col("time_position"), F.col("last_contact")))
     return clean.groupBy("icao24").agg(newest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``).
+
+AIRCRAFT_ACTIVITY_SQL = """
+SELECT icao24, count(*) AS reports, min(time_position) AS first_seen, max(time_position) AS last_seen,
+       count(DISTINCT NULLIF(trim(callsign), '')) AS callsigns, count(DISTINCT origin_country) AS countries,
+       max(baro_altitude) AS max_altitude, count(*) FILTER (WHERE on_ground = false) AS airborne_reports
+FROM clean_vectors GROUP BY icao24
+"""
+
+EMERGENCY_SQUAWKS_SQL = """
+SELECT icao24, squawk,
+       CASE squawk WHEN '7500' THEN 'unlawful_interference' WHEN '7600' THEN 'radio_failure'
+                   ELSE 'general_emergency' END AS meaning,
+       min(time_position) AS first_time, max(time_position) AS last_time, count(*) AS reports
+FROM clean_vectors WHERE squawk IN ('7500', '7600', '7700') GROUP BY icao24, squawk
+"""
+
+SENSOR_COVERAGE_SQL = """
+WITH h AS (SELECT icao24, time_position, unnest(list_distinct(sensors)) AS sensor
+           FROM clean_vectors WHERE sensors IS NOT NULL)
+SELECT sensor, count(*) AS reports, count(DISTINCT icao24) AS aircraft,
+       min(time_position) AS first_time, max(time_position) AS last_time
+FROM h WHERE sensor IS NOT NULL GROUP BY sensor
+"""
+
+CURRENT_POSITIONS_SQL = """
+SELECT * FROM clean_vectors
+QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY time_position DESC, last_contact DESC NULLS LAST) = 1
+"""

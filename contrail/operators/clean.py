@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import validity
 from contrail.schemas import REPORT_KEY, STATE_VECTOR_COLUMNS
 
@@ -109,3 +110,36 @@ def rejection_counts(raw: DataFrame) -> DataFrame:
         F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("rows")) for s in stages
     ])).alias("s"))
     return stacked.select("s.stage", "s.rows")
+
+
+# Reference SQL (DuckDB, over the raw table as view ``state_vectors``).
+
+FILTER_REQUIRED_SQL = f"SELECT * FROM state_vectors WHERE {sql.REQUIRED}"
+FILTER_COORDINATES_SQL = f"SELECT * FROM state_vectors WHERE {sql.COORDINATES}"
+FILTER_ALTITUDE_SQL = f"SELECT * FROM state_vectors WHERE {sql.ALTITUDE}"
+FILTER_AIRCRAFT_ID_SQL = f"SELECT * FROM state_vectors WHERE {sql.AIRCRAFT_ID}"
+
+QUARANTINE_SQL = f"""
+SELECT * FROM (SELECT *, {sql.REJECT_REASON} AS reject_reason FROM state_vectors)
+WHERE reject_reason IS NOT NULL
+"""
+
+REJECTION_COUNTS_SQL = f"""
+WITH l AS (SELECT {sql.REJECT_REASON} AS r, icao24, time_position, last_contact FROM state_vectors),
+t AS (
+  SELECT count(*) AS input,
+         count(*) FILTER (WHERE r = 'required') AS required,
+         count(*) FILTER (WHERE r = 'coordinates') AS coordinates,
+         count(*) FILTER (WHERE r = 'altitude') AS altitude,
+         count(*) FILTER (WHERE r = 'aircraft_id') AS aircraft_id,
+         count(*) FILTER (WHERE r IS NULL) AS passing,
+         (SELECT count(*) FROM (SELECT DISTINCT icao24, time_position, last_contact FROM l WHERE r IS NULL)) AS kept
+  FROM l)
+SELECT 'input' AS stage, input AS rows FROM t
+UNION ALL SELECT 'required', required FROM t
+UNION ALL SELECT 'coordinates', coordinates FROM t
+UNION ALL SELECT 'altitude', altitude FROM t
+UNION ALL SELECT 'aircraft_id', aircraft_id FROM t
+UNION ALL SELECT 'duplicate', passing - kept FROM t
+UNION ALL SELECT 'kept', kept FROM t
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
 
 ENRICHED_COLUMNS = ["horizontal_speed", "timestamp_utc", "date", "hour", "flight_phase",
@@ -54,3 +55,36 @@ def with_threshold_flags(clean: DataFrame) -> DataFrame:
     return clean.select("icao24", "time_position", "last_contact", "baro_altitude", "velocity",
                         flight.is_high_altitude().alias("is_high_altitude"),
                         flight.is_fast().alias("is_fast"))
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``).
+
+HORIZONTAL_SPEED_SQL = """
+SELECT icao24, time_position, last_contact, velocity, vertical_rate,
+       sqrt(velocity * velocity - vertical_rate * vertical_rate) AS horizontal_speed
+FROM clean_vectors
+"""
+
+TIME_FIELDS_SQL = f"""
+SELECT icao24, time_position, last_contact, {sql.utc_text('last_contact')} AS timestamp_utc,
+       {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour
+FROM clean_vectors
+"""
+
+FLIGHT_PHASE_SQL = f"""
+SELECT icao24, time_position, last_contact, vertical_rate, {sql.phase()} AS flight_phase FROM clean_vectors
+"""
+
+THRESHOLD_FLAGS_SQL = """
+SELECT icao24, time_position, last_contact, baro_altitude, velocity,
+       baro_altitude > 10000 AS is_high_altitude, velocity > 250 AS is_fast
+FROM clean_vectors
+"""
+
+ENRICH_SQL = f"""
+SELECT *, sqrt(velocity * velocity - vertical_rate * vertical_rate) AS horizontal_speed,
+       {sql.utc_text('last_contact')} AS timestamp_utc, {sql.utc_date('last_contact')} AS date,
+       {sql.utc_hour('last_contact')} AS hour, {sql.phase()} AS flight_phase,
+       baro_altitude > 10000 AS is_high_altitude, velocity > 250 AS is_fast
+FROM clean_vectors
+"""

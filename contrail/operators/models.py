@@ -147,3 +147,20 @@ def kmeans_hotspots(clean: DataFrame, k: int = 8, seed: int = 11, max_iter: int
         F.degrees(F.atan2("y", "x")).alias("center_lon"))
     return located.join(counts, "cluster", "left").select(
         "cluster", "center_lat", "center_lon", F.coalesce("reports", F.lit(0)).alias("reports"))
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``).
+
+ALTITUDE_GAP_FILL_SQL = """
+WITH f AS (SELECT origin_country, regr_slope(baro_altitude, geo_altitude) AS b,
+                  regr_intercept(baro_altitude, geo_altitude) AS a,
+                  min(geo_altitude) < max(geo_altitude) AS spread
+           FROM clean_vectors
+           WHERE baro_altitude IS NOT NULL AND geo_altitude IS NOT NULL
+             AND NOT isnan(baro_altitude) AND NOT isnan(geo_altitude)
+           GROUP BY origin_country)
+SELECT c.icao24, c.time_position, c.last_contact, c.origin_country, c.geo_altitude,
+       CASE WHEN f.spread THEN f.a + f.b * c.geo_altitude END AS predicted_baro_altitude
+FROM clean_vectors c LEFT JOIN f ON c.origin_country IS NOT DISTINCT FROM f.origin_country
+WHERE c.baro_altitude IS NULL AND c.geo_altitude IS NOT NULL AND NOT isnan(c.geo_altitude)
+"""

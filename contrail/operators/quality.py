@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import time
 from contrail.schemas import REPORT_KEY, STATE_VECTOR_COLUMNS
 
@@ -66,3 +67,24 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
     shared = (normal.groupBy("normal_form").agg(F.count(F.lit(1)).alias("spellings"))
               .filter(F.col("spellings") >= 2))
     return normal.join(shared, "normal_form", "left_semi").select("normal_form", "variant", "reports")
+
+
+# Reference SQL (DuckDB, over the raw table as view ``state_vectors``).
+
+DUPLICATE_AUDIT_SQL = f"""
+WITH d AS (SELECT *, count(*) AS n FROM state_vectors GROUP BY ALL),
+k AS (SELECT icao24, time_position, last_contact, sum(n) AS rows, count(*) AS versions
+      FROM d GROUP BY icao24, time_position, last_contact)
+SELECT {sql.utc_date('time_position')} AS day, CAST(sum(rows) AS BIGINT) AS rows,
+       CAST(sum(versions) AS BIGINT) AS distinct_rows, CAST(sum(rows) - sum(versions) AS BIGINT) AS exact_repeats,
+       count(*) AS keys, count(*) FILTER (WHERE versions > 1) AS conflicting_keys
+FROM k GROUP BY 1
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT origin_country AS variant, lower(trim(nfc_normalize(origin_country))) AS normal_form,
+                  count(*) AS reports
+           FROM state_vectors WHERE origin_country IS NOT NULL GROUP BY 1, 2)
+SELECT normal_form, variant, reports FROM n
+WHERE normal_form IN (SELECT normal_form FROM n GROUP BY 1 HAVING count(*) >= 2)
+"""

@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
 
 # Separation thresholds for a close approach.
@@ -113,3 +114,18 @@ def airspace_clusters(clean: DataFrame, min_reports: int = 25, max_rounds: int =
                     (F.floor(F.col("label") / 360) - 90).cast("int").alias("cluster_lat"),
                     (F.pmod(F.col("label"), F.lit(360)) - 180).cast("int").alias("cluster_lon"),
                     "cluster_cells"))
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``): the
+# all-pairs statement within each time bucket, which the blocked join must equal.
+
+PROXIMITY_PAIRS_SQL = f"""
+WITH a AS (SELECT icao24, latitude, longitude, baro_altitude, time_position - (((time_position % 10) + 10) % 10) AS b
+           FROM clean_vectors
+           WHERE on_ground = false AND baro_altitude IS NOT NULL AND NOT isnan(baro_altitude)),
+p AS (SELECT x.icao24 AS icao24_a, y.icao24 AS icao24_b, x.b AS bucket_start,
+             {sql.haversine('x.latitude', 'x.longitude', 'y.latitude', 'y.longitude')} AS d
+      FROM a x JOIN a y ON x.b = y.b AND x.icao24 < y.icao24 AND abs(x.baro_altitude - y.baro_altitude) < 300)
+SELECT icao24_a, icao24_b, bucket_start, count(*) AS pairs, min(d) AS min_distance_m
+FROM p WHERE d < 9260 GROUP BY 1, 2, 3
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
 from contrail.schemas import HOURLY_COLUMNS, HOURLY_KEY
 
@@ -167,3 +168,112 @@ def arrival_lateness(clean: DataFrame) -> DataFrame:
     rows = clean.select(ingest_date.alias("ingest_date"), lateness.alias("L"), "last_contact")
     return (rows.withColumn("band", band).groupBy("ingest_date", "band")
             .agg(F.count(F.lit(1)).alias("reports"), F.max("L").alias("max_lateness_s")))
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``).
+
+def _hourly_sql(horizontal_speed: str) -> str:
+    return f"""
+WITH r AS (
+  SELECT origin_country, {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
+         baro_altitude, velocity, vertical_rate, {horizontal_speed} AS hs, {sql.phase()} AS phase
+  FROM clean_vectors)
+SELECT origin_country, date, hour,
+       count(*) AS total_flights,
+       count(*) FILTER (WHERE baro_altitude > 10000) AS high_altitude_flights,
+       count(*) FILTER (WHERE velocity > 250) AS fast_flights,
+       avg(hs) AS avg_horizontal_speed, avg(velocity) AS avg_velocity, avg(baro_altitude) AS avg_altitude,
+       avg(vertical_rate) AS avg_vertical_rate, max(baro_altitude) AS max_altitude,
+       min(baro_altitude) AS min_altitude, count(DISTINCT phase) AS flight_phases_detected,
+       count(*) FILTER (WHERE phase = 'climbing') AS climbing_flights,
+       count(*) FILTER (WHERE phase = 'descending') AS descending_flights,
+       count(*) FILTER (WHERE phase = 'level') AS level_flights
+FROM r GROUP BY origin_country, date, hour
+"""
+
+
+HOURLY_SUMMARY_SQL = _hourly_sql("sqrt(velocity * velocity - vertical_rate * vertical_rate)")
+
+HOURLY_SUMMARY_NAN_SAFE_SQL = _hourly_sql(
+    "CASE WHEN velocity * velocity - vertical_rate * vertical_rate >= 0"
+    " AND NOT isnan(velocity * velocity - vertical_rate * vertical_rate)"
+    " THEN sqrt(velocity * velocity - vertical_rate * vertical_rate) END")
+
+DAILY_COUNTRY_SUMMARY_SQL = f"""
+SELECT origin_country, {sql.utc_date('last_contact')} AS date, count(*) AS reports,
+       count(DISTINCT icao24) AS aircraft,
+       count(*) FILTER (WHERE baro_altitude > 10000) AS high_altitude_reports,
+       count(*) FILTER (WHERE velocity > 250) AS fast_reports,
+       avg(velocity) AS avg_velocity, max(baro_altitude) AS max_altitude
+FROM clean_vectors GROUP BY 1, 2
+"""
+
+SUMMARY_ROLLUP_SQL = f"""
+WITH r AS (SELECT origin_country, {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
+                  velocity FROM clean_vectors)
+SELECT origin_country, date, hour,
+       CAST(CASE GROUPING(origin_country, date, hour) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+            AS INTEGER) AS level,
+       count(*) AS total_flights, avg(velocity) AS avg_velocity
+FROM r GROUP BY ROLLUP (origin_country, date, hour)
+"""
+
+DISTINCT_AIRCRAFT_HOURLY_SQL = f"""
+SELECT origin_country, {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
+       count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM clean_vectors GROUP BY 1, 2, 3
+"""
+
+BUSIEST_HOURS_SQL = f"""
+WITH h AS (
+  SELECT origin_country, {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
+         count(*) AS total_flights
+  FROM clean_vectors WHERE {sql.in_range('last_contact')} GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY origin_country ORDER BY total_flights DESC, date, hour) AS rank
+      FROM h)
+SELECT origin_country, CAST(rank AS INTEGER) AS rank, date, hour, total_flights FROM r WHERE rank <= 3
+"""
+
+POSITION_SOURCE_MIX_SQL = f"""
+WITH c AS (SELECT origin_country, {sql.utc_date('last_contact')} AS date, position_source, count(*) AS reports
+           FROM clean_vectors GROUP BY 1, 2, 3)
+SELECT *, reports / sum(reports) OVER (PARTITION BY origin_country, date) AS share FROM c
+"""
+
+GRID_DENSITY_SQL = f"""
+SELECT {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
+       {sql.lat_cell()} AS lat_cell, {sql.lon_cell()} AS lon_cell,
+       count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM clean_vectors GROUP BY 1, 2, 3, 4
+"""
+
+ALTITUDE_DISCREPANCY_SQL = f"""
+SELECT origin_country, {sql.utc_date('last_contact')} AS date, count(*) AS pairs,
+       avg(geo_altitude - baro_altitude) AS mean_diff, max(abs(geo_altitude - baro_altitude)) AS max_abs_diff,
+       count(*) FILTER (WHERE abs(geo_altitude - baro_altitude) > 150) AS large_diffs
+FROM clean_vectors
+WHERE baro_altitude IS NOT NULL AND geo_altitude IS NOT NULL AND NOT isnan(baro_altitude) AND NOT isnan(geo_altitude)
+GROUP BY 1, 2
+"""
+
+STALE_POSITIONS_SQL = f"""
+WITH s AS (SELECT origin_country, {sql.utc_date('time_position')} AS day,
+                  CASE WHEN last_contact <= {time.MAX_EPOCH} THEN last_contact - time_position END AS s
+           FROM clean_vectors)
+SELECT origin_country, day, count(*) AS reports, count(*) FILTER (WHERE s > 60) AS stale_reports,
+       max(s) AS max_staleness
+FROM s GROUP BY 1, 2
+"""
+
+ARRIVAL_LATENESS_SQL = f"""
+WITH l AS (
+  SELECT DATE '1970-01-01' + CAST(floor(epoch_us(ingestion_timestamp) / 86400000000) AS INTEGER) AS ingest_date,
+         CASE WHEN last_contact IS NOT NULL AND last_contact <= {time.MAX_EPOCH}
+              THEN epoch_us(ingestion_timestamp) / 1e6 - last_contact END AS L
+  FROM clean_vectors)
+SELECT ingest_date,
+       CASE WHEN L IS NULL THEN 'unknown' WHEN L <= 30 THEN 'on_time' WHEN L <= 300 THEN 'late_5m'
+            WHEN L <= 3600 THEN 'late_1h' ELSE 'late_over_1h' END AS band,
+       count(*) AS reports, max(L) AS max_lateness_s
+FROM l GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
 
 # Time-bucket width for splitting one aircraft's reports across tasks.
@@ -220,3 +221,62 @@ def resample_tracks(clean: DataFrame, step_seconds: int = 60, gap_seconds: int =
 
     return (between.unionByName(on_minute)
             .select("icao24", time.utc_timestamp("m").alias("minute"), "latitude", "longitude", "baro_altitude"))
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``): plain
+# per-aircraft windows, the direct statement of what the bucketed plan computes.
+
+_ORDER = "PARTITION BY icao24 ORDER BY time_position, last_contact NULLS FIRST"
+
+FLIGHT_SEGMENTS_SQL = f"""
+WITH o AS (SELECT *, lag(time_position) OVER ({_ORDER}) AS prev FROM clean_vectors),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_position - prev >= 900 THEN 1 ELSE 0 END)
+                OVER ({_ORDER} ROWS UNBOUNDED PRECEDING) AS f FROM o)
+SELECT icao24, min(time_position) AS flight_start, max(time_position) AS flight_end, count(*) AS reports,
+       max(baro_altitude) AS max_altitude, count(*) FILTER (WHERE on_ground = false) AS airborne_reports
+FROM s GROUP BY icao24, f
+"""
+
+CALLSIGN_HISTORY_SQL = f"""
+WITH r AS (SELECT icao24, time_position, last_contact, trim(callsign) AS cs FROM clean_vectors
+           WHERE trim(callsign) <> ''),
+o AS (SELECT *, lag(cs) OVER ({_ORDER}, cs) AS prev FROM r),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> cs THEN 1 ELSE 0 END)
+                OVER ({_ORDER}, cs ROWS UNBOUNDED PRECEDING) AS run FROM o),
+g AS (SELECT icao24, run, any_value(cs) AS callsign, min(time_position) AS valid_from,
+             max(time_position) AS valid_to, count(*) AS reports FROM s GROUP BY icao24, run)
+SELECT icao24, callsign, valid_from, valid_to, reports, run = max(run) OVER (PARTITION BY icao24) AS is_current
+FROM g
+"""
+
+TRACK_DISTANCE_SQL = f"""
+WITH o AS (SELECT icao24, {sql.utc_date('time_position')} AS day, latitude, longitude,
+                  lag(latitude) OVER ({_ORDER}) AS plat, lag(longitude) OVER ({_ORDER}) AS plon,
+                  lag({sql.utc_date('time_position')}) OVER ({_ORDER}) AS pday,
+                  row_number() OVER ({_ORDER}) AS rn
+           FROM clean_vectors)
+SELECT icao24, day, count(*) AS reports,
+       coalesce(sum(CASE WHEN rn > 1 AND pday IS NOT DISTINCT FROM day
+                         THEN {sql.haversine('plat', 'plon', 'latitude', 'longitude')} END), 0) / 1000.0 AS distance_km
+FROM o GROUP BY icao24, day
+"""
+
+PHASE_TRANSITIONS_SQL = f"""
+WITH o AS (SELECT icao24, time_position, {sql.phase()} AS phase,
+                  lag({sql.phase()}) OVER ({_ORDER}) AS prev_phase, lag(time_position) OVER ({_ORDER}) AS prev_t
+           FROM clean_vectors)
+SELECT prev_phase AS from_phase, phase AS to_phase, count(*) AS transitions, count(DISTINCT icao24) AS aircraft
+FROM o WHERE time_position - prev_t < 900 AND prev_phase <> phase GROUP BY 1, 2
+"""
+
+IMPLIED_SPEED_OUTLIERS_SQL = f"""
+WITH o AS (SELECT icao24, time_position, latitude, longitude,
+                  lag(time_position) OVER ({_ORDER}) AS prev_time_position,
+                  lag(latitude) OVER ({_ORDER}) AS plat, lag(longitude) OVER ({_ORDER}) AS plon
+           FROM clean_vectors),
+p AS (SELECT icao24, prev_time_position, time_position,
+             {sql.haversine('plat', 'plon', 'latitude', 'longitude')} AS distance_m
+      FROM o WHERE prev_time_position IS NOT NULL AND time_position <> prev_time_position)
+SELECT *, distance_m / (time_position - prev_time_position) AS implied_speed FROM p
+WHERE distance_m / (time_position - prev_time_position) > 400
+"""

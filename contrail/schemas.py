@@ -9,90 +9,72 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_STRING, _BIGINT, _INT, _DOUBLE, _BOOL, _TS, _DATE = (
+    StringType(), LongType(), IntegerType(), DoubleType(), BooleanType(), TimestampType(), DateType())
+
+
+def _layout(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, data_type, True) for name, data_type in fields])
+
 
 # The 17 fields of a state vector, in the feed's positional order.
-STATE_VECTOR_DDL = """
-icao24 STRING,
-callsign STRING,
-origin_country STRING,
-time_position BIGINT,
-last_contact BIGINT,
-longitude DOUBLE,
-latitude DOUBLE,
-baro_altitude DOUBLE,
-on_ground BOOLEAN,
-velocity DOUBLE,
-true_track DOUBLE,
-vertical_rate DOUBLE,
-sensors ARRAY<INT>,
-geo_altitude DOUBLE,
-squawk STRING,
-spi BOOLEAN,
-position_source INT
-"""
+STATE_VECTOR = _layout(
+    ("icao24", _STRING), ("callsign", _STRING), ("origin_country", _STRING),
+    ("time_position", _BIGINT), ("last_contact", _BIGINT),
+    ("longitude", _DOUBLE), ("latitude", _DOUBLE), ("baro_altitude", _DOUBLE),
+    ("on_ground", _BOOL), ("velocity", _DOUBLE), ("true_track", _DOUBLE), ("vertical_rate", _DOUBLE),
+    ("sensors", ArrayType(IntegerType(), True)), ("geo_altitude", _DOUBLE), ("squawk", _STRING),
+    ("spi", _BOOL), ("position_source", _INT),
+)
 
 # Silver as the cleaning job writes it: the raw fields plus the stamp.
-CLEAN_DDL = STATE_VECTOR_DDL + ",\ningestion_timestamp TIMESTAMP\n"
+CLEAN = _layout(*[(f.name, f.dataType) for f in STATE_VECTOR.fields], ("ingestion_timestamp", _TS))
 
 # Silver as declared for consumers: heading instead of true_track, no
 # sensors list, and the stamp named ingestion_time.
-CLEAN_DECLARED_DDL = """
-icao24 STRING,
-callsign STRING,
-origin_country STRING,
-time_position BIGINT,
-last_contact BIGINT,
-longitude DOUBLE,
-latitude DOUBLE,
-baro_altitude DOUBLE,
-on_ground BOOLEAN,
-velocity DOUBLE,
-heading DOUBLE,
-vertical_rate DOUBLE,
-geo_altitude DOUBLE,
-squawk STRING,
-spi BOOLEAN,
-position_source INT,
-ingestion_time TIMESTAMP
-"""
+CLEAN_DECLARED = _layout(
+    ("icao24", _STRING), ("callsign", _STRING), ("origin_country", _STRING),
+    ("time_position", _BIGINT), ("last_contact", _BIGINT),
+    ("longitude", _DOUBLE), ("latitude", _DOUBLE), ("baro_altitude", _DOUBLE),
+    ("on_ground", _BOOL), ("velocity", _DOUBLE), ("heading", _DOUBLE), ("vertical_rate", _DOUBLE),
+    ("geo_altitude", _DOUBLE), ("squawk", _STRING), ("spi", _BOOL), ("position_source", _INT),
+    ("ingestion_time", _TS),
+)
 
 # Renames that take the written silver layout to the declared one.
 CLEAN_DECLARED_RENAMES = {"true_track": "heading", "ingestion_timestamp": "ingestion_time"}
 
 # The hourly summary (gold) layout.
-HOURLY_DDL = """
-origin_country STRING,
-date DATE,
-hour INT,
-total_flights BIGINT,
-high_altitude_flights BIGINT,
-fast_flights BIGINT,
-avg_horizontal_speed DOUBLE,
-avg_velocity DOUBLE,
-avg_altitude DOUBLE,
-avg_vertical_rate DOUBLE,
-max_altitude DOUBLE,
-min_altitude DOUBLE,
-flight_phases_detected BIGINT,
-climbing_flights BIGINT,
-descending_flights BIGINT,
-level_flights BIGINT
-"""
+HOURLY = _layout(
+    ("origin_country", _STRING), ("date", _DATE), ("hour", _INT),
+    ("total_flights", _BIGINT), ("high_altitude_flights", _BIGINT), ("fast_flights", _BIGINT),
+    ("avg_horizontal_speed", _DOUBLE), ("avg_velocity", _DOUBLE), ("avg_altitude", _DOUBLE),
+    ("avg_vertical_rate", _DOUBLE), ("max_altitude", _DOUBLE), ("min_altitude", _DOUBLE),
+    ("flight_phases_detected", _BIGINT), ("climbing_flights", _BIGINT), ("descending_flights", _BIGINT),
+    ("level_flights", _BIGINT),
+)
 
 # Landed poll responses, one row per HTTP poll of the feed.
-POLL_DDL = """
-poll_id BIGINT,
-requested_at TIMESTAMP,
-status_code INT,
-body STRING
-"""
+POLL = _layout(("poll_id", _BIGINT), ("requested_at", _TS), ("status_code", _INT), ("body", _STRING))
+
+
+def ddl(schema: StructType) -> str:
+    """The layout as DDL text, e.g. for readers and writers that take a schema string."""
+    return ", ".join(f"{f.name} {type_spelling(f.dataType)}" for f in schema.fields)
 
-STATE_VECTOR = StructType.fromDDL(STATE_VECTOR_DDL)
-CLEAN = StructType.fromDDL(CLEAN_DDL)
-CLEAN_DECLARED = StructType.fromDDL(CLEAN_DECLARED_DDL)
-HOURLY = StructType.fromDDL(HOURLY_DDL)
-POLL = StructType.fromDDL(POLL_DDL)
 
 STATE_VECTOR_COLUMNS = STATE_VECTOR.fieldNames()
 CLEAN_COLUMNS = CLEAN.fieldNames()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.schemas import POLL, STATE_VECTOR, type_spelling
 
 OUTCOMES = ["ok", "empty", "rate_limited", "error", "malformed"]
@@ -144,3 +145,26 @@ def poll_replays(polls: DataFrame) -> DataFrame:
     joined = ok.join(first, "digest")
     return (joined.filter(F.col("poll_id") != F.col("first.poll_id"))
             .select("poll_id", "requested_at", F.col("first.poll_id").alias("first_poll_id")))
+
+
+# Reference SQL (DuckDB, over the landed polls as view ``polls``).
+
+POLL_TRIAGE_SQL = f"SELECT poll_id, status_code, outcome, vector_count FROM ({sql.TRIAGED_POLLS})"
+
+INGEST_COUNTS_SQL = f"""
+SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS poll_hour, count(*) AS polls,
+       count(*) FILTER (WHERE outcome = 'ok') AS ok_polls, count(*) FILTER (WHERE outcome = 'empty') AS empty_polls,
+       count(*) FILTER (WHERE outcome = 'rate_limited') AS rate_limited_polls,
+       count(*) FILTER (WHERE outcome = 'error') AS error_polls,
+       count(*) FILTER (WHERE outcome = 'malformed') AS malformed_polls,
+       CAST(sum(vector_count) AS BIGINT) AS vectors
+FROM ({sql.TRIAGED_POLLS}) GROUP BY 1
+"""
+
+POLL_REPLAYS_SQL = f"""
+WITH o AS (SELECT poll_id, requested_at, body FROM ({sql.TRIAGED_POLLS}) WHERE outcome = 'ok'),
+f AS (SELECT poll_id, requested_at,
+             first_value(poll_id) OVER (PARTITION BY body ORDER BY requested_at, poll_id) AS first_poll_id
+      FROM o)
+SELECT * FROM f WHERE poll_id <> first_poll_id
+"""

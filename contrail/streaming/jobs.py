@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
 from contrail.operators import aircraft
 from contrail.operators import clean as cleaning
@@ -79,14 +80,20 @@ def sliding_traffic(silver: DataFrame, length: str = "1 hour", slide: str = "15
             .select("origin_country", F.col("w.start").alias("window_start"), "reports", "avg_velocity"))
 
 
-def flight_sessions(silver: DataFrame, gap: str = "15 minutes") -> DataFrame:
-    """Per-aircraft sessions of position time that close after ``gap`` without a report."""
+def flight_sessions(silver: DataFrame, gap_seconds: int = 900) -> DataFrame:
+    """Per-aircraft sessions of position time that close after ``gap_seconds`` without a report.
+
+    A report exactly ``gap_seconds`` after the previous one opens a new
+    session. Spark's session windows merge sessions that merely touch, so on
+    whole-second event times the window gap is one second shorter and the
+    second is added back to the session end (last report + ``gap_seconds``).
+    """
     timed = (silver.filter(time.epoch_in_range("time_position"))
              .withColumn("event_time", time.utc_timestamp("time_position")))
-    return (timed.groupBy("icao24", F.session_window("event_time", gap).alias("s"))
+    return (timed.groupBy("icao24", F.session_window("event_time", f"{gap_seconds - 1} seconds").alias("s"))
             .agg(F.count(F.lit(1)).alias("reports"))
-            .select("icao24", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "reports"))
+            .select("icao24", F.col("s.start").alias("session_start"),
+                    (F.col("s.end") + F.expr("INTERVAL 1 SECOND")).alias("session_end"), "reports"))
 
 
 def emergency_alerts(silver: DataFrame) -> DataFrame:
@@ -135,3 +142,33 @@ def positions_stream(spark: SparkSession, silver_folder: str, table_path: str, c
     """Upsert each aircraft's newest report into a current-positions table as silver rows arrive."""
     view = aircraft.latest_positions(_silver(spark, silver_folder, file_glob, max_files))
     return runner.upsert_stream(view, table_path, checkpoint, trigger, available_now)
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``) for
+# the final tables of the windowed streams.
+
+HOURLY_WINDOWS_SQL = f"""
+SELECT origin_country, {sql.instant('floor(last_contact / 3600) * 3600')} AS window_start,
+       {sql.instant('floor(last_contact / 3600) * 3600 + 3600')} AS window_end,
+       count(*) AS reports, avg(velocity) AS avg_velocity, max(baro_altitude) AS max_altitude
+FROM clean_vectors WHERE last_contact <= {time.MAX_EPOCH} GROUP BY 1, 2, 3
+"""
+
+SLIDING_TRAFFIC_SQL = f"""
+WITH w AS (SELECT origin_country, velocity, floor(last_contact / 900) * 900 - k * 900 AS ws
+           FROM clean_vectors, (SELECT unnest([0, 1, 2, 3]) AS k)
+           WHERE last_contact <= {time.MAX_EPOCH})
+SELECT origin_country, {sql.instant('ws')} AS window_start, count(*) AS reports, avg(velocity) AS avg_velocity
+FROM w GROUP BY 1, 2
+"""
+
+FLIGHT_SESSIONS_SQL = f"""
+WITH o AS (SELECT icao24, time_position,
+                  lag(time_position) OVER (PARTITION BY icao24 ORDER BY time_position) AS prev
+           FROM clean_vectors WHERE {sql.in_range('time_position')}),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_position - prev >= 900 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY icao24 ORDER BY time_position ROWS UNBOUNDED PRECEDING) AS f FROM o)
+SELECT icao24, {sql.instant('min(time_position)')} AS session_start,
+       {sql.instant('max(time_position) + 900')} AS session_end, count(*) AS reports
+FROM s GROUP BY icao24, f
+"""
