@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import time
 from contrail.operators import clean as cleaning
 from contrail.operators import enrich as enriching
@@ -196,3 +197,11 @@ def schema_drift_guard_job(spark: SparkSession, tables_dir: str, path: str | Non
         raise AssertionError("an append with different columns was accepted")
     return read_table(spark, path, CLEAN)
 
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``) for the
+# tables the writer jobs leave behind.
+
+WRITE_APPEND_SQL = "SELECT * FROM clean_vectors"
+SCHEMA_DRIFT_GUARD_SQL = "SELECT * FROM clean_vectors"
+WRITE_OVERWRITE_SQL = f"SELECT * FROM clean_vectors WHERE {sql.utc_date('last_contact')} = DATE '2026-06-03'"

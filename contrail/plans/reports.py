@@ -14,8 +14,9 @@ from contrail.operators import aircraft, models, quality, sketches, spatial, sum
 from contrail.operators import clean as cleaning
 from contrail.operators import enrich as enriching
 from contrail.plans import tables_dir as tables
-from contrail.schemas import conform_declared
+from contrail.schemas import STATE_VECTOR, conform_declared
 from contrail.sources import polls as poll_ops
+from contrail.sources.tables import SCHEMA_CHECK_COLUMNS, schema_check, stored_schema, table_path
 
 
 # Validation and cleaning of the raw table.
@@ -233,3 +234,15 @@ def traffic_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.kmeans_hotspots(tables.silver(spark, tables_dir))
+
+
+# Table layout checks.
+
+def declared_schema_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the raw table's stored schema with the declared raw layout before reading it.
+
+    Only the table's metadata is read (its schema), never its rows.
+    """
+    stored = stored_schema(spark, table_path(tables_dir, tables.RAW))
+    rows = schema_check(stored, STATE_VECTOR) if stored is not None else []
+    return spark.createDataFrame(rows, SCHEMA_CHECK_COLUMNS)

@@ -109,3 +109,13 @@ def conform_declared(clean: DataFrame) -> DataFrame:
 def type_spelling(data_type) -> str:
     """DDL spelling of a type, with LONG written as BIGINT."""
     return data_type.simpleString().upper().replace("LONG", "BIGINT")
+
+
+# Reference SQL (DuckDB, over the silver table as view ``clean_vectors``).
+
+CONFORM_DECLARED_SQL = """
+SELECT icao24, callsign, origin_country, time_position, last_contact, longitude, latitude, baro_altitude,
+       on_ground, velocity, true_track AS heading, vertical_rate, geo_altitude, squawk, spi, position_source,
+       ingestion_timestamp AS ingestion_time
+FROM clean_vectors
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.schemas import type_spelling
+
 
 class SchemaMismatchError(ValueError):
     """An incoming DataFrame's columns differ from the stored table's."""
@@ -102,3 +104,23 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     """Overwrite only the partitions that ``df`` holds rows for; leave the others alone."""
     (df.repartition(*partition_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
+
+
+def schema_check(stored: StructType, declared: StructType) -> list[tuple]:
+    """Compare a stored schema with a declared layout, column by column.
+
+    One entry per declared column (with its 0-based position) and per stored
+    column that is not declared: (column_name, position, declared_type,
+    actual_type, matches). Types are spelt in DDL, LONG as BIGINT.
+    """
+    actual = {f.name: type_spelling(f.dataType) for f in stored.fields}
+    rows = []
+    for i, f in enumerate(declared.fields):
+        want, got = type_spelling(f.dataType), actual.get(f.name)
+        rows.append((f.name, i, want, got, got is not None and got == want))
+    declared_names = set(declared.fieldNames())
+    rows += [(f.name, None, None, actual[f.name], False) for f in stored.fields if f.name not in declared_names]
+    return rows
+
+
+SCHEMA_CHECK_COLUMNS = "column_name STRING, position INT, declared_type STRING, actual_type STRING, matches BOOLEAN"

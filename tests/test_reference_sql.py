@@ -5,12 +5,18 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from contrail import schemas
 from contrail.operators import aircraft, clean, enrich, models, quality, spatial, summary, tracks
 from contrail.plans import publish, reports, streams
 from contrail.sources import polls
 from contrail.streaming import jobs as stream_jobs
 
 CASES = {
+    "conform_declared": (reports.conform_declared_job, schemas.CONFORM_DECLARED_SQL),
+    "write_append": (publish.write_append_job, publish.WRITE_APPEND_SQL),
+    "write_overwrite": (publish.write_overwrite_job, publish.WRITE_OVERWRITE_SQL),
+    "write_merge_schema": (publish.write_merge_schema_job, enrich.ENRICH_SQL),
+    "schema_drift_guard": (publish.schema_drift_guard_job, publish.SCHEMA_DRIFT_GUARD_SQL),
     "poll_triage": (reports.poll_triage_job, polls.POLL_TRIAGE_SQL),
     "ingest_counts": (reports.ingest_counts_job, polls.INGEST_COUNTS_SQL),
     "poll_replays": (reports.poll_replays_job, polls.POLL_REPLAYS_SQL),
