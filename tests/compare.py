@@ -70,3 +70,23 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     exp.sort(key=_sort_key)
     for g, e in zip(got, exp):
         assert all(_close(a, b) for a, b in zip(g, e)), f"row differs:\n spark  {g}\n duckdb {e}"
+
+
+def rows_of(df, columns=None) -> list[tuple]:
+    """Rows of a DataFrame as comparable tuples (NaN equal to NaN), sorted."""
+    columns = columns or df.columns
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in df.collect()), key=_sort_key)
+
+
+def same_multiset(a, b) -> bool:
+    """Two DataFrames hold the same rows the same number of times."""
+    return rows_of(a) == rows_of(b, a.columns)
+
+
+def contained(a, b) -> bool:
+    """Every row of ``a`` occurs in ``b`` at least as often."""
+    from collections import Counter
+
+    have = Counter(rows_of(b, a.columns))
+    need = Counter(rows_of(a))
+    return all(have[k] >= n for k, n in need.items())
