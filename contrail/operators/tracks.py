@@ -15,7 +15,8 @@ cut into time buckets instead:
    already partitioned by, so the rows themselves are shuffled once.
 
 Per-task work is then bounded by reports per aircraft per bucket, which is the
-report rate times ``bucket_seconds``.
+report rate times ``bucket_seconds``. Flights need even less: with buckets as
+wide as the flight gap they follow from per-bucket aggregates alone.
 """
 
 from __future__ import annotations
@@ -74,46 +75,32 @@ def with_previous(df: DataFrame, carry: list[str], tiebreak: list[str] | None =
     return out.drop("_before", "_rn", "_ord", *[f"_lag_{c}" for c in carried])
 
 
-def _segment_start(df: DataFrame, is_start: Column, key: Column, id_col: str, tiebreak: list[str]) -> DataFrame:
-    """Label each row with ``_segment``: the ``key`` of the latest row at or before it where
-    ``is_start`` holds. Rows must carry ``_bucket`` from ``with_previous``."""
-    flagged = df.withColumn("_start_key", F.when(is_start, key))
-    running = (Window.partitionBy(id_col, "_bucket").orderBy(*_order_cols(tiebreak))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = flagged.withColumn("_seg_in", F.max("_start_key").over(running))
-    starts = flagged.groupBy(id_col, "_bucket").agg(F.max("_start_key").alias("_bucket_start"))
-    earlier = Window.partitionBy(id_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = starts.select(id_col, "_bucket", F.max("_bucket_start").over(earlier).alias("_seg_before"))
-    joined = flagged.join(carried, [id_col, "_bucket"], "left")
-    return (joined.withColumn("_segment", F.coalesce("_seg_in", "_seg_before"))
-            .drop("_start_key", "_seg_in", "_seg_before"))
-
-
-def with_flight(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS, carry: list[str] | None = None,
-                bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Each report with ``flight_start``: the position time of the first report of its flight.
-
-    A flight starts at an aircraft's first report and at every report at
-    least ``gap_seconds`` after the previous one.
-    """
-    carry = carry or []
-    prev = with_previous(clean, carry, bucket_seconds=bucket_seconds)
-    is_start = F.col("prev_time_position").isNull() | (
-        F.col("time_position") - F.col("prev_time_position") >= gap_seconds)
-    seg = _segment_start(prev, is_start, F.col("time_position"), "icao24", [])
-    return seg.withColumnRenamed("_segment", "flight_start").drop("_bucket")
-
-
 def flight_segments(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) -> DataFrame:
-    """One row per flight: start and end position time, reports, top altitude, airborne reports."""
-    flights = with_flight(clean.select("icao24", "time_position", "last_contact", "baro_altitude", "on_ground"),
-                          gap_seconds)
-    return (flights.groupBy("icao24", "flight_start")
-            .agg(F.max("time_position").alias("flight_end"),
-                 F.count(F.lit(1)).alias("reports"),
-                 F.max("baro_altitude").alias("max_altitude"),
-                 F.count_if(F.col("on_ground") == F.lit(False)).alias("airborne_reports"))
-            .select("icao24", "flight_start", "flight_end", "reports", "max_altitude", "airborne_reports"))
+    """One row per flight: start and end position time, reports, top altitude, airborne reports.
+
+    Reports are bucketed by position time in buckets ``gap_seconds`` wide, so
+    two reports in one bucket are always less than a gap apart and a flight
+    can only start at a bucket's first report. Flights therefore follow from
+    per-bucket aggregates alone (first and last time, count, top altitude,
+    airborne count), which Spark combines map-side; only those small rows are
+    shuffled and windowed per aircraft, never the reports themselves.
+    """
+    per_bucket = (clean.filter(F.col("time_position").isNotNull())
+                  .groupBy("icao24", F.floor(F.col("time_position") / gap_seconds).alias("_bucket"))
+                  .agg(F.min("time_position").alias("first_t"), F.max("time_position").alias("last_t"),
+                       F.count(F.lit(1)).alias("n"), F.max("baro_altitude").alias("top"),
+                       F.count_if(F.col("on_ground") == F.lit(False)).alias("air")))
+    by_bucket = Window.partitionBy("icao24").orderBy("_bucket")
+    prev_last = F.lag("last_t").over(by_bucket)
+    starts = per_bucket.withColumn(
+        "_start", F.when(prev_last.isNull() | (F.col("first_t") - prev_last >= gap_seconds), F.col("first_t")))
+    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    assigned = starts.withColumn("flight_start", F.max("_start").over(so_far))
+    return (assigned.groupBy("icao24", "flight_start")
+            .agg(F.max("last_t").alias("flight_end"), F.sum("n").alias("reports"),
+                 F.max("top").alias("max_altitude"), F.sum("air").alias("airborne_reports"))
+            .select("icao24", "flight_start", "flight_end", F.col("reports").cast("bigint"), "max_altitude",
+                    F.col("airborne_reports").cast("bigint")))
 
 
 def callsign_history(clean: DataFrame) -> DataFrame:
@@ -121,20 +108,34 @@ def callsign_history(clean: DataFrame) -> DataFrame:
 
     Rows without a usable callsign are left out, so they neither split nor
     join periods. ``is_current`` marks each aircraft's latest period.
+
+    After the one shuffle that finds each report's predecessor, periods are
+    cut into pieces inside each (aircraft, bucket) partition without moving
+    the rows again; a piece before the bucket's first change continues the
+    previous bucket's period. The pieces (a few per bucket) are then
+    stitched per aircraft.
     """
     rows = (clean.select("icao24", "time_position", "last_contact",
                          flight.trimmed_callsign().alias("callsign"))
             .filter(F.col("callsign").isNotNull()))
     prev = with_previous(rows, ["callsign"], tiebreak=["callsign"])
     is_start = F.col("prev_time_position").isNull() | (F.col("prev_callsign") != F.col("callsign"))
-    run_key = F.struct(F.col("time_position").alias("t"), F.col("last_contact").alias("c"),
-                       F.col("callsign").alias("k0"))
-    seg = _segment_start(prev, is_start, run_key, "icao24", ["callsign"])
-    periods = (seg.groupBy("icao24", "_segment")
-               .agg(F.min("time_position").alias("valid_from"), F.max("time_position").alias("valid_to"),
-                    F.count(F.lit(1)).alias("reports"), F.first("callsign").alias("callsign")))
+    start_key = F.when(is_start, F.struct(F.col("time_position").alias("t"), F.col("last_contact").alias("c"),
+                                          F.col("callsign").alias("k0")))
+    in_bucket = (Window.partitionBy("icao24", "_bucket").orderBy(*_order_cols(["callsign"]))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = prev.withColumn("_piece", F.max(start_key).over(in_bucket))
+    pieces = (local.groupBy("icao24", "_bucket", "_piece")
+              .agg(F.min("time_position").alias("t0"), F.max("time_position").alias("t1"),
+                   F.count(F.lit(1)).alias("n"), F.first("callsign").alias("callsign")))
+    stitched = (Window.partitionBy("icao24").orderBy(F.col("_bucket"), F.col("_piece").asc_nulls_first())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pieces = pieces.withColumn("_run", F.last("_piece", ignorenulls=True).over(stitched))
+    periods = (pieces.groupBy("icao24", "_run")
+               .agg(F.min("t0").alias("valid_from"), F.max("t1").alias("valid_to"),
+                    F.sum("n").cast("bigint").alias("reports"), F.first("callsign").alias("callsign")))
     latest = Window.partitionBy("icao24")
-    return (periods.withColumn("is_current", F.col("_segment") == F.max("_segment").over(latest))
+    return (periods.withColumn("is_current", F.col("_run") == F.max("_run").over(latest))
             .select("icao24", "callsign", "valid_from", "valid_to", "reports", "is_current"))
 
 
