@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,25 +91,49 @@ def quarantine_rejects_job(spark: SparkSession, tables_dir: str, quarantine_path
     return spark.read.parquet(path)
 
 
-def append_snapshots(polls: DataFrame, raw_path: str) -> dict:
-    """Decode landed polls and append their vectors to the raw table.
+INGEST_LOG_COLUMNS = ["poll_id", "requested_at", "status_code", "outcome", "vectors_fetched", "rows_written"]
 
-    Bad polls yield no rows and never stop the job. Returns the vectors
-    fetched and rows written, counted by ``observe`` during the write itself
-    rather than by a second job.
-    """
-    triaged = poll_ops.with_outcome(polls)
-    fetched = triaged.select(F.sum("vector_count").alias("fetched"))
-    rows = poll_ops.decode(polls, with_position=False)
-    obs = Observation("ingest")
-    write_table(rows.observe(obs, F.count(F.lit(1)).alias("written")), raw_path, mode="append")
-    return {"written": obs.get["written"], "fetched": fetched.first()["fetched"] or 0}
 
+def append_snapshots(polls: DataFrame, raw_path: str, log_path: str | None = None) -> dict:
+    """Decode landed polls and append their vectors to the raw table; log every poll.
 
-def ingest_snapshots_job(spark: SparkSession, tables_dir: str, raw_path: str | None = None) -> DataFrame:
-    """Decode every landed poll into typed vectors, append them to a raw table and return it."""
+    Bad polls yield no rows and never stop the job. Bodies are parsed once:
+    the triaged polls are persisted (memory, spilling to disk) for the two
+    writes, the raw rows and, with ``log_path``, a per-poll ingest log of
+    outcome, vectors fetched and rows written. The total written is also
+    observed during the raw write and must equal the vectors fetched.
+    """
+    triaged = poll_ops.with_outcome(polls).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = (triaged.filter(F.col("outcome") == "ok")
+                .select(F.posexplode("_states").alias("vector_index", "_v"))
+                .select(*poll_ops.typed_fields(F.col("_v"))))
+        obs = Observation("ingest")
+        write_table(rows.observe(obs, F.count(F.lit(1)).alias("written")), raw_path, mode="append")
+        log = triaged.select("poll_id", "requested_at", "status_code", "outcome",
+                             F.col("vector_count").alias("vectors_fetched"),
+                             F.when(F.col("outcome") == "ok", F.col("vector_count")).otherwise(0)
+                             .alias("rows_written"))
+        if log_path:
+            write_table(log, log_path, mode="append")
+            fetched = log.sparkSession.read.parquet(log_path).agg(F.sum("vectors_fetched")).first()[0]
+        else:
+            fetched = log.agg(F.sum("vectors_fetched")).first()[0]
+    finally:
+        triaged.unpersist()
+    written = obs.get["written"]
+    return {"written": written, "fetched": fetched or 0}
+
+
+def ingest_snapshots_job(spark: SparkSession, tables_dir: str, raw_path: str | None = None,
+                         log_path: str | None = None) -> DataFrame:
+    """Decode every landed poll into typed vectors, append them to a raw table and return it.
+
+    The per-poll ingest log goes to ``log_path`` (by default a folder beside
+    the raw table).
+    """
     path = raw_path or scratch_path(spark, "raw")
-    append_snapshots(tables.polls(spark, tables_dir), path)
+    append_snapshots(tables.polls(spark, tables_dir), path, log_path or f"{path}-ingest-log")
     return read_table(spark, path, STATE_VECTOR)
 
 

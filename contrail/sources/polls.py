@@ -76,7 +76,7 @@ def _vectors(polls: DataFrame) -> DataFrame:
             .select("poll_id", F.posexplode("_states").alias("vector_index", "_v")))
 
 
-def _typed_fields(vector: Column) -> list[Column]:
+def typed_fields(vector: Column) -> list[Column]:
     """Element i of the vector as declared field i; missing or uncastable cells null."""
     return [F.try_variant_get(vector, f"$[{i}]", type_spelling(f.dataType).lower()).alias(f.name)
             for i, f in enumerate(STATE_VECTOR.fields)]
@@ -90,7 +90,7 @@ def decode(polls: DataFrame, with_position: bool = True) -> DataFrame:
     """
     vec = _vectors(polls)
     lead = [F.col("poll_id"), F.col("vector_index").cast("int")] if with_position else []
-    return vec.select(*lead, *_typed_fields(F.col("_v")))
+    return vec.select(*lead, *typed_fields(F.col("_v")))
 
 
 def coercion_failures(polls: DataFrame) -> DataFrame:
@@ -130,20 +130,25 @@ def ingest_counts(polls: DataFrame) -> DataFrame:
     )
 
 
+def _body_digest() -> Column:
+    return F.concat(F.sha2(F.col("body"), 256), F.lit(":"), F.length("body").cast("string"))
+
+
 def poll_replays(polls: DataFrame) -> DataFrame:
     """Ok polls whose body repeats an earlier ok poll's body byte for byte.
 
     Bodies are compared by SHA-256 digest plus length, computed where the body
     is read, so the large texts never cross a shuffle; only (digest, poll)
-    pairs do.
+    pairs do. Identical 200 bodies always share an outcome, so the earliest
+    poll per digest is found over all 200 polls without parsing them, and the
+    bodies are parsed once, for the outcome of each poll.
     """
+    first = (polls.filter(F.col("status_code") == 200)
+             .groupBy(_body_digest().alias("digest"))
+             .agg(F.min(F.struct("requested_at", "poll_id")).alias("first")))
     ok = (with_outcome(polls).filter(F.col("outcome") == "ok")
-          .select("poll_id", "requested_at",
-                  F.concat(F.sha2(F.col("body"), 256), F.lit(":"), F.length("body").cast("string"))
-                  .alias("digest")))
-    first = ok.groupBy("digest").agg(F.min(F.struct("requested_at", "poll_id")).alias("first"))
-    joined = ok.join(first, "digest")
-    return (joined.filter(F.col("poll_id") != F.col("first.poll_id"))
+          .select("poll_id", "requested_at", _body_digest().alias("digest")))
+    return (ok.join(first, "digest").filter(F.col("poll_id") != F.col("first.poll_id"))
             .select("poll_id", "requested_at", F.col("first.poll_id").alias("first_poll_id")))
 
 

@@ -123,3 +123,15 @@ def test_declared_schema_check_matches_raw_table(spark, sf001):
     assert len(rows) == 17 and all(r.matches for r in rows.values())
     assert rows["time_position"].declared_type == "BIGINT" and rows["sensors"].actual_type == "ARRAY<INT>"
     assert rows["icao24"].position == 0 and rows["position_source"].position == 16
+
+
+def test_ingest_log_records_every_poll(spark, odd):
+    from contrail.sources.tables import read_table
+    from contrail.workspace import scratch_path
+    from contrail.schemas import STATE_VECTOR
+    raw_path, log_path = scratch_path(spark, "raw"), scratch_path(spark, "log")
+    counts = publish.append_snapshots(spark.read.parquet(f"{odd}/polls.parquet"), raw_path, log_path)
+    log = spark.read.parquet(log_path)
+    assert log.count() == spark.read.parquet(f"{odd}/polls.parquet").count()
+    assert counts["written"] == counts["fetched"] == read_table(spark, raw_path, STATE_VECTOR).count()
+    assert log.filter("outcome <> 'ok' AND rows_written <> 0").count() == 0
