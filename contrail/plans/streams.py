@@ -83,7 +83,7 @@ def stream_sliding_traffic_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_flight_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _silver_view(spark, tables_dir, jobs.sessions_stream, "flight-sessions")
-    return spark.read.parquet(path)
+    return jobs.read_sessions(spark, path)
 
 
 def stream_emergency_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,17 +80,20 @@ def sliding_traffic(silver: DataFrame, length: str = "1 hour", slide: str = "15
             .select("origin_country", F.col("w.start").alias("window_start"), "reports", "avg_velocity"))
 
 
-def flight_sessions(silver: DataFrame, gap_seconds: int = 900) -> DataFrame:
+def flight_sessions(silver: DataFrame, gap_seconds: int = 900, event_col: str | None = None) -> DataFrame:
     """Per-aircraft sessions of position time that close after ``gap_seconds`` without a report.
 
     A report exactly ``gap_seconds`` after the previous one opens a new
     session. Spark's session windows merge sessions that merely touch, so on
     whole-second event times the window gap is one second shorter and the
     second is added back to the session end (last report + ``gap_seconds``).
+    ``event_col`` names an existing (watermarked) event-time column.
     """
-    timed = (silver.filter(time.epoch_in_range("time_position"))
-             .withColumn("event_time", time.utc_timestamp("time_position")))
-    return (timed.groupBy("icao24", F.session_window("event_time", f"{gap_seconds - 1} seconds").alias("s"))
+    timed = silver.filter(time.epoch_in_range("time_position"))
+    if event_col is None:
+        event_col = "event_time"
+        timed = timed.withColumn(event_col, time.utc_timestamp("time_position"))
+    return (timed.groupBy("icao24", F.session_window(event_col, f"{gap_seconds - 1} seconds").alias("s"))
             .agg(F.count(F.lit(1)).alias("reports"))
             .select("icao24", F.col("s.start").alias("session_start"),
                     (F.col("s.end") + F.expr("INTERVAL 1 SECOND")).alias("session_end"), "reports"))
@@ -118,14 +121,27 @@ def windows_stream(spark: SparkSession, silver_folder: str, table_path: str, che
 
 def sessions_stream(spark: SparkSession, silver_folder: str, table_path: str, checkpoint: str,
                     file_glob: str | None = None, max_files: int | None = None, trigger: str | None = None,
-                    available_now: bool = False) -> StreamingQuery:
+                    available_now: bool = False, watermark: str | None = None) -> StreamingQuery:
     """Keep the table of per-aircraft sessions current; a late report merges the sessions it bridges.
 
-    Merging changes a session's start, so each batch replaces the session
-    table with the complete result rather than upserting by start.
+    Without ``watermark`` no report is ever too late, so every session stays
+    in state and, since Spark's session windows do not support update mode,
+    each batch rewrites the complete session table. With ``watermark`` (for
+    example ``"6 hours"``) sessions are appended once the watermark passes
+    their end: state and output per batch stay bounded, and reports later
+    than the watermark are dropped.
     """
-    view = flight_sessions(_silver(spark, silver_folder, file_glob, max_files))
-    return runner.replace_stream(view, table_path, checkpoint, trigger, available_now)
+    silver = _silver(spark, silver_folder, file_glob, max_files)
+    if watermark is None:
+        return runner.replace_stream(flight_sessions(silver), table_path, checkpoint, trigger, available_now)
+    timed = silver.withColumn("_wm", time.utc_timestamp("time_position")).withWatermark("_wm", watermark)
+    return runner.append_to_files(flight_sessions(timed, event_col="_wm"), table_path, checkpoint,
+                                  trigger, available_now)
+
+
+def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The session table written by ``sessions_stream``."""
+    return spark.read.parquet(table_path)
 
 
 def alerts_stream(spark: SparkSession, silver_folder: str, alerts_path: str, checkpoint: str,

@@ -87,3 +87,31 @@ def test_emergency_alert_once_per_pair_across_restart(spark):
         runner.run_until_drained(jobs.alerts_stream(spark, landing, alerts, cp, available_now=True))
     out = spark.read.parquet(alerts).collect()
     assert [(r.icao24, r.squawk, r.time_position) for r in out] == [(A, "7700", 100)]
+
+
+def test_late_report_merges_sessions_across_batches(spark):
+    landing, table, cp = (scratch_path(spark, n) for n in ("landing", "sessions", "cp"))
+    stamp = dt.datetime(2026, 6, 1)
+    # Made-up silver rows: two sessions of one aircraft, then a late report bridging them.
+    for times in ([1780272000, 1780273000], [1780272500]):
+        rows = [(*_report(B, t), stamp) for t in times]
+        spark.createDataFrame(rows, CLEAN).coalesce(1).write.mode("append").parquet(landing)
+        runner.run_until_drained(jobs.sessions_stream(spark, landing, table, cp, max_files=1, available_now=True))
+        got = [(r.session_start, r.session_end, r.reports) for r in jobs.read_sessions(spark, table).collect()]
+        if len(times) == 2:
+            assert len(got) == 2
+    start = dt.datetime(2026, 6, 1, 0, 0, 0)
+    assert got == [(start, start + dt.timedelta(seconds=1000 + 900), 3)]
+
+
+def test_watermarked_sessions_are_appended_once_closed(spark):
+    landing, table, cp = (scratch_path(spark, n) for n in ("landing", "sessions", "cp"))
+    stamp = dt.datetime(2026, 6, 1)
+    # Made-up silver rows: one short session, then a much later report that closes it.
+    for times in ([1780272000, 1780272100], [1780290000]):
+        rows = [(*_report(B, t), stamp) for t in times]
+        spark.createDataFrame(rows, CLEAN).coalesce(1).write.mode("append").parquet(landing)
+        runner.run_until_drained(jobs.sessions_stream(spark, landing, table, cp, max_files=1,
+                                                      available_now=True, watermark="1 hour"))
+    got = [(r.session_start, r.reports) for r in jobs.read_sessions(spark, table).collect()]
+    assert (dt.datetime(2026, 6, 1, 0, 0, 0), 2) in got
