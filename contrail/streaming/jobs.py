@@ -47,6 +47,7 @@ def clean_stream(spark: SparkSession, raw_folder: str, silver_path: str, checkpo
     behind the watermark are dropped. ``max_bytes`` caps each micro-batch's
     input on the reader side.
     """
+    runner.use_rocksdb_state(spark)
     raw = runner.stream_table(spark, raw_folder, STATE_VECTOR, file_glob, max_bytes=max_bytes, max_files=max_files)
     return runner.append_to_files(cleaning.clean(raw, watermark=watermark), silver_path, checkpoint,
                                   trigger, available_now)
@@ -114,6 +115,7 @@ def windows_stream(spark: SparkSession, silver_folder: str, table_path: str, che
     No watermark: a late report still updates its window. Updated windows
     are upserted into a change-log table (see ``runner.read_upserted``).
     """
+    runner.use_rocksdb_state(spark)
     silver = _silver(spark, silver_folder, file_glob, max_files)
     view = hourly_windows(silver) if kind == "hourly" else sliding_traffic(silver)
     return runner.upsert_stream(view, table_path, checkpoint, trigger, available_now)
@@ -131,6 +133,7 @@ def sessions_stream(spark: SparkSession, silver_folder: str, table_path: str, ch
     their end: state and output per batch stay bounded, and reports later
     than the watermark are dropped.
     """
+    runner.use_rocksdb_state(spark)
     silver = _silver(spark, silver_folder, file_glob, max_files)
     if watermark is None:
         return runner.replace_stream(flight_sessions(silver), table_path, checkpoint, trigger, available_now)
@@ -148,6 +151,7 @@ def alerts_stream(spark: SparkSession, silver_folder: str, alerts_path: str, che
                   file_glob: str | None = None, max_files: int | None = None, trigger: str | None = None,
                   available_now: bool = False) -> StreamingQuery:
     """Append an alert the first time each (aircraft, emergency code) appears; never again."""
+    runner.use_rocksdb_state(spark)
     view = emergency_alerts(_silver(spark, silver_folder, file_glob, max_files))
     return runner.append_to_files(view, alerts_path, checkpoint, trigger, available_now)
 
@@ -156,6 +160,7 @@ def positions_stream(spark: SparkSession, silver_folder: str, table_path: str, c
                      file_glob: str | None = None, max_files: int | None = None, trigger: str | None = None,
                      available_now: bool = False) -> StreamingQuery:
     """Upsert each aircraft's newest report into a current-positions table as silver rows arrive."""
+    runner.use_rocksdb_state(spark)
     view = aircraft.latest_positions(_silver(spark, silver_folder, file_glob, max_files))
     return runner.upsert_stream(view, table_path, checkpoint, trigger, available_now)
 

@@ -17,6 +17,23 @@ from pyspark.sql.types import StructType
 # The cleaning stream's micro-batch interval.
 DEFAULT_TRIGGER = "10 seconds"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, incremental
+    checkpoints) unless the session already names a state store provider.
+
+    Deduplication without a watermark keeps every key ever seen, which would
+    outgrow the default in-memory store on a long-running stream.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) in (None, ""):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+    if spark.conf.get(_ROCKSDB_CHANGELOG, None) in (None, ""):
+        spark.conf.set(_ROCKSDB_CHANGELOG, "true")
+
 
 def stream_table(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                  max_bytes: int | None = None, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
