@@ -16,43 +16,50 @@ PAIR_ALTITUDE_M = 300.0
 PAIR_BUCKET_SECONDS = 10
 
 
-def _unit_cell(lat: Column, lon: Column, size_m: float) -> list[Column]:
-    """Cell indices of a position on a 3-D grid of cubes ``size_m`` wide on the Earth sphere.
-
-    A chord is never longer than its arc, so two points less than ``size_m``
-    apart along the surface fall in the same or adjacent cubes on every axis.
-    """
+def _grid_axes(lat: Column, lon: Column) -> list[Column]:
+    """Earth-centred x, y, z in metres of a position on the sphere."""
     r = flight.EARTH_RADIUS_M
     la, lo = F.radians(lat), F.radians(lon)
-    xyz = [r * F.cos(la) * F.cos(lo), r * F.cos(la) * F.sin(lo), r * F.sin(la)]
-    return [F.floor(c / size_m) for c in xyz]
+    return [r * F.cos(la) * F.cos(lo), r * F.cos(la) * F.sin(lo), r * F.sin(la)]
 
 
 def proximity_pairs(clean: DataFrame, distance_m: float = PAIR_DISTANCE_M, altitude_m: float = PAIR_ALTITUDE_M,
                     bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
     """Pairs of airborne aircraft within ``distance_m`` and ``altitude_m`` in the same time bucket.
 
-    An equi-join on (bucket, 3-D cell) with one side copied into the 27
-    neighbouring cells finds every candidate exactly once without comparing
-    all reports of a bucket with each other; exact distance and altitude
-    tests then filter the candidates. Ids compare by code point, so a pair is
-    reported once, with ``icao24_a < icao24_b``.
+    Reports are placed in Earth-centred cubes ``2 * distance_m`` wide. A chord
+    is never longer than its arc, so a partner within ``distance_m`` lies in
+    the same cube or, on each axis, in the neighbour on the side where the
+    report is within ``distance_m`` of the face, and with cubes twice the
+    distance there is at most one such side per axis. One side of the join
+    is therefore copied into at most 8 cubes and the other stays in its own:
+    an equi-join on (bucket, cube) finds every candidate exactly once without
+    comparing all reports of a bucket, and exact distance and altitude tests
+    filter the candidates. Ids compare by code point, so a pair is reported
+    once, with ``icao24_a < icao24_b``.
     """
+    size = 2.0 * distance_m
     air = (clean.filter((F.col("on_ground") == F.lit(False)) & F.col("baro_altitude").isNotNull()
                         & ~F.isnan("baro_altitude"))
            .select("icao24", "latitude", "longitude", "baro_altitude",
                    time.floor_to("time_position", bucket_seconds).alias("bucket_start")))
-    cx, cy, cz = _unit_cell(F.col("latitude"), F.col("longitude"), distance_m)
-    air = air.withColumns({"cx": cx, "cy": cy, "cz": cz})
-    a = air.select(*[F.col(c).alias(f"a_{c}") for c in air.columns])
-    offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz))
-                        for dx, dy, dz in itertools.product((-1, 0, 1), repeat=3)])
-    b = (air.withColumn("o", F.explode(offsets))
-         .select(*[F.col(c).alias(f"b_{c}") for c in air.columns if c not in ("cx", "cy", "cz")],
-                 (F.col("cx") + F.col("o")[0]).alias("b_cx"), (F.col("cy") + F.col("o")[1]).alias("b_cy"),
-                 (F.col("cz") + F.col("o")[2]).alias("b_cz")))
-    cond = ((a.a_bucket_start == b.b_bucket_start) & (a.a_cx == b.b_cx) & (a.a_cy == b.b_cy)
-            & (a.a_cz == b.b_cz) & (a.a_icao24 < b.b_icao24)
+    axes = _grid_axes(F.col("latitude"), F.col("longitude"))
+    air = air.withColumns({f"c{i}": F.floor(a / size) for i, a in enumerate(axes)})
+    # Direction of the near face on each axis: -1 low side, +1 high side, 0 neither.
+    near = [F.when(a - F.col(f"c{i}") * size < distance_m, -1)
+            .when(a - F.col(f"c{i}") * size > size - distance_m, 1).otherwise(0) for i, a in enumerate(axes)]
+    air = air.withColumns({f"n{i}": d for i, d in enumerate(near)})
+    a = air.select(*[F.col(c).alias(f"a_{c}") for c in ["icao24", "latitude", "longitude", "baro_altitude",
+                                                         "bucket_start", "c0", "c1", "c2"]])
+    copies = F.array_distinct(F.array(*[
+        F.array(*[F.col(f"n{i}") * F.lit(step[i]) for i in range(3)])
+        for step in itertools.product((0, 1), repeat=3)]))
+    b = (air.withColumn("o", F.explode(copies))
+         .select(*[F.col(c).alias(f"b_{c}") for c in ["icao24", "latitude", "longitude", "baro_altitude",
+                                                      "bucket_start"]],
+                 *[(F.col(f"c{i}") + F.col("o")[i]).alias(f"b_c{i}") for i in range(3)]))
+    cond = ((a.a_bucket_start == b.b_bucket_start) & (a.a_c0 == b.b_c0) & (a.a_c1 == b.b_c1)
+            & (a.a_c2 == b.b_c2) & (a.a_icao24 < b.b_icao24)
             & (F.abs(a.a_baro_altitude - b.b_baro_altitude) < altitude_m))
     dist = flight.haversine_m("a_latitude", "a_longitude", "b_latitude", "b_longitude")
     close = a.join(b, cond).withColumn("d", dist).filter(F.col("d") < distance_m)

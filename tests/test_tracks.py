@@ -211,3 +211,29 @@ def test_airspace_clusters_join_across_the_date_line(spark):
     got = {(r.lat_cell, r.lon_cell): ((r.cluster_lat, r.cluster_lon), r.cluster_cells)
            for r in spatial.airspace_clusters(df).collect()}
     assert got == _components(set(cells))
+
+
+def test_proximity_pairs_match_all_pairs_brute_force(spark):
+    # Made-up dense traffic: clusters near the date line, the pole and open ocean, few time buckets.
+    rnd = random.Random(11)
+    rows = []
+    for k in range(900):
+        lat0, lon0 = rnd.choice([(10.0, 179.95), (89.9, 20.0), (-30.0, -45.0)])
+        rows.append((f"{k % 150:06x}", 1780272000 + rnd.choice([0, 3, 9, 10, 15]),
+                     lat0 + rnd.uniform(-0.15, 0.15), ((lon0 + rnd.uniform(-0.15, 0.15) + 180) % 360) - 180,
+                     rnd.uniform(9000, 10000)))
+    silver = spark.createDataFrame(
+        [(i, None, "X", t, t, lon, lat, alt, False, 200.0, 0.0, 0.0, None, alt, None, False, 0, STAMP)
+         for (i, t, lat, lon, alt) in rows], CLEAN)
+    want = defaultdict(list)
+    for x in rows:
+        for y in rows:
+            if x[0] < y[0] and x[1] - x[1] % 10 == y[1] - y[1] % 10 and abs(x[4] - y[4]) < 300:
+                d = _hav(x[2], x[3], y[2], y[3])
+                if d < 9260:
+                    want[(x[0], y[0], x[1] - x[1] % 10)].append(d)
+    got = {(r.icao24_a, r.icao24_b, r.bucket_start): (r.pairs, r.min_distance_m)
+           for r in spatial.proximity_pairs(silver).collect()}
+    assert set(got) == set(want) and len(want) > 100
+    for k, ds in want.items():
+        assert got[k][0] == len(ds) and got[k][1] == pytest.approx(min(ds))
