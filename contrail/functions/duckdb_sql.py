@@ -28,8 +28,12 @@ def utc_text(c: str) -> str:
 
 
 def instant(seconds: str) -> str:
-    """Epoch seconds as a TIMESTAMP WITH TIME ZONE instant."""
-    return f"to_timestamp({seconds})"
+    """Epoch seconds as a UTC TIMESTAMP (no time zone attached, like Spark's result)."""
+    return f"make_timestamp(CAST({seconds} AS BIGINT) * 1000000)"
+
+
+# The silver table with its stamp as a UTC TIMESTAMP, the type Spark returns.
+SILVER = "(SELECT * REPLACE (timezone('UTC', ingestion_timestamp) AS ingestion_timestamp) FROM clean_vectors)"
 
 
 def phase(c: str = "vertical_rate") -> str:

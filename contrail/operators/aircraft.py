@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight
 
 
@@ -86,7 +87,7 @@ SELECT sensor, count(*) AS reports, count(DISTINCT icao24) AS aircraft,
 FROM h WHERE sensor IS NOT NULL GROUP BY sensor
 """
 
-CURRENT_POSITIONS_SQL = """
-SELECT * FROM clean_vectors
+CURRENT_POSITIONS_SQL = f"""
+SELECT * FROM {sql.SILVER}
 QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY time_position DESC, last_contact DESC NULLS LAST) = 1
 """

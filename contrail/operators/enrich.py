@@ -86,5 +86,5 @@ SELECT *, sqrt(velocity * velocity - vertical_rate * vertical_rate) AS horizonta
        {sql.utc_text('last_contact')} AS timestamp_utc, {sql.utc_date('last_contact')} AS date,
        {sql.utc_hour('last_contact')} AS hour, {sql.phase()} AS flight_phase,
        baro_altitude > 10000 AS is_high_altitude, velocity > 250 AS is_fast
-FROM clean_vectors
+FROM {sql.SILVER}
 """

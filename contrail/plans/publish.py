@@ -227,6 +227,6 @@ def schema_drift_guard_job(spark: SparkSession, tables_dir: str, path: str | Non
 # Reference SQL (DuckDB, over the silver table as view ``clean_vectors``) for the
 # tables the writer jobs leave behind.
 
-WRITE_APPEND_SQL = "SELECT * FROM clean_vectors"
-SCHEMA_DRIFT_GUARD_SQL = "SELECT * FROM clean_vectors"
-WRITE_OVERWRITE_SQL = f"SELECT * FROM clean_vectors WHERE {sql.utc_date('last_contact')} = DATE '2026-06-03'"
+WRITE_APPEND_SQL = f"SELECT * FROM {sql.SILVER}"
+SCHEMA_DRIFT_GUARD_SQL = f"SELECT * FROM {sql.SILVER}"
+WRITE_OVERWRITE_SQL = f"SELECT * FROM {sql.SILVER} WHERE {sql.utc_date('last_contact')} = DATE '2026-06-03'"

@@ -116,6 +116,6 @@ def type_spelling(data_type) -> str:
 CONFORM_DECLARED_SQL = """
 SELECT icao24, callsign, origin_country, time_position, last_contact, longitude, latitude, baro_altitude,
        on_ground, velocity, true_track AS heading, vertical_rate, geo_altitude, squawk, spi, position_source,
-       ingestion_timestamp AS ingestion_time
+       timezone('UTC', ingestion_timestamp) AS ingestion_time
 FROM clean_vectors
 """

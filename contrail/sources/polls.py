@@ -157,7 +157,7 @@ def poll_replays(polls: DataFrame) -> DataFrame:
 POLL_TRIAGE_SQL = f"SELECT poll_id, status_code, outcome, vector_count FROM ({sql.TRIAGED_POLLS})"
 
 INGEST_COUNTS_SQL = f"""
-SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS poll_hour, count(*) AS polls,
+SELECT {sql.instant('floor(epoch(requested_at) / 3600) * 3600')} AS poll_hour, count(*) AS polls,
        count(*) FILTER (WHERE outcome = 'ok') AS ok_polls, count(*) FILTER (WHERE outcome = 'empty') AS empty_polls,
        count(*) FILTER (WHERE outcome = 'rate_limited') AS rate_limited_polls,
        count(*) FILTER (WHERE outcome = 'error') AS error_polls,
@@ -167,7 +167,8 @@ FROM ({sql.TRIAGED_POLLS}) GROUP BY 1
 """
 
 POLL_REPLAYS_SQL = f"""
-WITH o AS (SELECT poll_id, requested_at, body FROM ({sql.TRIAGED_POLLS}) WHERE outcome = 'ok'),
+WITH o AS (SELECT poll_id, timezone('UTC', requested_at) AS requested_at, body
+           FROM ({sql.TRIAGED_POLLS}) WHERE outcome = 'ok'),
 f AS (SELECT poll_id, requested_at,
              first_value(poll_id) OVER (PARTITION BY body ORDER BY requested_at, poll_id) AS first_poll_id
       FROM o)
