@@ -71,6 +71,14 @@ HOURLY = _layout(
 POLL = _layout(("poll_id", _BIGINT), ("requested_at", _TS), ("status_code", _INT), ("body", _STRING))
 
 
+def from_ddl(text: str) -> StructType:
+    """A layout from DDL text (``name TYPE, ...``; newlines and LONG accepted), parsed by Spark.
+
+    Needs an active Spark session, which does the parsing.
+    """
+    return StructType.fromDDL(text)
+
+
 def ddl(schema: StructType) -> str:
     """The layout as DDL text, e.g. for readers and writers that take a schema string."""
     return ", ".join(f"{f.name} {type_spelling(f.dataType)}" for f in schema.fields)

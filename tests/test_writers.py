@@ -63,3 +63,11 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001, silver):
     for cutoff in (cutoffs[0], cutoffs[len(cutoffs) // 3], cutoffs[-1]):
         refreshed = publish.gold_refresh_incremental_job(spark, sf001, cutoff=cutoff)
         assert same_multiset(refreshed, full)
+
+
+def test_layout_round_trips_through_ddl(spark):
+    from contrail import schemas
+    for layout in (schemas.STATE_VECTOR, schemas.CLEAN, schemas.CLEAN_DECLARED, schemas.HOURLY, schemas.POLL):
+        assert schemas.from_ddl(schemas.ddl(layout)) == layout
+    text = "icao24 STRING,\ntime_position LONG"
+    assert schemas.from_ddl(text).fieldNames() == ["icao24", "time_position"]
