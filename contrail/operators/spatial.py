@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
+from contrail.workspace import checkpoint_root
 
 # Separation thresholds for a close approach.
 PAIR_DISTANCE_M = 9260.0      # 5 nautical miles
@@ -90,6 +91,7 @@ def airspace_clusters(clean: DataFrame, min_reports: int = 25, max_rounds: int =
     checkpoint folder to keep the plan short. Rounds stop when no label
     changes.
     """
+    checkpoint_root(clean.sparkSession)
     cells = dense_cells(clean, min_reports).withColumn("id", _cell_id(F.col("lat_cell"), F.col("lon_cell")))
     cells = cells.checkpoint()
     steps = F.array(*[F.array(F.lit(dl), F.lit(dn)) for dl in (-1, 0, 1) for dn in (-1, 0, 1)

@@ -2,7 +2,9 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, read from the session, so any executor and any
-restarted driver can reach it.
+restarted driver can reach it. Only when the session names none does the
+library pick a folder under the session's warehouse directory (itself
+shared storage on a cluster) and register it as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, set up under the warehouse directory if unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for job outputs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_contrail_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
