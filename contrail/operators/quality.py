@@ -55,6 +55,17 @@ def _normal_name_udf():
     return normal
 
 
+def normal_country_names(df: DataFrame) -> DataFrame:
+    """Distinct country names with their normal form (``origin_country``, ``normal_form``).
+
+    The normaliser runs once per distinct name; the result has one row per
+    spelling, so joining it back is a small-side join that adaptive
+    execution can broadcast.
+    """
+    names = df.select("origin_country").distinct().filter(F.col("origin_country").isNotNull())
+    return names.withColumn("normal_form", _normal_name_udf()("origin_country"))
+
+
 def country_name_variants(raw: DataFrame) -> DataFrame:
     """Country names that differ only in case, surrounding white space or Unicode form.
 

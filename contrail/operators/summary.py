@@ -55,6 +55,17 @@ def hourly_summary(clean: DataFrame, nan_as_null: bool = False, climb_rate: floa
     return agg.withColumn("flight_phases_detected", detected).select(*HOURLY_COLUMNS)
 
 
+def country_normalised_summary(clean: DataFrame, names: DataFrame) -> DataFrame:
+    """The hourly summary with country spelling variants merged under their normal form.
+
+    ``names`` maps each raw ``origin_country`` to its ``normal_form`` (see
+    ``quality.normal_country_names``); a null country stays its own group.
+    """
+    mapped = (clean.join(names, "origin_country", "left")
+              .withColumn("origin_country", F.col("normal_form")).drop("normal_form"))
+    return hourly_summary(mapped)
+
+
 def daily_country_summary(clean: DataFrame) -> DataFrame:
     """Per origin country and UTC date: reports, distinct aircraft, high and fast reports,
     mean velocity and top altitude."""
@@ -172,10 +183,10 @@ def arrival_lateness(clean: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the silver table as view ``clean_vectors``).
 
-def _hourly_sql(horizontal_speed: str) -> str:
+def _hourly_sql(horizontal_speed: str, country: str = "origin_country") -> str:
     return f"""
 WITH r AS (
-  SELECT origin_country, {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
+  SELECT {country} AS origin_country, {sql.utc_date('last_contact')} AS date, {sql.utc_hour('last_contact')} AS hour,
          baro_altitude, velocity, vertical_rate, {horizontal_speed} AS hs, {sql.phase()} AS phase
   FROM clean_vectors)
 SELECT origin_country, date, hour,
@@ -277,3 +288,6 @@ SELECT ingest_date,
        count(*) AS reports, max(L) AS max_lateness_s
 FROM l GROUP BY 1, 2
 """
+
+COUNTRY_NORMALISED_SUMMARY_SQL = _hourly_sql("sqrt(velocity * velocity - vertical_rate * vertical_rate)",
+                                             country="lower(trim(nfc_normalize(origin_country)))")

@@ -139,6 +139,44 @@ def callsign_history(clean: DataFrame) -> DataFrame:
             .select("icao24", "callsign", "valid_from", "valid_to", "reports", "is_current"))
 
 
+def _bucket_flight_starts(clean: DataFrame, gap_seconds: int) -> DataFrame:
+    """Per (aircraft, bucket of ``gap_seconds``): the start of the flight the bucket's reports belong to."""
+    per_bucket = (clean.filter(F.col("time_position").isNotNull())
+                  .groupBy("icao24", F.floor(F.col("time_position") / gap_seconds).alias("_bucket"))
+                  .agg(F.min("time_position").alias("first_t"), F.max("time_position").alias("last_t")))
+    by_bucket = Window.partitionBy("icao24").orderBy("_bucket")
+    prev_last = F.lag("last_t").over(by_bucket)
+    start = F.when(prev_last.isNull() | (F.col("first_t") - prev_last >= gap_seconds), F.col("first_t"))
+    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_bucket.withColumn("_start", start)
+            .select("icao24", "_bucket", F.max("_start").over(so_far).alias("flight_start")))
+
+
+def flight_phase_durations(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) -> DataFrame:
+    """Seconds each flight spent climbing, level and descending.
+
+    Every pair of consecutive reports of a flight contributes the time between
+    them to the phase of the earlier report, so the three durations add up to
+    the flight's span. Reports are shuffled once, by (aircraft, bucket), to
+    find predecessors; with buckets as wide as the flight gap every report of
+    a bucket belongs to the bucket's flight, which comes from the small
+    per-bucket table joined on the same keys.
+    """
+    rows = clean.select("icao24", "time_position", "last_contact", flight.flight_phase().alias("phase"))
+    prev = with_previous(rows, ["phase"], bucket_seconds=gap_seconds)
+    flights = _bucket_flight_starts(clean, gap_seconds)
+    span = F.col("time_position") - F.col("prev_time_position")
+    within = F.col("prev_time_position").isNotNull() & (span < gap_seconds)
+    timed = prev.join(flights, ["icao24", "_bucket"]).withColumn("_d", F.when(within, span).otherwise(0))
+
+    def spent(phase):
+        return F.sum(F.when(F.col("prev_phase") == phase, F.col("_d")).otherwise(0)).cast("bigint")
+
+    return (timed.groupBy("icao24", "flight_start")
+            .agg(F.max("time_position").alias("flight_end"), spent("climbing").alias("climbing_s"),
+                 spent("level").alias("level_s"), spent("descending").alias("descending_s")))
+
+
 def track_distance(clean: DataFrame) -> DataFrame:
     """Great-circle distance flown per aircraft and UTC day, along consecutive positions."""
     rows = clean.select("icao24", "time_position", "last_contact", "latitude", "longitude",
@@ -281,3 +319,18 @@ p AS (SELECT icao24, prev_time_position, time_position,
 SELECT *, distance_m / (time_position - prev_time_position) AS implied_speed FROM p
 WHERE distance_m / (time_position - prev_time_position) > 400
 """
+
+FLIGHT_PHASE_DURATIONS_SQL = f"""
+WITH o AS (SELECT icao24, time_position, last_contact, {sql.phase()} AS phase,
+                  lag(time_position) OVER ({_ORDER}) AS prev_t, lag({sql.phase()}) OVER ({_ORDER}) AS prev_phase
+           FROM clean_vectors),
+s AS (SELECT *, sum(CASE WHEN prev_t IS NULL OR time_position - prev_t >= 900 THEN 1 ELSE 0 END)
+                OVER ({_ORDER} ROWS UNBOUNDED PRECEDING) AS f,
+             CASE WHEN prev_t IS NOT NULL AND time_position - prev_t < 900 THEN time_position - prev_t ELSE 0 END AS d
+      FROM o)
+SELECT icao24, min(time_position) AS flight_start, max(time_position) AS flight_end,
+       CAST(sum(CASE WHEN prev_phase = 'climbing' THEN d ELSE 0 END) AS BIGINT) AS climbing_s,
+       CAST(sum(CASE WHEN prev_phase = 'level' THEN d ELSE 0 END) AS BIGINT) AS level_s,
+       CAST(sum(CASE WHEN prev_phase = 'descending' THEN d ELSE 0 END) AS BIGINT) AS descending_s
+FROM s GROUP BY icao24, f
+"""

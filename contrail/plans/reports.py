@@ -246,3 +246,14 @@ def declared_schema_check_job(spark: SparkSession, tables_dir: str) -> DataFrame
     stored = stored_schema(spark, table_path(tables_dir, tables.RAW))
     rows = schema_check(stored, STATE_VECTOR) if stored is not None else []
     return spark.createDataFrame(rows, SCHEMA_CHECK_COLUMNS)
+
+
+# Further views of the same data.
+
+def flight_phase_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracks.flight_phase_durations(tables.silver(spark, tables_dir))
+
+
+def country_normalised_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = tables.silver(spark, tables_dir)
+    return summary.country_normalised_summary(silver, quality.normal_country_names(silver))

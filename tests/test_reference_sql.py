@@ -12,6 +12,8 @@ from contrail.sources import polls
 from contrail.streaming import jobs as stream_jobs
 
 CASES = {
+    "flight_phase_durations": (reports.flight_phase_durations_job, tracks.FLIGHT_PHASE_DURATIONS_SQL),
+    "country_normalised_summary": (reports.country_normalised_summary_job, summary.COUNTRY_NORMALISED_SUMMARY_SQL),
     "conform_declared": (reports.conform_declared_job, schemas.CONFORM_DECLARED_SQL),
     "write_append": (publish.write_append_job, publish.WRITE_APPEND_SQL),
     "write_overwrite": (publish.write_overwrite_job, publish.WRITE_OVERWRITE_SQL),

@@ -237,3 +237,20 @@ def test_proximity_pairs_match_all_pairs_brute_force(spark):
     assert set(got) == set(want) and len(want) > 100
     for k, ds in want.items():
         assert got[k][0] == len(ds) and got[k][1] == pytest.approx(min(ds))
+
+
+def test_flight_phase_durations(silver, tracks_rows):
+    def phase(v):
+        return "climbing" if v > 1 else "descending" if v < -1 else "level"
+
+    want = {}
+    for seq in _ordered(tracks_rows).values():
+        for f in _flights(seq):
+            spent = {"climbing": 0, "level": 0, "descending": 0}
+            for a, b in zip(f, f[1:]):
+                spent[phase(a[7])] += b[1] - a[1]
+            want[(f[0][0], f[0][1])] = (f[-1][1], spent["climbing"], spent["level"], spent["descending"])
+    got = {(r.icao24, r.flight_start): (r.flight_end, r.climbing_s, r.level_s, r.descending_s)
+           for r in tracks.flight_phase_durations(silver).collect()}
+    assert got == want
+    assert all(sum(v[1:]) == v[0] - k[1] for k, v in got.items())
