@@ -141,11 +141,19 @@ def merge_new_keys(raw: DataFrame, silver_path: str, at: _dt.datetime | None = N
     """Append to the silver table one cleaned row for each key of ``raw`` it does not hold yet.
 
     Existing rows are never updated or deleted. The key test is a null-safe
-    anti join, which Spark runs as a sort-merge (or hash) join on the key.
+    anti join on the key. Only silver rows inside the new rows' range of
+    position time can match, so that range (two scalars from one small
+    aggregate) filters the silver scan, where Parquet skips row groups by
+    their statistics instead of reading every stored key.
     """
     spark = raw.sparkSession
-    existing = read_table(spark, silver_path, CLEAN).select(*[F.col(k).alias(f"_s_{k}") for k in REPORT_KEY])
-    candidates = cleaning.deduplicate(cleaning.validate(raw.select(*STATE_VECTOR.fieldNames())))
+    passing = cleaning.validate(raw.select(*STATE_VECTOR.fieldNames()))
+    lo, hi = passing.agg(F.min("time_position"), F.max("time_position")).first()
+    if lo is None:
+        return
+    candidates = cleaning.deduplicate(passing)
+    existing = (read_table(spark, silver_path, CLEAN).filter(F.col("time_position").between(lo, hi))
+                .select(*[F.col(k).alias(f"_s_{k}") for k in REPORT_KEY]))
     cond = None
     for k in REPORT_KEY:
         c = candidates[k].eqNullSafe(existing[f"_s_{k}"])
