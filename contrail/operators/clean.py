@@ -55,19 +55,23 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None, watermark: str | N
                 event_time_col: str = "time_position") -> DataFrame:
     """One row per key; null key parts compare equal.
 
-    In batch this is a hash or sort aggregate with a map-side partial step, so
-    exact replays collapse before the shuffle. On a stream it keeps every key
-    seen in the state store, so the earliest micro-batch wins and later copies
-    are never emitted. With ``watermark`` (e.g. ``"10 minutes"``) a stream only
+    In batch the survivor is the smallest row by the other columns in layout
+    order (nulls first), so the result does not depend on input order or
+    partitioning; it is a partial and final aggregate, so exact replays
+    collapse before the shuffle. On a stream the earliest micro-batch wins:
+    every key seen stays in the state store and later copies are never
+    emitted. With ``watermark`` (e.g. ``"10 minutes"``) a stream only
     remembers keys for that long past their event time and drops rows behind
     the watermark, which bounds the state.
     """
     keys = keys or REPORT_KEY
-    if watermark is None:
-        return df.dropDuplicates(keys)
+    cols = df.columns
     if not df.isStreaming:
+        others = [c for c in cols if c not in keys]
+        smallest = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("_row"))
+        return smallest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
+    if watermark is None:
         return df.dropDuplicates(keys)
-    cols = df.columns
     marked = df.withColumn("_event_time", event_time(event_time_col)).withWatermark("_event_time", watermark)
     return marked.dropDuplicatesWithinWatermark(keys).select(*cols)
 

@@ -74,9 +74,17 @@ def test_dedup_keeps_valid_copy_and_null_keys_equal(spark):
                            ("ABC123", 1704067200, 1704067200), ("abc123", 1704067200, 1704067201),
                            ("abc123", 5, 1704067200)])
     assert all(r.latitude == 10.0 for r in out)
+    assert [r.velocity for r in out if r.time_position == 5] == [100.0]
     assert len({r.ingestion_timestamp for r in out}) == 1
 
 
+def test_batch_survivor_ignores_order_and_partitioning(spark, odd):
+    raw = spark.read.parquet(f"{odd}/state_vectors.parquet")
+    a = clean.deduplicate(raw)
+    b = clean.deduplicate(raw.repartition(7, "velocity").sortWithinPartitions(F.desc("latitude")))
+    assert same_multiset(a, b)
+
+
 def _duck(sql):
     return duckdb.sql(sql).fetchall()
 
