@@ -73,11 +73,14 @@ def _flights(seq):
     return out
 
 
-@pytest.mark.parametrize("bucket", [60, 900, 86400])
-def test_previous_report_matches_sequential_scan(spark, silver, tracks_rows, bucket):
+@pytest.mark.parametrize("bucket, target", [(60, None), (900, None), (86400, None), (900, 1), (86400, 50)])
+def test_previous_report_matches_sequential_scan(spark, silver, tracks_rows, bucket, target):
+    rows = silver.select("icao24", "time_position", "last_contact")
+    widths = None if target is None else tracks.hot_bucket_widths(rows, bucket, target_rows=target, hot_share=20)
+    if target is not None:
+        assert widths.filter("_width < %d" % bucket).count() >= 1
     got = {(r.icao24, r.time_position, r.last_contact): r.prev_time_position
-           for r in tracks.with_previous(silver.select("icao24", "time_position", "last_contact"), [],
-                                         bucket_seconds=bucket).collect()}
+           for r in tracks.with_previous(rows, [], bucket_seconds=bucket, widths=widths).collect()}
     for seq in _ordered(tracks_rows).values():
         for prev, cur in zip([None] + seq[:-1], seq):
             assert got[(cur[0], cur[1], cur[2])] == (None if prev is None else prev[1])
@@ -250,7 +253,8 @@ def test_flight_phase_durations(silver, tracks_rows):
             for a, b in zip(f, f[1:]):
                 spent[phase(a[7])] += b[1] - a[1]
             want[(f[0][0], f[0][1])] = (f[-1][1], spent["climbing"], spent["level"], spent["descending"])
-    got = {(r.icao24, r.flight_start): (r.flight_end, r.climbing_s, r.level_s, r.descending_s)
-           for r in tracks.flight_phase_durations(silver).collect()}
-    assert got == want
+    for rows_per_bucket in (tracks.TARGET_BUCKET_ROWS, 1):
+        got = {(r.icao24, r.flight_start): (r.flight_end, r.climbing_s, r.level_s, r.descending_s)
+               for r in tracks.flight_phase_durations(silver, bucket_rows=rows_per_bucket).collect()}
+        assert got == want
     assert all(sum(v[1:]) == v[0] - k[1] for k, v in got.items())
