@@ -89,7 +89,7 @@ def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by:
             df = df.select(*stored.fieldNames())
     writer_df = df
     if partition_by and cluster_partitions:
-        writer_df = df.repartition(*partition_by)
+        writer_df = _cluster_by(df, partition_by)
     writer = writer_df.write.format(fmt).mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
@@ -100,9 +100,20 @@ def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by:
     writer.save(path)
 
 
+def _cluster_by(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Hash-cluster rows by the partition columns so each folder is written by one task.
+
+    The explicit task count keeps adaptive execution from coalescing the
+    clusters into a few tasks that would then write many folders one after
+    another.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *partition_by)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Overwrite only the partitions that ``df`` holds rows for; leave the others alone."""
-    (df.repartition(*partition_by).write.format(fmt).mode("overwrite")
+    (_cluster_by(df, partition_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
 
 
