@@ -96,7 +96,7 @@ def current_positions_upsert_job(spark: SparkSession, tables_dir: str) -> DataFr
     return runner.read_upserted(spark, path, ["icao24"]).select(*CLEAN.fieldNames())
 
 
-def run_pipeline(spark: SparkSession, polls_folder: str, polls_glob: str | None, work: str) -> DataFrame:
+def run_end_to_end(spark: SparkSession, polls_folder: str, polls_glob: str | None, work: str) -> DataFrame:
     """Landed polls to raw to silver to gold in one bounded run; returns the gold table.
 
     Two drained streams (ingest, then clean) followed by the batch rebuild of
@@ -112,7 +112,7 @@ def run_pipeline(spark: SparkSession, polls_folder: str, polls_glob: str | None,
 
 
 def end_to_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_pipeline(spark, tables_dir, _glob(tables.POLLS), scratch_path(spark, "pipeline"))
+    return run_end_to_end(spark, tables_dir, _glob(tables.POLLS), scratch_path(spark, "pipeline"))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
