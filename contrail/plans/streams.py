@@ -112,7 +112,7 @@ def run_end_to_end(spark: SparkSession, polls_folder: str, polls_glob: str | Non
 
 
 def end_to_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_end_to_end(spark, tables_dir, _glob(tables.POLLS), scratch_path(spark, "pipeline"))
+    return run_end_to_end(spark, tables_dir, _glob(tables.POLLS), scratch_path(spark, "end-to-end"))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
