@@ -135,3 +135,38 @@ def test_ingest_log_records_every_poll(spark, odd):
     assert log.count() == spark.read.parquet(f"{odd}/polls.parquet").count()
     assert counts["written"] == counts["fetched"] == read_table(spark, raw_path, STATE_VECTOR).count()
     assert log.filter("outcome <> 'ok' AND rows_written <> 0").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["smoke", "odd"])
+def test_decode_round_trips_raw_rows(spark, request, folder):
+    from compare import same_multiset
+    from contrail.schemas import STATE_VECTOR
+    from contrail.sources.tables import read_table
+    tables_dir = request.getfixturevalue(folder)
+    raw = read_table(spark, f"{tables_dir}/state_vectors.parquet", STATE_VECTOR)
+    # JSON has no NaN or infinity, so rows holding them cannot travel in a snapshot.
+    finite = None
+    for f in STATE_VECTOR.fields:
+        if f.dataType.simpleString() == "double":
+            ok = F.col(f.name).isNull() | ~(F.isnan(f.name) | (F.abs(f.name) == float("inf")))
+            finite = ok if finite is None else finite & ok
+    rows = raw.filter(finite)
+    vector = F.to_json(F.array(*[F.col(c).cast("variant") for c in STATE_VECTOR_COLUMNS]))
+    polls_df = rows.select(
+        F.monotonically_increasing_id().alias("poll_id"), F.current_timestamp().alias("requested_at"),
+        F.lit(200).alias("status_code"), F.concat(F.lit('{"time": 0, "states": ['), vector, F.lit("]}")).alias("body"))
+    decoded = polls.decode(polls_df, with_position=False)
+    assert decoded.count() == rows.count() > 0
+    assert same_multiset(decoded, rows)
+
+
+def test_coercion_failures_agree_with_decode_on_landed_polls(spark, odd):
+    landed = spark.read.parquet(f"{odd}/polls.parquet")
+    fails = polls.coercion_failures(landed)
+    assert fails.count() == fails.select("poll_id", "vector_index", "field").distinct().count() > 0
+    decoded = polls.decode(landed)
+    cells = decoded.select("poll_id", "vector_index", F.explode(F.map_from_arrays(
+        F.array(*[F.lit(c) for c in STATE_VECTOR_COLUMNS]),
+        F.array(*[F.col(c).isNull() for c in STATE_VECTOR_COLUMNS]))).alias("field", "is_null"))
+    joined = fails.join(cells, ["poll_id", "vector_index", "field"], "left")
+    assert joined.filter(~F.col("is_null") | F.col("is_null").isNull()).count() == 0
