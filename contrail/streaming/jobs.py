@@ -18,7 +18,7 @@ from contrail.operators import aircraft
 from contrail.operators import clean as cleaning
 from contrail.schemas import CLEAN, POLL, STATE_VECTOR
 from contrail.sources import polls as poll_ops
-from contrail.streaming import runner
+from contrail.streaming import runner, sessions
 
 
 def ingest_stream(spark: SparkSession, polls_folder: str, raw_path: str, checkpoint: str,
@@ -126,25 +126,28 @@ def sessions_stream(spark: SparkSession, silver_folder: str, table_path: str, ch
                     available_now: bool = False, watermark: str | None = None) -> StreamingQuery:
     """Keep the table of per-aircraft sessions current; a late report merges the sessions it bridges.
 
-    Without ``watermark`` no report is ever too late, so every session stays
-    in state and, since Spark's session windows do not support update mode,
-    each batch rewrites the complete session table. With ``watermark`` (for
-    example ``"6 hours"``) sessions are appended once the watermark passes
-    their end: state and output per batch stay bounded, and reports later
-    than the watermark are dropped.
+    Without ``watermark`` no report is ever too late: a stateful operator
+    keeps each aircraft's sessions and upserts only the sessions each batch
+    changes (with tombstones for merged-away ones) into a change log, read
+    with ``read_sessions``. With ``watermark`` (for example ``"6 hours"``)
+    Spark's session windows append sessions once the watermark passes their
+    end, with state bounded by the watermark and later reports dropped.
     """
     runner.use_rocksdb_state(spark)
     silver = _silver(spark, silver_folder, file_glob, max_files)
     if watermark is None:
-        return runner.replace_stream(flight_sessions(silver), table_path, checkpoint, trigger, available_now)
+        return runner.upsert_stream(sessions.session_changes(silver), table_path, checkpoint, trigger,
+                                    available_now)
     timed = silver.withColumn("_wm", time.utc_timestamp("time_position")).withWatermark("_wm", watermark)
     return runner.append_to_files(flight_sessions(timed, event_col="_wm"), table_path, checkpoint,
                                   trigger, available_now)
 
 
-def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+def read_sessions(spark: SparkSession, table_path: str, watermarked: bool = False) -> DataFrame:
     """The session table written by ``sessions_stream``."""
-    return spark.read.parquet(table_path)
+    if watermarked:
+        return spark.read.parquet(table_path)
+    return sessions.current_sessions(runner.read_upserted(spark, table_path, ["icao24", "session_start"]))
 
 
 def alerts_stream(spark: SparkSession, silver_folder: str, alerts_path: str, checkpoint: str,

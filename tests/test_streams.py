@@ -113,5 +113,5 @@ def test_watermarked_sessions_are_appended_once_closed(spark):
         spark.createDataFrame(rows, CLEAN).coalesce(1).write.mode("append").parquet(landing)
         runner.run_until_drained(jobs.sessions_stream(spark, landing, table, cp, max_files=1,
                                                       available_now=True, watermark="1 hour"))
-    got = [(r.session_start, r.reports) for r in jobs.read_sessions(spark, table).collect()]
+    got = [(r.session_start, r.reports) for r in jobs.read_sessions(spark, table, watermarked=True).collect()]
     assert (dt.datetime(2026, 6, 1, 0, 0, 0), 2) in got
