@@ -99,16 +99,6 @@ def upsert_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None
     return _with_trigger(writer, trigger, available_now).start()
 
 
-def replace_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-                   available_now: bool = False) -> StreamingQuery:
-    """Run a complete-mode stream, replacing the table with the whole result every batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _with_trigger(writer, trigger, available_now).start()
-
-
 def run_until_drained(query: StreamingQuery) -> list[dict]:
     """Wait for a bounded (``availableNow``) query to finish; return its progress reports.
 
