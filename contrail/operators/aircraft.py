@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import duckdb_sql as sql
@@ -48,6 +48,27 @@ def sensor_coverage(clean: DataFrame) -> DataFrame:
                  F.min("time_position").alias("first_time"), F.max("time_position").alias("last_time")))
 
 
+def receiver_gaps(clean: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Periods longer than ``gap_seconds`` in which a receiver id named in sensors lists hears nothing.
+
+    One row per gap: the receiver, the position time of the last report it
+    heard before the gap and of the first after it, and the gap length.
+    Reports are bucketed by position time in buckets ``gap_seconds`` wide,
+    so two reports in one bucket are never a gap apart: gaps follow from the
+    first and last time per (receiver, bucket), aggregates that combine
+    map-side, and only those rows are windowed per receiver.
+    """
+    heard = (clean.filter(F.col("sensors").isNotNull() & F.col("time_position").isNotNull())
+             .select("time_position", F.explode(F.array_distinct("sensors")).alias("sensor"))
+             .filter(F.col("sensor").isNotNull()))
+    per_bucket = (heard.groupBy("sensor", F.floor(F.col("time_position") / gap_seconds).alias("_bucket"))
+                  .agg(F.min("time_position").alias("first_t"), F.max("time_position").alias("last_t")))
+    before = F.lag("last_t").over(Window.partitionBy("sensor").orderBy("_bucket"))
+    gaps = per_bucket.select("sensor", before.alias("silent_from"), F.col("first_t").alias("silent_to"))
+    return (gaps.filter(F.col("silent_to") - F.col("silent_from") > gap_seconds)
+            .withColumn("gap_seconds", F.col("silent_to") - F.col("silent_from")))
+
+
 def latest_positions(clean: DataFrame) -> DataFrame:
     """Each aircraft's newest report: largest time_position, then largest last_contact (null smallest).
 
@@ -91,3 +112,13 @@ CURRENT_POSITIONS_SQL = f"""
 SELECT * FROM {sql.SILVER}
 QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY time_position DESC, last_contact DESC NULLS LAST) = 1
 """
+
+RECEIVER_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT icao24, time_position, last_contact, unnest(list_distinct(sensors)) AS sensor
+           FROM clean_vectors WHERE sensors IS NOT NULL AND time_position IS NOT NULL),
+t AS (SELECT DISTINCT sensor, time_position FROM h WHERE sensor IS NOT NULL),
+o AS (SELECT sensor, lag(time_position) OVER (PARTITION BY sensor ORDER BY time_position) AS silent_from,
+             time_position AS silent_to FROM t)
+SELECT sensor, silent_from, silent_to, silent_to - silent_from AS gap_seconds FROM o
+WHERE silent_to - silent_from > 3600
+"""

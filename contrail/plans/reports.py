@@ -257,3 +257,7 @@ def flight_phase_durations_job(spark: SparkSession, tables_dir: str) -> DataFram
 def country_normalised_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = tables.silver(spark, tables_dir)
     return summary.country_normalised_summary(silver, quality.normal_country_names(silver))
+
+
+def receiver_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aircraft.receiver_gaps(tables.silver(spark, tables_dir))

@@ -12,6 +12,7 @@ from contrail.sources import polls
 from contrail.streaming import jobs as stream_jobs
 
 CASES = {
+    "receiver_gaps": (reports.receiver_gaps_job, aircraft.RECEIVER_GAPS_SQL),
     "flight_phase_durations": (reports.flight_phase_durations_job, tracks.FLIGHT_PHASE_DURATIONS_SQL),
     "country_normalised_summary": (reports.country_normalised_summary_job, summary.COUNTRY_NORMALISED_SUMMARY_SQL),
     "conform_declared": (reports.conform_declared_job, schemas.CONFORM_DECLARED_SQL),

@@ -258,3 +258,17 @@ def test_flight_phase_durations(silver, tracks_rows):
                for r in tracks.flight_phase_durations(silver, bucket_rows=rows_per_bucket).collect()}
         assert got == want
     assert all(sum(v[1:]) == v[0] - k[1] for k, v in got.items())
+
+
+def test_receiver_gaps_match_brute_force(spark):
+    from contrail.operators import aircraft
+    # Made-up receptions: one busy receiver and a sparse one, with gaps just under, at and over an hour.
+    base = 1780272000
+    heard = {7: [base + k * 600 for k in range(40)] + [base + 40 * 600 + 3600, base + 40 * 600 + 7201],
+             9: [base, base + 3600, base + 3601 + 3601, base + 20000]}
+    rows = [(f"{s:06x}", None, "X", t, t, 0.0, 0.0, 1000.0, False, 200.0, 0.0, 0.0, [s, s], 1000.0, None, False, 0,
+             STAMP) for s, times in heard.items() for t in times]
+    got = sorted((r.sensor, r.silent_from, r.silent_to) for r in
+                 aircraft.receiver_gaps(spark.createDataFrame(rows, CLEAN)).collect())
+    want = sorted((s, a, b) for s, times in heard.items() for a, b in zip(times, times[1:]) if b - a > 3600)
+    assert got == want and len(want) == 4
