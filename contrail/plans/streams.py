@@ -27,13 +27,21 @@ def _glob(name: str) -> str:
 
 
 def run_clean_stream(spark: SparkSession, tables_dir: str, silver_path: str | None = None,
-                     checkpoint: str | None = None, **options) -> tuple[DataFrame, list]:
-    """Clean the raw table as a stream until drained; return (silver table, progress reports)."""
+                     checkpoint: str | None = None, recorder: runner.LifecycleRecorder | None = None,
+                     **options) -> tuple[DataFrame, list]:
+    """Clean the raw table as a stream until drained; return (silver table, progress reports).
+
+    With a ``recorder`` listening on the session, the progress reports are
+    the ones it collected while the stream ran (every batch); otherwise the
+    query's recent progress.
+    """
     silver_path = silver_path or scratch_path(spark, "silver")
     checkpoint = checkpoint or scratch_path(spark, "silver-checkpoint")
     query = jobs.clean_stream(spark, tables_dir, silver_path, checkpoint, file_glob=_glob(tables.RAW),
                               available_now=True, **options)
     progress = runner.run_until_drained(query)
+    if recorder is not None:
+        progress = recorder.progress_of(query) or progress
     return read_table(spark, silver_path, CLEAN), progress
 
 
@@ -54,7 +62,7 @@ def stream_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorder = runner.LifecycleRecorder()
     spark.streams.addListener(recorder)
     try:
-        _, progress = run_clean_stream(spark, tables_dir)
+        _, progress = run_clean_stream(spark, tables_dir, recorder=recorder)
     finally:
         spark.streams.removeListener(recorder)
     return runner.progress_table(spark, progress)

@@ -129,19 +129,37 @@ def progress_table(spark: SparkSession, progress: list) -> DataFrame:
 
 
 class LifecycleRecorder(StreamingQueryListener):
-    """Records query start, progress and stop events for later reporting."""
+    """Records query start, every micro-batch's progress and stop, as the stream runs.
+
+    A query's own ``recentProgress`` keeps only its last batches; this keeps
+    one small record per batch for the whole run.
+    """
 
     def __init__(self):
         self.events: list[tuple[str, str]] = []
+        self.progress: list[dict] = []
+        self.stopped: set[str] = set()
 
     def onQueryStarted(self, event):
         self.events.append(("started", str(event.id)))
 
     def onQueryProgress(self, event):
-        self.events.append(("progress", str(event.progress.id)))
+        p = event.progress
+        self.progress.append({"id": str(p.id), "batchId": p.batchId, "numInputRows": p.numInputRows,
+                              "inputRowsPerSecond": p.inputRowsPerSecond})
 
     def onQueryIdle(self, event):
         self.events.append(("idle", str(event.id)))
 
     def onQueryTerminated(self, event):
         self.events.append(("terminated", str(event.id)))
+        self.stopped.add(str(event.id))
+
+    def progress_of(self, query: StreamingQuery, wait_s: float = 30.0) -> list[dict]:
+        """Progress records of ``query``, once its stop has been delivered (events arrive asynchronously)."""
+        import time as _time
+
+        deadline = _time.monotonic() + wait_s
+        while str(query.id) not in self.stopped and _time.monotonic() < deadline:
+            _time.sleep(0.05)
+        return [p for p in self.progress if p["id"] == str(query.id)]

@@ -115,3 +115,24 @@ def test_watermarked_sessions_are_appended_once_closed(spark):
                                                       available_now=True, watermark="1 hour"))
     got = [(r.session_start, r.reports) for r in jobs.read_sessions(spark, table, watermarked=True).collect()]
     assert (dt.datetime(2026, 6, 1, 0, 0, 0), 2) in got
+
+
+def test_listener_keeps_every_batch_beyond_recent_progress(spark):
+    landing, silver, cp = (scratch_path(spark, n) for n in ("landing", "silver", "cp"))
+    for k in range(6):
+        _land(spark, landing, [_report(f"f{k:05d}", 30000 + k)])
+    recorder = runner.LifecycleRecorder()
+    spark.streams.addListener(recorder)
+    old = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        q = jobs.clean_stream(spark, landing, silver, cp, max_files=1, available_now=True)
+        recent = runner.run_until_drained(q)
+        recorded = recorder.progress_of(q)
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", old)
+        spark.streams.removeListener(recorder)
+    assert len(recent) <= 2
+    table = runner.progress_table(spark, recorded).collect()
+    assert [r.batch_id for r in table] == list(range(len(table))) and sum(r.num_input_rows for r in table) == 6
+    assert ("started", str(q.id)) in recorder.events and ("terminated", str(q.id)) in recorder.events
