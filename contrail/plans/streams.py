@@ -31,17 +31,29 @@ def run_clean_stream(spark: SparkSession, tables_dir: str, silver_path: str | No
                      **options) -> tuple[DataFrame, list]:
     """Clean the raw table as a stream until drained; return (silver table, progress reports).
 
-    With a ``recorder`` listening on the session, the progress reports are
-    the ones it collected while the stream ran (every batch); otherwise the
-    query's recent progress.
+    Progress of every micro-batch is reported (logged) as the stream runs by
+    a listener, ``recorder`` or one attached for this run, and the returned
+    reports are the ones it collected.
     """
+    own = recorder is None
+    if own:
+        recorder = runner.LifecycleRecorder()
+        spark.streams.addListener(recorder)
+    try:
+        return _drain_clean_stream(spark, tables_dir, silver_path, checkpoint, recorder, **options)
+    finally:
+        if own:
+            spark.streams.removeListener(recorder)
+
+
+def _drain_clean_stream(spark: SparkSession, tables_dir: str, silver_path: str | None, checkpoint: str | None,
+                        recorder: runner.LifecycleRecorder, **options) -> tuple[DataFrame, list]:
     silver_path = silver_path or scratch_path(spark, "silver")
     checkpoint = checkpoint or scratch_path(spark, "silver-checkpoint")
     query = jobs.clean_stream(spark, tables_dir, silver_path, checkpoint, file_glob=_glob(tables.RAW),
                               available_now=True, **options)
     progress = runner.run_until_drained(query)
-    if recorder is not None:
-        progress = recorder.progress_of(query) or progress
+    progress = recorder.progress_of(query) or progress
     return read_table(spark, silver_path, CLEAN), progress
 
 

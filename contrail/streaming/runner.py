@@ -7,6 +7,7 @@ restarted query resumes where it stopped without losing or repeating rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
+log = logging.getLogger("contrail.streaming")
+
 # The cleaning stream's micro-batch interval.
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -142,11 +145,14 @@ class LifecycleRecorder(StreamingQueryListener):
 
     def onQueryStarted(self, event):
         self.events.append(("started", str(event.id)))
+        log.info("stream %s started", event.id)
 
     def onQueryProgress(self, event):
         p = event.progress
         self.progress.append({"id": str(p.id), "batchId": p.batchId, "numInputRows": p.numInputRows,
                               "inputRowsPerSecond": p.inputRowsPerSecond})
+        log.info("stream %s batch %s: %s input rows, %s rows/s", p.id, p.batchId, p.numInputRows,
+                 p.processedRowsPerSecond)
 
     def onQueryIdle(self, event):
         self.events.append(("idle", str(event.id)))
@@ -154,6 +160,7 @@ class LifecycleRecorder(StreamingQueryListener):
     def onQueryTerminated(self, event):
         self.events.append(("terminated", str(event.id)))
         self.stopped.add(str(event.id))
+        log.info("stream %s stopped", event.id)
 
     def progress_of(self, query: StreamingQuery, wait_s: float = 30.0) -> list[dict]:
         """Progress records of ``query``, once its stop has been delivered (events arrive asynchronously)."""
