@@ -14,7 +14,7 @@ from contrail.operators import summary
 from contrail.plans import publish
 from contrail.plans import tables_dir as tables
 from contrail.schemas import CLEAN, STATE_VECTOR
-from contrail.sources.tables import read_table
+from contrail.sources.tables import read_table, table_path
 from contrail.streaming import jobs, runner
 from contrail.workspace import scratch_path
 
@@ -22,8 +22,18 @@ from contrail.workspace import scratch_path
 CLEAN_BATCH_BYTES = 10_000_000
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream table ``name`` from: (folder, file name filter).
+
+    A table stored as one file (``<tables_dir>/<name>.parquet``) is streamed
+    from the tables folder with a file-name filter; a table stored as a
+    folder of part files is streamed from that folder.
+    """
+    path = table_path(tables_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return tables_dir, f"{name}.parquet"
+    return path, None
 
 
 def run_clean_stream(spark: SparkSession, tables_dir: str, silver_path: str | None = None,
@@ -50,8 +60,8 @@ def _drain_clean_stream(spark: SparkSession, tables_dir: str, silver_path: str |
                         recorder: runner.LifecycleRecorder, **options) -> tuple[DataFrame, list]:
     silver_path = silver_path or scratch_path(spark, "silver")
     checkpoint = checkpoint or scratch_path(spark, "silver-checkpoint")
-    query = jobs.clean_stream(spark, tables_dir, silver_path, checkpoint, file_glob=_glob(tables.RAW),
-                              available_now=True, **options)
+    folder, glob = stream_location(spark, tables_dir, tables.RAW)
+    query = jobs.clean_stream(spark, folder, silver_path, checkpoint, file_glob=glob, available_now=True, **options)
     progress = runner.run_until_drained(query)
     progress = recorder.progress_of(query) or progress
     return read_table(spark, silver_path, CLEAN), progress
@@ -82,8 +92,9 @@ def stream_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _silver_view(spark: SparkSession, tables_dir: str, start, label: str) -> str:
     path = scratch_path(spark, label)
-    query = start(spark, tables_dir, path, scratch_path(spark, f"{label}-checkpoint"),
-                  file_glob=_glob(tables.SILVER), available_now=True)
+    folder, glob = stream_location(spark, tables_dir, tables.SILVER)
+    query = start(spark, folder, path, scratch_path(spark, f"{label}-checkpoint"), file_glob=glob,
+                  available_now=True)
     runner.run_until_drained(query)
     return path
 
@@ -132,7 +143,8 @@ def run_end_to_end(spark: SparkSession, polls_folder: str, polls_glob: str | Non
 
 
 def end_to_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_end_to_end(spark, tables_dir, _glob(tables.POLLS), scratch_path(spark, "end-to-end"))
+    folder, glob = stream_location(spark, tables_dir, tables.POLLS)
+    return run_end_to_end(spark, folder, glob, scratch_path(spark, "end-to-end"))
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

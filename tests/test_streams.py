@@ -136,3 +136,15 @@ def test_listener_keeps_every_batch_beyond_recent_progress(spark):
     table = runner.progress_table(spark, recorded).collect()
     assert [r.batch_id for r in table] == list(range(len(table))) and sum(r.num_input_rows for r in table) == 6
     assert ("started", str(q.id)) in recorder.events and ("terminated", str(q.id)) in recorder.events
+
+
+def test_drained_jobs_stream_a_table_stored_as_a_folder(spark, sf001):
+    from contrail.plans import streams as stream_jobs
+    from contrail.plans import tables_dir
+    folder = scratch_path(spark, "tables")
+    # The silver table copied into a folder-of-parts layout.
+    tables_dir.silver(spark, sf001).repartition(3).write.parquet(f"{folder}/clean_vectors.parquet")
+    assert stream_jobs.stream_location(spark, folder, "clean_vectors") == (f"{folder}/clean_vectors.parquet", None)
+    assert stream_jobs.stream_location(spark, sf001, "clean_vectors") == (sf001, "clean_vectors.parquet")
+    alerts = stream_jobs.stream_emergency_alerts_job(spark, folder)
+    assert alerts.count() == stream_jobs.stream_emergency_alerts_job(spark, sf001).count()
