@@ -35,6 +35,23 @@ def ingest_stream(spark: SparkSession, polls_folder: str, raw_path: str, checkpo
     return runner.append_to_files(rows, raw_path, checkpoint, trigger, available_now, name=None)
 
 
+def ingest_log_stream(spark: SparkSession, polls_folder: str, log_path: str, checkpoint: str,
+                      file_glob: str | None = None, max_files: int | None = None, trigger: str | None = None,
+                      available_now: bool = False) -> StreamingQuery:
+    """Landed polls to a per-poll ingest log: outcome, vectors fetched and rows written.
+
+    Runs beside ``ingest_stream`` as its own query with its own checkpoint,
+    so it parses each body a second time; start it where the per-poll record
+    is worth that cost. Rows written equal vectors fetched for ok polls,
+    because decoding keeps every element.
+    """
+    polls = runner.stream_table(spark, polls_folder, POLL, file_glob, max_files=max_files)
+    log = poll_ops.with_outcome(polls).select(
+        "poll_id", "requested_at", "status_code", "outcome", F.col("vector_count").alias("vectors_fetched"),
+        F.when(F.col("outcome") == "ok", F.col("vector_count")).otherwise(0).alias("rows_written"))
+    return runner.append_to_files(log, log_path, checkpoint, trigger, available_now)
+
+
 def clean_stream(spark: SparkSession, raw_folder: str, silver_path: str, checkpoint: str,
                  file_glob: str | None = None, max_bytes: int | None = None, max_files: int | None = None,
                  watermark: str | None = None, trigger: str | None = None,

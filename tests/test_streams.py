@@ -148,3 +148,17 @@ def test_drained_jobs_stream_a_table_stored_as_a_folder(spark, sf001):
     assert stream_jobs.stream_location(spark, sf001, "clean_vectors") == (sf001, "clean_vectors.parquet")
     alerts = stream_jobs.stream_emergency_alerts_job(spark, folder)
     assert alerts.count() == stream_jobs.stream_emergency_alerts_job(spark, sf001).count()
+
+
+def test_ingest_log_stream_records_every_poll_once(spark, odd):
+    from contrail.plans import streams as stream_jobs
+    folder, glob = stream_jobs.stream_location(spark, odd, "polls")
+    log, cp = scratch_path(spark, "log"), scratch_path(spark, "cp")
+    runner.run_until_drained(jobs.ingest_log_stream(spark, folder, log, cp, file_glob=glob, available_now=True))
+    runner.run_until_drained(jobs.ingest_log_stream(spark, folder, log, cp, file_glob=glob, available_now=True))
+    rows = spark.read.parquet(log)
+    landed = spark.read.parquet(f"{odd}/polls.parquet")
+    assert rows.count() == rows.select("poll_id").distinct().count() == landed.count()
+    raw, cp2 = scratch_path(spark, "raw"), scratch_path(spark, "cp")
+    runner.run_until_drained(jobs.ingest_stream(spark, folder, raw, cp2, file_glob=glob, available_now=True))
+    assert rows.agg({"rows_written": "sum"}).first()[0] == spark.read.parquet(raw).count()
