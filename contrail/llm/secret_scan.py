@@ -37,7 +37,7 @@ PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
 # The part of a credential that each kind of span can be, and the parts that confirm a weak one.
 PART = {"assign": "secret", "access": "identifier", "hex": "secret",
         "user": "identifier", "random": "secret", "endpoint": "endpoint"}
-CONFIRMED_BY = {"user": ("secret",), "random": ("identifier",), "endpoint": ("identifier", "secret")}
+CONFIRMED_BY = {"user": ("secret",), "random": ("identifier", "endpoint"), "endpoint": ("secret",)}
 STRONG = ("assign", "access", "hex")
 KINDS = tuple(PART)
 

@@ -161,7 +161,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Vocabulary, Chain]:
 
     sample = texts.select("doc_id", "toxic", counted("text").alias("counts")).orderBy("doc_id", "toxic").collect()
     width = len(vocabulary.stems) + len(vocabulary.words)
-    rows = np.array([r["counts"] for r in sample], np.float32).reshape(-1, width + 1)
+    rows = np.array([r["counts"] for r in sample], np.float32).reshape(len(sample), width + 1)
     toxic, stems = np.array([r["toxic"] for r in sample], float), rows[:, :len(vocabulary.stems)]
     hits = stems.max(axis=1, initial=0) + (stems > 0).sum(axis=1) / len(STEM_LENGTHS)
     grades = np.column_stack([toxic * (100 * hits / np.maximum(rows[:, -1], 1) >= DENSE), toxic * (hits >= REPEATED), toxic])
@@ -178,7 +178,7 @@ def score(docs: DataFrame, vocabulary: Vocabulary, chain: Chain) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([vocabulary.counts(t.as_py()) for t in batch["text"]], np.float32).reshape(-1, width)
+            rows = np.array([vocabulary.counts(t.as_py()) for t in batch["text"]], np.float32).reshape(batch.num_rows, width)
             chances = chain(rows)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c.astype(float)) for c in chances.T)],
                                              ["doc_id", *CATEGORIES])
