@@ -30,10 +30,10 @@ from contrail.llm.corpus import table
 # The split pattern the rank files were made for: merges never cross its matches.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 ROWS_AT_ONCE = 500
-KEPT_WORDS, KEPT_MOVES, KEPT_LENGTH = 200_000, 400_000, 40
+KEPT_WORDS, KEPT_MOVES, KEPT_LENGTH = 250_000, 800_000, 40
 MARK = "\x1f"
-# White space that the split pattern may treat together: runs, ends of the text, and kinds other than space and \n.
-UNEVEN_SPACE = regex.compile(r"\s\s|\s\Z|\A\s|[^\S \n]")
+# White space that may be more than a single space or line break: runs of them, and all other kinds.
+UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 NEVER = 1 << 60
 
 
@@ -45,8 +45,10 @@ class ByteBpe:
         self.bytes_of = dict(zip(ranks.values(), ranks))
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves = cache(self._halves)
+        self.edge = cache(self._edge)
         self.joined = cache(self._joined)
-        self.words: dict[str, list[int]] = {}
+        self.recent: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -64,14 +66,14 @@ class ByteBpe:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
-    def _edge(self, token: int, side: int) -> Iterator[tuple[int, int]]:
-        """Pieces that stand at one edge of ``token`` while it is merged, each with the rank that absorbs it."""
-        absorbed = NEVER
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int, int]]:
+        """Pieces that stand at one edge of ``token`` while it is merged: bytes, rank, and the rank that absorbs them."""
+        found, absorbed = [], NEVER
         while True:
-            yield token, absorbed
+            found.append((self.bytes_of[token], token, absorbed))
             halves = self.halves(token)
             if halves is None:
-                return
+                return found
             token, absorbed = halves[side], token
 
     def _joined(self, left: int, right: int) -> bool:
@@ -80,10 +82,13 @@ class ByteBpe:
         It does if two pieces meet there before either is absorbed on its own
         side. Equal ranks merge from the left.
         """
-        return any(
-            (rank := self.ranks.get(self.bytes_of[a] + self.bytes_of[b])) is not None
-            and (when := max(rank, a, b)) < a_until and when <= b_until
-            for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0))
+        rank_of, starts = self.ranks.get, self.edge(right, 0)
+        for a, a_rank, a_until in self.edge(left, 1):
+            for b, b_rank, b_until in starts:
+                rank = rank_of(a + b)
+                if rank is not None and (when := max(rank, a_rank, b_rank)) < a_until and when <= b_until:
+                    return True
+        return False
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte, and the tokens that this settles."""
@@ -128,21 +133,32 @@ class ByteBpe:
         that stands alone between other characters. Texts with no other white
         space are cut there first, so that repeated words are looked up whole.
         """
-        plain = MARK not in text and not UNEVEN_SPACE.search(text)
+        plain = text == text.strip() and not any(map(text.__contains__, UNEVEN_SPACE))
         words = (text.replace(" ", MARK + " ").replace("\n", MARK + "\n" + MARK).split(MARK) if plain
                  else SPLIT.findall(text))
-        ids, known = [], self.words
+        ids, recent = [], self.recent
         for word in words:
-            tokens = known.get(word)
-            if tokens is None:
-                tokens = [token for piece in SPLIT.findall(word) for token in self.encode_piece(piece.encode())]
-                if len(word) <= KEPT_LENGTH:
-                    known[word] = tokens
-            ids += tokens
-        if len(known) > KEPT_WORDS:
-            known.clear()
+            ids += recent.get(word) or self._word(word)
         return ids
 
+    def _word(self, word: str) -> list[int]:
+        """Tokens of a word not met lately, from those of its pieces, and a note of them.
+
+        Notes live in two halves; when the newer is full it becomes the older,
+        so frequent words are never forgotten and memory stays bounded.
+        """
+        if len(self.recent) > KEPT_WORDS:
+            self.older = dict(self.recent)
+            self.recent.clear()
+        tokens = self.older.get(word)
+        if tokens is None:
+            pieces = SPLIT.findall(word)
+            tokens = (self.encode_piece(word.encode()) if len(pieces) == 1 else
+                      [token for piece in pieces for token in self.recent.get(piece) or self._word(piece)])
+        if len(word) <= KEPT_LENGTH:
+            self.recent[word] = tokens
+        return tokens
+
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
