@@ -48,8 +48,10 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     an array nor null, is malformed; missing, null or empty ``states`` is empty.
     """
     status, body = F.col("status_code"), F.col("body")
-    doc = F.when(status == 200, F.try_parse_json(body))
-    parsed = polls.withColumn("_doc", doc)
+    # Parsed as the first of two array elements, so that text after the object makes the whole unparseable or too long.
+    pair = F.try_parse_json(F.when(status == 200, F.concat(F.lit("["), body, F.lit(",0]"))))
+    parsed = polls.withColumn("_pair", F.try_variant_get(pair, "$", "array<variant>"))
+    parsed = parsed.withColumn("_doc", F.when(F.size("_pair") == 2, F.col("_pair")[0])).drop("_pair")
     st, arr = _states(F.col("_doc"))
     outcome = (F.when(status == 429, "rate_limited")
                .when(status != 200, "error")
@@ -76,9 +78,22 @@ def _vectors(polls: DataFrame) -> DataFrame:
             .select("poll_id", F.posexplode("_states").alias("vector_index", "_v")))
 
 
+def _cell(value: Column, path: str, kind: str) -> Column:
+    """A cell cast leniently to a declared type; null if it can't be.
+
+    Text that only a programming language reads as a number, such as ``1d``
+    or ``0x1p3``, is no number.
+    """
+    cast = F.try_variant_get(value, path, kind)
+    if kind not in ("double", "bigint", "int"):
+        return cast
+    text = F.try_variant_get(value, path, "string")
+    return F.when(~F.coalesce(F.regexp_like(text, F.lit(r"(?i)[0-9.]\s*[df]\s*$|^\s*[+-]?0x")), F.lit(False)), cast)
+
+
 def typed_fields(vector: Column) -> list[Column]:
     """Element i of the vector as declared field i; missing or uncastable cells null."""
-    return [F.try_variant_get(vector, f"$[{i}]", type_spelling(f.dataType).lower()).alias(f.name)
+    return [_cell(vector, f"$[{i}]", type_spelling(f.dataType).lower()).alias(f.name)
             for i, f in enumerate(STATE_VECTOR.fields)]
 
 
@@ -106,7 +121,7 @@ def coercion_failures(polls: DataFrame) -> DataFrame:
     failed = None
     name = None
     for i, f in enumerate(STATE_VECTOR.fields):
-        is_null = F.try_variant_get("cell", "$", type_spelling(f.dataType).lower()).isNull()
+        is_null = _cell(F.col("cell"), "$", type_spelling(f.dataType).lower()).isNull()
         failed = F.when(F.col("pos") == i, is_null) if failed is None else failed.when(F.col("pos") == i, is_null)
         name = F.when(F.col("pos") == i, F.lit(f.name)) if name is None else name.when(F.col("pos") == i, F.lit(f.name))
     return (cells.filter(failed)

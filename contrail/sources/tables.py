@@ -9,6 +9,8 @@ on clusters that have them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ class SchemaMismatchError(ValueError):
     """An incoming DataFrame's columns differ from the stored table's."""
 
 
+class StreamedTableError(ValueError):
+    """A batch write into a table that a stream writes: readers would never see its rows."""
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables (``<root>/<name>.parquet``)."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -56,10 +62,44 @@ def schema_difference(incoming: StructType, stored: StructType) -> dict[str, lis
     return {
         "added": [c for c in a if c not in b],
         "missing": [c for c in b if c not in a],
-        "retyped": [f"{c}: {b[c]} -> {a[c]}" for c in a if c in b and a[c] != b[c]],
+        # A partition column whose only value is null reads back without a type.
+        "retyped": [f"{c}: {b[c]} -> {a[c]}" for c in a if c in b and b[c] not in (a[c], "void")],
     }
 
 
+def _files(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and a function making its path objects."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), new_path
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one file rather than a folder of them."""
+    files, new_path = _files(spark, path)
+    return files.getFileStatus(new_path(path)).isFile()
+
+
+def _refuse_streamed(spark: SparkSession, path: str) -> None:
+    """Raise if a stream's file log lists the table's files, since readers then ignore all others."""
+    files, new_path = _files(spark, path)
+    if files.exists(new_path(f"{path.rstrip('/')}/_spark_metadata")):
+        raise StreamedTableError(f"{path} is written by a stream; write its rows through that stream or to another table")
+
+
+def _swap_in(spark: SparkSession, fresh: str, path: str) -> None:
+    """Put the table at ``fresh`` in the place of the one at ``path``, which stays beside it as ``<path>-replaced-<id>``.
+
+    If the new table can't be moved in, the old one is moved back.
+    """
+    files, new_path = _files(spark, path)
+    replaced = f"{path.rstrip('/')}-replaced-{uuid.uuid4().hex}"
+    if files.exists(new_path(path)) and not files.rename(new_path(path), new_path(replaced)):
+        raise OSError(f"{path} could not be moved aside; it is unchanged, and the new table is at {fresh}")
+    if not files.rename(new_path(fresh), new_path(path)):
+        files.rename(new_path(replaced), new_path(path))
+        raise OSError(f"{path} could not be replaced; it is unchanged, and the new table is at {fresh}")
+
+
 def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by: list[str] | None = None,
                 merge_schema: bool = False, fmt: str = "parquet", cluster_partitions: bool = True) -> None:
     """Write ``df`` to the table at ``path``.
@@ -71,8 +111,16 @@ def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by:
     ``partition_by`` each partition value gets its own folder; rows are first
     clustered by those columns (when ``cluster_partitions``) so each folder is
     written by few tasks instead of every task writing a small file to each.
+
+    A Parquet overwrite is written in full beside the table and then swapped
+    in, so ``df`` may read the table it replaces, and a failed write leaves
+    the table as it was. The replaced version stays beside the table (see
+    ``_swap_in``) until its owner deletes it. Parquet tables that a stream
+    writes are refused.
     """
     mode = mode or "append"
+    if fmt == "parquet":
+        _refuse_streamed(df.sparkSession, path)
     stored = stored_schema(df.sparkSession, path, fmt)
     if stored is not None:
         diff = schema_difference(df.schema, stored)
@@ -97,7 +145,12 @@ def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by:
         writer = writer.option("mergeSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if mode == "overwrite" and fmt == "parquet":
+        fresh = f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
+        writer.save(fresh)
+        _swap_in(df.sparkSession, fresh, path)
+    else:
+        writer.save(path)
 
 
 def _cluster_by(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -113,6 +166,8 @@ def _cluster_by(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Overwrite only the partitions that ``df`` holds rows for; leave the others alone."""
+    if fmt == "parquet":
+        _refuse_streamed(df.sparkSession, path)
     (_cluster_by(df, partition_by).write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).save(path))
 

@@ -170,3 +170,18 @@ def test_coercion_failures_agree_with_decode_on_landed_polls(spark, odd):
         F.array(*[F.col(c).isNull() for c in STATE_VECTOR_COLUMNS]))).alias("field", "is_null"))
     joined = fails.join(cells, ["poll_id", "vector_index", "field"], "left")
     assert joined.filter(~F.col("is_null") | F.col("is_null").isNull()).count() == 0
+
+
+def test_text_around_or_after_the_object_is_malformed(spark):
+    # Deliberately damaged bodies, made up for the test.
+    good = '{"time": 1, "states": [["abc123"]]}'
+    bodies = [good, f" {good} ", good + " <html>", good + good, good + "," + good, "[" + good + "]", good[:-1], "1,2"]
+    rows = spark.createDataFrame([_poll(i, 200, b) for i, b in enumerate(bodies)], POLL)
+    assert [r.outcome for r in polls.triage(rows).orderBy("poll_id").collect()] == ["ok", "ok"] + ["malformed"] * 6
+
+
+def test_text_that_only_a_program_reads_as_a_number_is_none(spark):
+    cells = ["1d", "1.5F", "0x1p3", "12.5", " 7 ", "NaN", "1e3"]
+    body = json.dumps({"time": 1, "states": [[None] * 9 + [cell] for cell in cells]})
+    decoded = polls.decode(spark.createDataFrame([_poll(1, 200, body)], POLL)).orderBy("vector_index").collect()
+    assert [str(r.velocity) for r in decoded] == ["None", "None", "None", "12.5", "7.0", "nan", "1000.0"]

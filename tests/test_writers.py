@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from compare import same_multiset
 from contrail.operators import enrich, summary
-from contrail.plans import publish
+from contrail.plans import publish, streams, tables_dir
 from contrail.schemas import CLEAN, HOURLY
-from contrail.sources.tables import SchemaMismatchError, read_table, write_table
+from contrail.sources.tables import SchemaMismatchError, StreamedTableError, read_table, replace_partitions, write_table
 from contrail.workspace import scratch_path
 
 
@@ -71,3 +71,37 @@ def test_layout_round_trips_through_ddl(spark):
         assert schemas.from_ddl(schemas.ddl(layout)) == layout
     text = "icao24 STRING,\ntime_position LONG"
     assert schemas.from_ddl(text).fieldNames() == ["icao24", "time_position"]
+
+
+def test_overwrite_may_read_the_table_it_replaces(spark, silver):
+    path = scratch_path(spark, "t")
+    write_table(silver.limit(600), path, mode="overwrite")
+    write_table(enrich.enrich(spark.read.parquet(path)), path, mode="overwrite", merge_schema=True)
+    assert spark.read.parquet(path).count() == 600
+
+
+def test_failed_overwrite_leaves_the_old_table(spark, silver):
+    path = scratch_path(spark, "t")
+    write_table(silver.limit(600), path, mode="overwrite")
+    failing = silver.withColumn("callsign", F.when(F.col("latitude") > 0, F.raise_error(F.lit("stop"))).otherwise("x"))
+    with pytest.raises(Exception, match="stop"):
+        write_table(failing, path, mode="overwrite")
+    assert spark.read.parquet(path).count() == 600
+
+
+def test_batch_writes_into_a_streamed_table_are_refused(spark, sf001, silver):
+    path = scratch_path(spark, "t")
+    streams.run_clean_stream(spark, sf001, path)
+    before = spark.read.parquet(path).count()
+    for write in (lambda: write_table(silver, path), lambda: write_table(silver, path, mode="overwrite"),
+                  lambda: publish.merge_new_keys(tables_dir.raw(spark, sf001), path),
+                  lambda: replace_partitions(silver, path, ["icao24"])):
+        with pytest.raises(StreamedTableError):
+            write()
+    assert spark.read.parquet(path).count() == before
+
+
+def test_gold_with_only_the_null_partition_can_be_rebuilt(spark, silver):
+    gold, path = summary.hourly_summary(silver), scratch_path(spark, "gold")
+    publish.publish_gold(gold.filter("date IS NULL"), path)
+    assert same_multiset(publish.publish_gold(gold, path), gold)
