@@ -42,7 +42,9 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.bytes_of = dict(zip(ranks.values(), ranks))
+        self.bytes_of = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.bytes_of[rank] = token
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves = cache(self._halves)
         self.edge = cache(self._edge)
@@ -236,7 +238,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(ranks.value)
-        spelled = {token: b"%d" % token for token in bpe.bytes_of}
+        spelled = [b"%d" % token for token in range(len(bpe.bytes_of))]
         for part in _slices(batches):
             counts, ids_hex, text_hex = [], [], []
             for text in part["text"]:

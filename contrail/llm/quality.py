@@ -25,6 +25,7 @@ from contrail.llm.corpus import table
 
 ACCEPT = 0.3
 SAMPLE_POSITIVES, SAMPLE_UNLABELLED = 4_000, 12_000
+ROWS_AT_ONCE = 500
 
 # Byte classes: other, lower case, upper case, digit, space, line break, sentence marks, other marks, non-ASCII.
 BYTE_CLASS = np.zeros(256, np.uint8)
@@ -149,13 +150,17 @@ def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``ACCEPT``, with their columns as they were."""
-    name = "quality_score"
-    while name in docs.columns:
-        name = f"_{name}"
-    given = docs if name == "quality_score" else docs.withColumnRenamed("quality_score", name)
-    kept = score(given, train(docs, labels)).where(F.col("quality_score") >= ACCEPT).drop("quality_score")
-    return kept.withColumnRenamed(name, "quality_score").select(docs.columns)
+    """The rows of ``docs`` whose text scores at least ``ACCEPT``, with their columns as they were; null counts as empty."""
+    scorer = train(docs, labels)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                shapes = np.array([features((t.as_py() or "").encode()) for t in part["text"]])
+                yield part.filter(pa.array(scorer(shapes) >= ACCEPT))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

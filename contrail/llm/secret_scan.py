@@ -17,12 +17,14 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.corpus import table
 
 REACH = 300
+ROWS_AT_ONCE = 500
 MASK = "[SECRET]"
 
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
@@ -129,16 +131,19 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     Every row and column stays; null texts stay null.
     """
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        return texts.map(mask, na_action="ignore")
-
-    clean = docs.withColumn("text", masked("text"))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars"))
-                                 .otherwise(F.length("text")).cast(kind))
-    return clean
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = [None if t is None else mask(t) for t in part["text"].to_pylist()]
+                columns = dict(zip(part.schema.names, part.columns))
+                columns["text"] = pa.array(texts, part["text"].type)
+                if "n_chars" in columns:
+                    kept = zip(texts, columns["n_chars"].to_pylist())
+                    columns["n_chars"] = pa.array([n if t is None else len(t) for t, n in kept], columns["n_chars"].type)
+                yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+
+    return docs.mapInArrow(masked, docs.schema)
 
 
 def _spelled(spans: Column) -> Column:
