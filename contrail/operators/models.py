@@ -9,7 +9,7 @@ they are small at run time and shuffles them otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import flight, time
@@ -44,6 +44,10 @@ def altitude_gap_fill(clean: DataFrame) -> DataFrame:
 ANOMALY_FEATURES = {"velocity": "z_velocity", "baro_altitude": "z_altitude", "vertical_rate": "z_vertical_rate"}
 
 
+# Keys that each group's reports are spread over when its statistics are joined back.
+SALTS = 32
+
+
 def anomaly_scores(clean: DataFrame) -> DataFrame:
     """How unusual each report is for its aircraft and flight phase.
 
@@ -52,7 +56,9 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     the same phase; ``anomaly_score`` is the root mean square of the available
     z-scores. A group with no spread gives z = 0; a missing or NaN value gives
     no z-score. Group statistics are aggregated first and joined back on
-    (aircraft, phase), which adaptive execution splits when one aircraft is hot.
+    (aircraft, phase, salt): the reports of every group are spread over
+    ``SALTS`` keys and its one row of statistics is copied to each, so the
+    reports of a dominant aircraft never meet in one task.
     """
     rows = clean.select("icao24", "time_position", "last_contact",
                         flight.flight_phase().alias("flight_phase"), *ANOMALY_FEATURES)
@@ -60,7 +66,10 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     stats = (rows.withColumns(usable).groupBy("icao24", "flight_phase")
              .agg(*[F.avg(c).alias(f"m_{c}") for c in ANOMALY_FEATURES],
                   *[F.stddev_pop(c).alias(f"s_{c}") for c in ANOMALY_FEATURES]))
-    joined = rows.withColumns(usable).join(stats, ["icao24", "flight_phase"])
+    salted = rows.withColumns(usable).withColumn(
+        "salt", F.pmod(F.xxhash64("time_position", "last_contact"), F.lit(SALTS)).cast("int"))
+    copies = stats.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = salted.join(copies, ["icao24", "flight_phase", "salt"])
     z = {}
     for c, name in ANOMALY_FEATURES.items():
         dev = F.col(c) - F.col(f"m_{c}")
@@ -74,45 +83,41 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
 
 
 def hourly_counts(clean: DataFrame) -> DataFrame:
-    """Reports per origin country and UTC hour of contact, with empty hours filled as zero.
-
-    Hours run from each country's first to its last reported hour; the fill
-    is a per-country sequence of hour starts, bounded by the time span.
-    """
+    """Reports per origin country and UTC hour of contact; hours without reports have no row."""
     hour_s = F.col("last_contact") - F.pmod(F.col("last_contact"), F.lit(3600))
-    counts = (clean.filter(time.epoch_in_range("last_contact"))
-              .groupBy("origin_country", hour_s.alias("hour_s")).agg(F.count(F.lit(1)).alias("reports")))
-    span = counts.groupBy("origin_country").agg(F.min("hour_s").alias("lo"), F.max("hour_s").alias("hi"))
-    grid = span.select(F.col("origin_country").alias("g_country"),
-                       F.explode(F.sequence("lo", "hi", F.lit(3600).cast("bigint"))).alias("g_hour"))
-    cond = F.col("g_country").eqNullSafe(F.col("origin_country")) & (F.col("g_hour") == F.col("hour_s"))
-    return (grid.join(counts, cond, "left")
-            .select(F.col("g_country").alias("origin_country"), F.col("g_hour").alias("hour_s"),
-                    F.coalesce("reports", F.lit(0)).alias("reports")))
+    return (clean.filter(time.epoch_in_range("last_contact"))
+            .groupBy("origin_country", hour_s.alias("hour_s")).agg(F.count(F.lit(1)).alias("reports")))
 
 
 def traffic_forecast(clean: DataFrame, season_days: int = 7, recent_hours: int = 3,
                      seasonal_weight: float = 0.5) -> DataFrame:
     """One-step-ahead hourly report forecasts per origin country.
 
-    For every hour after a country's first, and for the hour after its last,
-    the forecast uses only earlier hours: a blend of the mean of the same hour
-    of day over the previous ``season_days`` days and the mean of the last
-    ``recent_hours`` hours (the recent mean alone while no earlier day
-    exists). ``actual`` is the observed count, null for the future hour, so
-    forecasts can be scored against held-out hours.
+    For every hour with reports after a country's first, and for the hour
+    after its last, the forecast uses only earlier hours: a blend of the mean
+    of the same hour of day over the previous ``season_days`` days and the
+    mean of the last ``recent_hours`` hours (the recent mean alone while no
+    earlier day exists). Hours without reports count as zero: means are sums
+    over a range of time divided by its hours since the country's first, so
+    no row is made for an empty hour and a single misdated report adds one.
+    ``actual`` is the observed count, null for the future hour, so forecasts
+    can be scored against held-out hours.
     """
     series = hourly_counts(clean)
     last = series.groupBy("origin_country").agg(F.max("hour_s").alias("hour_s"))
     future = last.select("origin_country", (F.col("hour_s") + 3600).alias("hour_s"),
                          F.lit(None).cast("bigint").alias("reports"))
-    full = series.unionByName(future)
     by_time = Window.partitionBy("origin_country").orderBy("hour_s")
-    recent = by_time.rowsBetween(-recent_hours, -1)
-    same_hour = (Window.partitionBy("origin_country", F.pmod(F.col("hour_s"), F.lit(86400)))
-                 .orderBy("hour_s").rangeBetween(-season_days * 86400, -1))
-    recent_mean = F.avg("reports").over(recent)
-    seasonal_mean = F.avg("reports").over(same_hour)
+    same_hour = Window.partitionBy("origin_country", F.pmod(F.col("hour_s"), F.lit(86400))).orderBy("hour_s")
+    first = F.min("hour_s").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def mean(window: Window, steps: int, step_seconds: int) -> Column:
+        total = F.coalesce(F.sum("reports").over(window.rangeBetween(-steps * step_seconds, -1)), F.lit(0))
+        known = F.least(F.floor((F.col("hour_s") - F.col("first")) / step_seconds), F.lit(steps))
+        return F.when(known > 0, total / known)
+
+    full = series.unionByName(future).withColumn("first", first)
+    recent_mean, seasonal_mean = mean(by_time, recent_hours, 3600), mean(same_hour, season_days, 86400)
     forecast = F.when(seasonal_mean.isNull(), recent_mean).otherwise(
         seasonal_weight * seasonal_mean + (1 - seasonal_weight) * recent_mean)
     return (full.withColumn("forecast", forecast).filter(F.col("forecast").isNotNull())

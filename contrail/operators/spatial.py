@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions import duckdb_sql as sql
 from contrail.functions import flight, time
-from contrail.workspace import checkpoint_root
 
 # Separation thresholds for a close approach.
 PAIR_DISTANCE_M = 9260.0      # 5 nautical miles
@@ -69,11 +68,6 @@ def proximity_pairs(clean: DataFrame, distance_m: float = PAIR_DISTANCE_M, altit
             .agg(F.count(F.lit(1)).alias("pairs"), F.min("d").alias("min_distance_m")))
 
 
-def _cell_id(lat_cell: Column, lon_cell: Column) -> Column:
-    # Ordering ids by (lat_cell, lon_cell) so the smallest id is the cluster's representative.
-    return (lat_cell + 90).cast("bigint") * 360 + (lon_cell + 180)
-
-
 def dense_cells(clean: DataFrame, min_reports: int = 25) -> DataFrame:
     """One-degree cells over the whole table with at least ``min_reports`` reports."""
     return (clean.select(flight.lat_cell().alias("lat_cell"), flight.lon_cell().alias("lon_cell"))
@@ -81,48 +75,29 @@ def dense_cells(clean: DataFrame, min_reports: int = 25) -> DataFrame:
             .filter(F.col("reports") >= min_reports))
 
 
-def airspace_clusters(clean: DataFrame, min_reports: int = 25, max_rounds: int = 200) -> DataFrame:
+def airspace_clusters(clean: DataFrame, min_reports: int = 25) -> DataFrame:
     """Connected groups of dense one-degree cells, touching by side or corner (across +-180 too).
 
-    Connected components by min-label propagation with pointer jumping: every
-    round each cell takes the smallest label among itself and its dense
-    neighbours, then the label of that label. The graph is at most one node
-    per cell of the globe; each round's labels are checkpointed to the shared
-    checkpoint folder to keep the plan short. Rounds stop when no label
-    changes.
+    Counting reports per cell is the distributed part. The globe has at most
+    181 x 361 cells whatever the size of the table, so the dense ones are
+    joined into groups on the driver. A cluster is named by its cell of least
+    latitude, then longitude.
     """
-    checkpoint_root(clean.sparkSession)
-    cells = dense_cells(clean, min_reports).withColumn("id", _cell_id(F.col("lat_cell"), F.col("lon_cell")))
-    cells = cells.checkpoint()
-    steps = F.array(*[F.array(F.lit(dl), F.lit(dn)) for dl in (-1, 0, 1) for dn in (-1, 0, 1)
-                      if (dl, dn) != (0, 0)])
-    near = (cells.select("id", "lat_cell", "lon_cell", F.explode(steps).alias("s"))
-            .select(F.col("id").alias("src"), (F.col("lat_cell") + F.col("s")[0]).alias("n_lat"),
-                    (F.pmod(F.col("lon_cell") + F.col("s")[1] + 180, F.lit(360)) - 180).alias("n_lon")))
-    edges = (near.join(cells.select(F.col("lat_cell").alias("n_lat"), F.col("lon_cell").alias("n_lon"),
-                                    F.col("id").alias("dst")), ["n_lat", "n_lon"])
-             .select("src", "dst").checkpoint())
-    labels = cells.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        from_neighbours = (edges.join(labels.withColumnRenamed("id", "dst"), "dst")
-                           .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("nl")))
-        step = (labels.join(from_neighbours, "id", "left")
-                .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.alias("s").join(step.alias("p"), F.col("s.label") == F.col("p.id"))
-                  .select(F.col("s.id").alias("id"), F.least("s.label", "p.label").alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    members = cells.join(labels, "id")
-    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_cells"))
-    return (members.join(sizes, "label")
-            .select("lat_cell", "lon_cell", "reports",
-                    (F.floor(F.col("label") / 360) - 90).cast("int").alias("cluster_lat"),
-                    (F.pmod(F.col("label"), F.lit(360)) - 180).cast("int").alias("cluster_lon"),
-                    "cluster_cells"))
+    cells = {(r.lat_cell, r.lon_cell): r.reports for r in dense_cells(clean, min_reports).collect()}
+    kinds = "lat_cell INT, lon_cell INT, reports BIGINT, cluster_lat INT, cluster_lon INT, cluster_cells INT"
+    rows, left = [], set(cells)
+    for start in sorted(cells):
+        if start not in left:
+            continue
+        left.remove(start)
+        group = [start]
+        for lat, lon in group:
+            beside = {(lat + dl, (lon + dn + 180) % 360 - 180) for dl in (-1, 0, 1) for dn in (-1, 0, 1)} & left
+            left -= beside
+            group += beside
+        rows += [(*cell, cells[cell], *start, len(group)) for cell in group]
+    found = clean.sparkSession.createDataFrame(rows, kinds)
+    return found.withColumn("cluster_cells", F.col("cluster_cells").cast("bigint"))
 
 
 # Reference SQL (DuckDB, over the silver table as view ``clean_vectors``): the

@@ -14,11 +14,8 @@ cut into time buckets instead:
 3. the summary joins back on (aircraft, bucket), the same keys the rows are
    already partitioned by, so the rows themselves are shuffled once.
 
-Per-task work is then bounded by reports per aircraft per bucket. Aircraft
-that hold more than a thousandth of all reports get narrower buckets sized
-for a target row count (``hot_bucket_widths``; at most a thousand such
-aircraft, so the width table is broadcast with a proven bound), so even a
-transponder holding a third of all rows spreads over many bounded tasks.
+Per-task work is then bounded by the reports of one aircraft in one bucket of
+``BUCKET_SECONDS``, however large its share of all reports is.
 Flights need even less: with buckets no wider than the flight gap they
 follow from per-bucket aggregates alone, which combine map-side.
 """
@@ -35,40 +32,11 @@ from contrail.functions import flight, time
 BUCKET_SECONDS = 900
 # A gap this long (seconds) between reports starts a new flight.
 FLIGHT_GAP_SECONDS = 900
-# Aircraft holding more than 1/HOT_SHARE of all reports get narrower buckets,
-# sized for about TARGET_BUCKET_ROWS reports each.
-HOT_SHARE = 1000
-TARGET_BUCKET_ROWS = 200_000
-
-
-def hot_bucket_widths(df: DataFrame, default_seconds: int, target_rows: int = TARGET_BUCKET_ROWS,
-                      hot_share: int = HOT_SHARE) -> DataFrame:
-    """Bucket widths for hot aircraft: ``(icao24, _width)`` in whole seconds.
-
-    An aircraft is hot when it holds more than 1/``hot_share`` of all reports,
-    so the result has at most ``hot_share`` rows and is safe to broadcast. Its
-    width spreads its reports over buckets of about ``target_rows`` each
-    (never wider than ``default_seconds``, never under one second), so one
-    transponder holding a third of all rows is still split into many bounded
-    tasks. The total comes from one small aggregate over per-aircraft counts.
-    """
-    stats = (df.filter(F.col("time_position").isNotNull()).groupBy("icao24")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("time_position").alias("lo"),
-                  F.max("time_position").alias("hi")))
-    total = stats.agg(F.sum("n")).first()[0] or 0
-    width = F.floor((F.col("hi") - F.col("lo") + 1) * float(target_rows) / F.col("n"))
-    return (stats.filter(F.col("n") > total / hot_share)
-            .select("icao24", F.least(F.greatest(width, F.lit(1)), F.lit(default_seconds))
-                    .cast("bigint").alias("_width")))
 
 
-def with_bucket(df: DataFrame, default_seconds: int, widths: DataFrame | None = None) -> DataFrame:
-    """Add ``_bucket``: position time divided into buckets, narrower for hot aircraft."""
-    if widths is None:
-        return df.withColumn("_bucket", F.floor(F.col("time_position") / default_seconds))
-    joined = df.join(F.broadcast(widths), "icao24", "left")
-    width = F.coalesce(F.col("_width"), F.lit(default_seconds))
-    return joined.withColumn("_bucket", F.floor(F.col("time_position") / width)).drop("_width")
+def with_bucket(df: DataFrame, seconds: int) -> DataFrame:
+    """Add ``_bucket``: position time divided into buckets ``seconds`` wide."""
+    return df.withColumn("_bucket", F.floor(F.col("time_position") / seconds))
 
 
 def _order_cols(tiebreak: list[str]) -> list[Column]:
@@ -83,22 +51,17 @@ def _order_struct(tiebreak: list[str]) -> Column:
 
 
 def with_previous(df: DataFrame, carry: list[str], tiebreak: list[str] | None = None,
-                  id_col: str = "icao24", bucket_seconds: int = BUCKET_SECONDS,
-                  widths: DataFrame | str | None = "auto") -> DataFrame:
+                  id_col: str = "icao24", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``prev_<c>`` for each carried column (and ``prev_time_position``): the values of
     the report just before this one for the same aircraft, in order of
     time_position, then last_contact (null first), then ``tiebreak``. Null for
     an aircraft's first report.
 
     Rows with a null time_position have no place in the order and are dropped.
-    ``widths`` (from ``hot_bucket_widths``) narrows the buckets of hot
-    aircraft; ``"auto"`` derives it from ``df``, ``None`` uses equal buckets.
     """
-    if isinstance(widths, str):
-        widths = hot_bucket_widths(df, bucket_seconds)
     tiebreak = tiebreak or []
     carried = list(dict.fromkeys(["time_position", *carry]))
-    rows = (with_bucket(df.filter(F.col("time_position").isNotNull()), bucket_seconds, widths)
+    rows = (with_bucket(df.filter(F.col("time_position").isNotNull()), bucket_seconds)
             .withColumn("_ord", _order_struct(tiebreak)))
     inner = Window.partitionBy(id_col, "_bucket").orderBy(*_order_cols(tiebreak))
     rows = rows.withColumn("_rn", F.row_number().over(inner))
@@ -181,9 +144,9 @@ def callsign_history(clean: DataFrame) -> DataFrame:
             .select("icao24", "callsign", "valid_from", "valid_to", "reports", "is_current"))
 
 
-def _bucket_flight_starts(clean: DataFrame, gap_seconds: int, widths: DataFrame | None) -> DataFrame:
+def _bucket_flight_starts(clean: DataFrame, gap_seconds: int) -> DataFrame:
     """Per (aircraft, bucket no wider than ``gap_seconds``): the start of the flight its reports belong to."""
-    per_bucket = (with_bucket(clean.filter(F.col("time_position").isNotNull()), gap_seconds, widths)
+    per_bucket = (with_bucket(clean.filter(F.col("time_position").isNotNull()), gap_seconds)
                   .groupBy("icao24", "_bucket")
                   .agg(F.min("time_position").alias("first_t"), F.max("time_position").alias("last_t")))
     by_bucket = Window.partitionBy("icao24").orderBy("_bucket")
@@ -194,8 +157,7 @@ def _bucket_flight_starts(clean: DataFrame, gap_seconds: int, widths: DataFrame
             .select("icao24", "_bucket", F.max("_start").over(so_far).alias("flight_start")))
 
 
-def flight_phase_durations(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS,
-                           bucket_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+def flight_phase_durations(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) -> DataFrame:
     """Seconds each flight spent climbing, level and descending.
 
     Every pair of consecutive reports of a flight contributes the time between
@@ -206,9 +168,8 @@ def flight_phase_durations(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECON
     per-bucket table joined on the same keys.
     """
     rows = clean.select("icao24", "time_position", "last_contact", flight.flight_phase().alias("phase"))
-    widths = hot_bucket_widths(rows, gap_seconds, target_rows=bucket_rows)
-    prev = with_previous(rows, ["phase"], bucket_seconds=gap_seconds, widths=widths)
-    flights = _bucket_flight_starts(clean, gap_seconds, widths)
+    prev = with_previous(rows, ["phase"], bucket_seconds=gap_seconds)
+    flights = _bucket_flight_starts(clean, gap_seconds)
     span = F.col("time_position") - F.col("prev_time_position")
     within = F.col("prev_time_position").isNotNull() & (span < gap_seconds)
     timed = prev.join(flights, ["icao24", "_bucket"]).withColumn("_d", F.when(within, span).otherwise(0))

@@ -14,7 +14,7 @@ from contrail.operators import summary
 from contrail.plans import publish
 from contrail.plans import tables_dir as tables
 from contrail.schemas import CLEAN, STATE_VECTOR
-from contrail.sources.tables import read_table, table_path
+from contrail.sources.tables import is_single_file, read_table, table_path
 from contrail.streaming import jobs, runner
 from contrail.workspace import scratch_path
 
@@ -30,8 +30,7 @@ def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[st
     folder of part files is streamed from that folder.
     """
     path = table_path(tables_dir, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if is_single_file(spark, path):
         return tables_dir, f"{name}.parquet"
     return path, None
 
@@ -62,9 +61,8 @@ def _drain_clean_stream(spark: SparkSession, tables_dir: str, silver_path: str |
     checkpoint = checkpoint or scratch_path(spark, "silver-checkpoint")
     folder, glob = stream_location(spark, tables_dir, tables.RAW)
     query = jobs.clean_stream(spark, folder, silver_path, checkpoint, file_glob=glob, available_now=True, **options)
-    progress = runner.run_until_drained(query)
-    progress = recorder.progress_of(query) or progress
-    return read_table(spark, silver_path, CLEAN), progress
+    runner.run_until_drained(query)
+    return read_table(spark, silver_path, CLEAN), recorder.progress_of(query)
 
 
 def clean_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def progress_table(spark: SparkSession, progress: list) -> DataFrame:
     for p in progress:
         p = p if isinstance(p, dict) else dict(p)
         n = int(p.get("numInputRows", 0) or 0)
-        rate = p.get("inputRowsPerSecond")
+        rate = p.get("processedRowsPerSecond")
         rows.append((str(p["id"]), int(p["batchId"]), n, float(rate) if rate is not None else None, n == 0))
     return spark.createDataFrame(rows, PROGRESS_SCHEMA)
 
@@ -150,7 +150,7 @@ class LifecycleRecorder(StreamingQueryListener):
     def onQueryProgress(self, event):
         p = event.progress
         self.progress.append({"id": str(p.id), "batchId": p.batchId, "numInputRows": p.numInputRows,
-                              "inputRowsPerSecond": p.inputRowsPerSecond})
+                              "processedRowsPerSecond": p.processedRowsPerSecond})
         log.info("stream %s batch %s: %s input rows, %s rows/s", p.id, p.batchId, p.numInputRows,
                  p.processedRowsPerSecond)
 
@@ -162,11 +162,16 @@ class LifecycleRecorder(StreamingQueryListener):
         self.stopped.add(str(event.id))
         log.info("stream %s stopped", event.id)
 
-    def progress_of(self, query: StreamingQuery, wait_s: float = 30.0) -> list[dict]:
-        """Progress records of ``query``, once its stop has been delivered (events arrive asynchronously)."""
+    def progress_of(self, query: StreamingQuery, wait_s: float = 120.0) -> list[dict]:
+        """All progress records of ``query``, once its stop has been delivered (events arrive in order, but later).
+
+        Raises ``TimeoutError`` if it isn't within ``wait_s``, since records may then be missing.
+        """
         import time as _time
 
         deadline = _time.monotonic() + wait_s
-        while str(query.id) not in self.stopped and _time.monotonic() < deadline:
+        while str(query.id) not in self.stopped:
+            if _time.monotonic() > deadline:
+                raise TimeoutError(f"stream {query.id}: progress is incomplete after {wait_s} s")
             _time.sleep(0.05)
         return [p for p in self.progress if p["id"] == str(query.id)]

@@ -2,9 +2,8 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, read from the session, so any executor and any
-restarted driver can reach it. Only when the session names none does the
-library pick a folder under the session's warehouse directory (itself
-shared storage on a cluster) and register it as the checkpoint folder.
+restarted driver can reach it. A session that names none is refused: any
+folder picked here might be one machine's own.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up under the warehouse directory if unset."""
+    """The session's shared checkpoint folder; an error if the session names none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_contrail_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -80,12 +80,16 @@ def test_forecast_uses_only_the_past_and_beats_a_flat_guess(spark, sf001):
     early = models.traffic_forecast(silver.filter(F.col("last_contact") < cutoff_s + 3600))
     before = {(r.origin_country, r.hour_start): r.forecast for r in early.collect() if r.hour_start <= cutoff}
     full = {(r.origin_country, r.hour_start): r.forecast for r in rows if r.hour_start <= cutoff}
-    for k, v in before.items():
-        assert full[k] == pytest.approx(v)
+    # An hour without reports has no row of its own once later hours are known.
+    assert len(before.keys() - full.keys()) <= countries
+    for k in before.keys() & full.keys():
+        assert full[k] == pytest.approx(before[k])
     held_out = [r for r in rows if r.actual is not None and r.hour_start > cutoff]
-    mean = {c: sum(r.actual for r in rows if r.origin_country == c and r.actual is not None and r.hour_start <= cutoff)
-            / max(1, sum(1 for r in rows if r.origin_country == c and r.actual is not None and r.hour_start <= cutoff))
+    # The flat guess is each country's mean over all its hours so far, the empty ones included, as in the forecast.
+    past = {c: [r for r in rows if r.origin_country == c and r.actual is not None and r.hour_start <= cutoff]
             for c in {r.origin_country for r in held_out}}
+    hours = {c: (cutoff - min(r.hour_start for r in p)).total_seconds() / 3600 + 1 if p else 1 for c, p in past.items()}
+    mean = {c: sum(r.actual for r in p) / hours[c] for c, p in past.items()}
     err_model = sum(abs(r.forecast - r.actual) for r in held_out)
     err_flat = sum(abs(mean[r.origin_country] - r.actual) for r in held_out)
     assert err_model <= err_flat * 1.05
@@ -107,3 +111,14 @@ def test_anomaly_scores_centre_each_group(spark):
     worst = max(scored, key=lambda r: r.anomaly_score)
     assert worst.time_position == 119 and abs(sum(r.z_velocity for r in scored)) < 1e-9
     assert all(r.z_altitude == 0.0 for r in scored)
+
+
+def test_one_misdated_report_adds_few_forecasts(spark, sf001):
+    silver = tables_dir.silver(spark, sf001)
+    year_2500 = silver.limit(1).withColumn("last_contact", F.lit(16_725_225_600).cast("bigint"))
+    assert models.traffic_forecast(silver.unionByName(year_2500)).count() <= models.traffic_forecast(silver).count() + 2
+
+
+def test_hot_groups_are_spread_when_scored(spark, sf001):
+    plan = models.anomaly_scores(tables_dir.silver(spark, sf001))._jdf.queryExecution().toString()
+    assert "salt" in plan.split("Join Inner")[1].splitlines()[0]

@@ -47,10 +47,13 @@ def test_clean_stream_batches_and_restart(spark, watermark, expected):
     assert {(r.icao24, r.time_position) for r in out} == expected
     assert len(out) == len(expected)
     assert [p["numInputRows"] for p in progress if p["numInputRows"]] == [2, 2, 1, 2, 2]
-    stamps = {}
-    for r in out:
-        stamps.setdefault(r.ingestion_timestamp, set()).add(r.icao24)
-    assert all(len(s) >= 1 for s in stamps.values())
+    arrived = {}
+    for n, batch in enumerate([*BATCHES, [(A, 10000), (E, 5)]]):
+        for key in batch:
+            arrived.setdefault(key, n)
+    # Rows of one micro-batch share one stamp, and each micro-batch has its own.
+    pairs = {(arrived[r.icao24, r.time_position], r.ingestion_timestamp) for r in out}
+    assert len(pairs) == len({n for n, _ in pairs}) == len({stamp for _, stamp in pairs}) > 1
 
 
 def test_rate_limit_changes_batches_not_rows(spark):
@@ -162,3 +165,20 @@ def test_ingest_log_stream_records_every_poll_once(spark, odd):
     raw, cp2 = scratch_path(spark, "raw"), scratch_path(spark, "cp")
     runner.run_until_drained(jobs.ingest_stream(spark, folder, raw, cp2, file_glob=glob, available_now=True))
     assert rows.agg({"rows_written": "sum"}).first()[0] == spark.read.parquet(raw).count()
+
+
+def test_end_to_end_counts_what_a_batch_rebuild_counts(spark, sf001):
+    from contrail.operators import clean, summary
+    from contrail.plans import streams as stream_jobs
+    from contrail.plans import tables_dir
+    from contrail.sources import polls
+    kept = clean.deduplicate(clean.validate(polls.decode(tables_dir.polls(spark, sf001), with_position=False)))
+    # Which of differing copies survives is open on a stream, so the groups and their report counts are compared.
+    counts = lambda gold: sorted((str(r.origin_country), str(r.date), str(r.hour), r[3]) for r in gold.collect())
+    streamed, rebuilt = counts(stream_jobs.end_to_end_job(spark, sf001)), counts(summary.hourly_summary(kept))
+    assert sum(r[3] for r in streamed) == sum(r[3] for r in rebuilt) > 0
+    assert {r[:3] for r in streamed} == {r[:3] for r in rebuilt}
+
+
+def test_streams_trigger_every_ten_seconds_unless_told():
+    assert runner.DEFAULT_TRIGGER == "10 seconds"

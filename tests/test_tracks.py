@@ -73,14 +73,11 @@ def _flights(seq):
     return out
 
 
-@pytest.mark.parametrize("bucket, target", [(60, None), (900, None), (86400, None), (900, 1), (86400, 50)])
-def test_previous_report_matches_sequential_scan(spark, silver, tracks_rows, bucket, target):
+@pytest.mark.parametrize("bucket", [1, 60, 900, 86400])
+def test_previous_report_matches_sequential_scan(silver, tracks_rows, bucket):
     rows = silver.select("icao24", "time_position", "last_contact")
-    widths = None if target is None else tracks.hot_bucket_widths(rows, bucket, target_rows=target, hot_share=20)
-    if target is not None:
-        assert widths.filter("_width < %d" % bucket).count() >= 1
     got = {(r.icao24, r.time_position, r.last_contact): r.prev_time_position
-           for r in tracks.with_previous(rows, [], bucket_seconds=bucket, widths=widths).collect()}
+           for r in tracks.with_previous(rows, [], bucket_seconds=bucket).collect()}
     for seq in _ordered(tracks_rows).values():
         for prev, cur in zip([None] + seq[:-1], seq):
             assert got[(cur[0], cur[1], cur[2])] == (None if prev is None else prev[1])
@@ -253,10 +250,9 @@ def test_flight_phase_durations(silver, tracks_rows):
             for a, b in zip(f, f[1:]):
                 spent[phase(a[7])] += b[1] - a[1]
             want[(f[0][0], f[0][1])] = (f[-1][1], spent["climbing"], spent["level"], spent["descending"])
-    for rows_per_bucket in (tracks.TARGET_BUCKET_ROWS, 1):
-        got = {(r.icao24, r.flight_start): (r.flight_end, r.climbing_s, r.level_s, r.descending_s)
-               for r in tracks.flight_phase_durations(silver, bucket_rows=rows_per_bucket).collect()}
-        assert got == want
+    got = {(r.icao24, r.flight_start): (r.flight_end, r.climbing_s, r.level_s, r.descending_s)
+           for r in tracks.flight_phase_durations(silver).collect()}
+    assert got == want
     assert all(sum(v[1:]) == v[0] - k[1] for k, v in got.items())
 
 
@@ -272,3 +268,12 @@ def test_receiver_gaps_match_brute_force(spark):
                  aircraft.receiver_gaps(spark.createDataFrame(rows, CLEAN)).collect())
     want = sorted((s, a, b) for s, times in heard.items() for a, b in zip(times, times[1:]) if b - a > 3600)
     assert got == want and len(want) == 4
+
+
+def test_a_long_winding_band_is_one_cluster(spark):
+    # Every other parallel is busy all along, joined to the next at alternating ends: a chain of thousands of cells.
+    cells = [(lat, lon) for lat in range(-40, 40, 2) for lon in range(-60, 60)]
+    cells += [(lat + 1, -60 if lat % 4 else 59) for lat in range(-40, 38, 2)]
+    rows = spark.createDataFrame([(float(a) + 0.5, float(b) + 0.5) for a, b in cells], "latitude double, longitude double")
+    found = spatial.airspace_clusters(rows, min_reports=1).select("cluster_lat", "cluster_lon", "cluster_cells").distinct().collect()
+    assert [tuple(r) for r in found] == [(-40, -60, len(cells))]
