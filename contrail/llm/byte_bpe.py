@@ -30,7 +30,9 @@ from contrail.llm.corpus import table
 # The split pattern the rank files were made for: merges never cross its matches.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 ROWS_AT_ONCE = 500
-KEPT_WORDS, KEPT_MOVES, KEPT_LENGTH = 250_000, 800_000, 40
+# What a worker remembers at most, in transducer moves: about 500 MB, or 200 MB where it shares its executor with other work.
+KEPT_MOVES, FEWER_MOVES = 800_000, 250_000
+KEPT_LENGTH = 40
 MARK = "\x1f"
 # White space that may be more than a single space or line break: runs of them, and all other kinds.
 UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
@@ -38,9 +40,13 @@ NEVER = 1 << 60
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary of byte strings with merge ranks."""
+    """Encoder and decoder for one vocabulary of byte strings with merge ranks.
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    ``kept_moves`` bounds memory and never changes a result: fewer are slower.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], kept_moves: int = KEPT_MOVES) -> None:
+        self.kept_moves, self.kept_words = kept_moves, kept_moves // 3
         self.ranks = ranks
         self.bytes_of = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -124,7 +130,7 @@ class ByteBpe:
             if settled:
                 ids += settled
         ids += self.open[state][-1][1][1:]
-        if len(moves) > KEPT_MOVES:
+        if len(moves) > self.kept_moves:
             self._forget()
         return ids
 
@@ -149,7 +155,7 @@ class ByteBpe:
         Notes live in two halves; when the newer is full it becomes the older,
         so frequent words are never forgotten and memory stays bounded.
         """
-        if len(self.recent) > KEPT_WORDS:
+        if len(self.recent) > self.kept_words:
             self.older = dict(self.recent)
             self.recent.clear()
         tokens = self.older.get(word)
@@ -179,9 +185,9 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def codec(ranks_file: bytes) -> ByteBpe:
+def codec(ranks_file: bytes, kept_moves: int = KEPT_MOVES) -> ByteBpe:
     """The codec of a rank file's content, one per Python process."""
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
+    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}, kept_moves)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -194,7 +200,7 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str | None = None, kept_moves: int = FEWER_MOVES) -> DataFrame:
     """(doc_id, token_ids) per row of ``docs``; null and empty texts have no tokens.
 
     Only doc_id and text are read; a null doc_id stays null and repeated rows
@@ -204,7 +210,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(ranks.value)
+        bpe = codec(ranks.value, kept_moves)
         for part in _slices(batches):
             ids = [np.array(bpe.encode(t.as_py()), np.int32) for t in part["text"]]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)

@@ -23,11 +23,9 @@ def test_ids_equal_the_library_and_decode_back(text):
 
 
 @pytest.mark.parametrize("limit", [10, 100_000])
-def test_forgetting_changes_nothing(monkeypatch, limit):
-    monkeypatch.setattr(byte_bpe, "KEPT_MOVES", limit)
-    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", limit)
+def test_forgetting_changes_nothing(limit):
     text = "Words and more words, with numbers 123 and a word again. " * 20
-    assert byte_bpe.ByteBpe(CODEC.ranks).encode(text) == LIBRARY.encode_ordinary(text)
+    assert byte_bpe.ByteBpe(CODEC.ranks, limit).encode(text) == LIBRARY.encode_ordinary(text)
 
 
 def test_odd_documents_round_trip(odd_docs, no_docs):
