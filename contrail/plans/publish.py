@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import duckdb_sql as sql
@@ -40,16 +40,44 @@ def hourly_summary_job(spark: SparkSession, tables_dir: str, gold_path: str | No
     return publish_gold(summary.hourly_summary(tables.silver(spark, tables_dir)), gold_path)
 
 
+# Up to this many separate days are looked up one by one; beyond, the whole table is read.
+MOST_DAYS = 400
+
+
+def on_days_of(rows: DataFrame, column: str) -> Column:
+    """Condition that ``column`` (epoch seconds) is null or lies on a UTC day that ``rows`` has there.
+
+    Days are written as ranges, which Parquet's statistics can skip by, so a
+    stray date adds its own day instead of stretching one range over all.
+    """
+    day = F.floor(F.col(column) / 86400)
+    days = [r[0] for r in rows.select(day).where(day.isNotNull()).distinct().limit(MOST_DAYS + 1).collect()]
+    if len(days) > MOST_DAYS:
+        return F.lit(True)
+    ranges: list[list[int]] = []
+    for d in sorted(days):
+        if ranges and ranges[-1][1] == d - 1:
+            ranges[-1][1] = d
+        else:
+            ranges.append([d, d])
+    wanted = F.col(column).isNull()
+    for first, last in ranges:
+        wanted |= F.col(column).between(first * 86400, last * 86400 + 86399)
+    return wanted
+
+
 def refresh_gold(silver: DataFrame, new_rows: DataFrame, gold_path: str) -> DataFrame:
     """Recompute only the date-hour partitions that ``new_rows`` touch, from all of ``silver``.
 
     The touched partitions are found from the new rows alone (one small
-    aggregate), the silver rows of those partitions are selected by a
-    null-safe semi join on (date, hour), and the recomputed partitions replace
+    aggregate). Only silver rows of the new rows' days are read, or of no
+    valid date, and those of the touched partitions selected by a null-safe
+    semi join on (date, hour); the recomputed partitions replace
     the stored ones with a dynamic partition overwrite, leaving every other
     partition untouched.
     """
-    dated = silver.withColumns({"date": time.utc_date("last_contact"), "hour": time.utc_hour("last_contact")})
+    candidates = silver.filter(on_days_of(new_rows, "last_contact") | ~time.epoch_in_range("last_contact"))
+    dated = candidates.withColumns({"date": time.utc_date("last_contact"), "hour": time.utc_hour("last_contact")})
     touched = (new_rows.select(time.utc_date("last_contact").alias("t_date"),
                                time.utc_hour("last_contact").alias("t_hour")).distinct())
     cond = dated["date"].eqNullSafe(touched["t_date"]) & dated["hour"].eqNullSafe(touched["t_hour"])
@@ -141,18 +169,14 @@ def merge_new_keys(raw: DataFrame, silver_path: str, at: _dt.datetime | None = N
     """Append to the silver table one cleaned row for each key of ``raw`` it does not hold yet.
 
     Existing rows are never updated or deleted. The key test is a null-safe
-    anti join on the key. Only silver rows inside the new rows' range of
-    position time can match, so that range (two scalars from one small
-    aggregate) filters the silver scan, where Parquet skips row groups by
-    their statistics instead of reading every stored key.
+    anti join on the key. Only silver rows on the new rows' days of position
+    time can match, so the silver scan is filtered by those days, and Parquet
+    skips row groups by their statistics instead of reading every stored key.
     """
     spark = raw.sparkSession
     passing = cleaning.validate(raw.select(*STATE_VECTOR.fieldNames()))
-    lo, hi = passing.agg(F.min("time_position"), F.max("time_position")).first()
-    if lo is None:
-        return
     candidates = cleaning.deduplicate(passing)
-    existing = (read_table(spark, silver_path, CLEAN).filter(F.col("time_position").between(lo, hi))
+    existing = (read_table(spark, silver_path, CLEAN).filter(on_days_of(passing, "time_position"))
                 .select(*[F.col(k).alias(f"_s_{k}") for k in REPORT_KEY]))
     cond = None
     for k in REPORT_KEY:

@@ -105,3 +105,13 @@ def test_gold_with_only_the_null_partition_can_be_rebuilt(spark, silver):
     gold, path = summary.hourly_summary(silver), scratch_path(spark, "gold")
     publish.publish_gold(gold.filter("date IS NULL"), path)
     assert same_multiset(publish.publish_gold(gold, path), gold)
+
+
+def test_days_are_filtered_in_the_scan_and_outliers_get_their_own(spark, sf001, silver):
+    new = spark.createDataFrame([(1780300800,), (1780387200,), (0,), (None,)], "last_contact long")
+    scan = spark.read.parquet(f"{sf001}/clean_vectors.parquet").filter(publish.on_days_of(new, "last_contact"))
+    plan = scan._jdf.queryExecution().toString()
+    pushed = plan[plan.rindex("PushedFilters"):]
+    assert "IsNull(last_contact),And(GreaterThanOrEqual(last_contact,0)" in pushed
+    days = F.floor(F.col("last_contact") / 86400)
+    assert scan.count() == silver.filter(days.isNull() | days.isin(0, 20605, 20606)).count() > 0
