@@ -11,7 +11,7 @@ reported only if a part that complements them is there.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -73,21 +73,24 @@ def _weak(text: str) -> Iterator[Span]:
 def _confirmed(text: str, weak: list[Span], strong: list[Span]) -> Iterator[Span]:
     """Weak spans with a complementary part in their scope, itself outside the weak span.
 
-    Per part, spans are in text order and don't overlap, so the nearest on
-    either side decide: one binary search per weak span and part.
+    Parts may lie inside the weak span or in each other. So the first start
+    after the span and the last end before it decide, found by binary search.
     """
     breaks = [m.start() for m in PARAGRAPH.finditer(text)]
-    parts: dict[str, list[Span]] = {}
-    for span in sorted(strong + weak, key=lambda s: s.start):
-        parts.setdefault(PART[span.kind], []).append(span)
-    starts = {part: [s.start for s in spans] for part, spans in parts.items()}
+    edges: dict[str, tuple[list[int], list[int]]] = {part: ([], []) for part in PART.values()}
+    for span in strong + weak:
+        for places, at in zip(edges[PART[span.kind]], (span.start, span.end)):
+            places.append(at)
+    for places in edges.values():
+        places[0].sort()
+        places[1].sort()
     for span in weak:
         scope = bisect_left(breaks, span.start)
         for part in CONFIRMED_BY[span.kind]:
-            at = bisect_left(starts.get(part, ()), span.start)
-            beside = parts.get(part, [])[max(at - 1, 0):at + 2]
-            if any((span.end <= other.start <= span.end + REACH or other.end <= span.start <= other.end + REACH)
-                   and bisect_left(breaks, other.start) == scope for other in beside):
+            starts, ends = edges[part]
+            after, before = bisect_left(starts, span.end), bisect_right(ends, span.start)
+            beside = [*starts[after:after + 1], *ends[max(before - 1, 0):before]]
+            if any(span.start - REACH <= at <= span.end + REACH and bisect_left(breaks, at) == scope for at in beside):
                 yield span
                 break
 
