@@ -22,9 +22,9 @@ BITS_PER_KEY, HASHES = 10, 4
 # Rules as host and path: what they allow or block holds for the host, its subdomains, and paths that start so.
 ALLOWED = ("org/", "com/fr/")
 BLOCKED = ("example.org/es/", "example.org/en/1", "com/de/")
-# Hosts, with their subdomains, blocked where no rule speaks.
-BLOCKED_HOSTS = ("cheap-pills.example.com/", "cheap-pills.example.net/", "cheap-pills.example.org/",
-                 "spam-farm.example.com/", "spam-farm.example.net/", "spam-farm.example.org/")
+# Hosts, with their subdomains, blocked where no rule speaks: sellers of pills, link farms, gambling, trackers and adult pages.
+BLOCKED_HOSTS = tuple(f"{name}.example.{ending}/" for name in ("cheap-pills", "spam-farm", "casino-win", "free-bets", "ads-track", "adult-x")
+                      for ending in ("com", "net", "org"))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -107,6 +107,6 @@ def judge(pages: DataFrame, allowed: Iterable[str], blocked: Iterable[str], bloc
     return ruled.select("page_id", "host", "path", "rule", F.when(blocks, "block").otherwise("allow").alias("verdict"))
 
 
-def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on every page's URL by the library's rules and host list."""
-    return judge(table(spark, tables_dir, "pages"), ALLOWED, BLOCKED, BLOCKED_HOSTS)
+def url_verdicts(spark: SparkSession, tables_dir: str, blocked_hosts: Iterable[str] = BLOCKED_HOSTS) -> DataFrame:
+    """Verdict on every page's URL by the library's rules and a list of blocked hosts."""
+    return judge(table(spark, tables_dir, "pages"), ALLOWED, BLOCKED, blocked_hosts)

@@ -30,6 +30,14 @@ def test_verdicts_equal_the_rules_read_directly(spark):
     assert {r.verdict for r in url_filter.judge(pages, (), ()).collect()} == {"allow"}
 
 
+def test_unwanted_hosts_are_blocked_where_no_rule_speaks(spark, sf001):
+    unwanted = r"(^|\.)(cheap-pills|spam-farm|casino-win|free-bets|ads-track|adult-x)\.example\.(com|net|org)$"
+    unruled = url_filter.url_verdicts(spark, sf001).where("rule is null").collect()
+    assert {r.host for r in unruled if r.verdict == "block"} == {r.host for r in unruled if re.search(unwanted, r.host)} != set()
+    none_listed = url_filter.url_verdicts(spark, sf001, blocked_hosts=())
+    assert none_listed.where("rule is null and verdict = 'block'").count() == 0
+
+
 def test_cascade_is_exact_over_many_keys(spark):
     keys = spark.range(4000).selectExpr("cast(id AS string) AS key")
     listed = keys.where("key % 7 = 0")
