@@ -34,11 +34,12 @@ FOLDS = 4
 # Severity grades of labelled toxic text, from rare to common, by its number of stems in all and per 100 words.
 CATEGORIES = ("dense", "repeated", "toxic")
 REPEATED, DENSE = 4, 1.0
-WORD = regex.compile(r"(?<= )[\p{L}\p{N}]+")
+BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
 
 
 def _spaced(text: str) -> str:
-    return " " + text.lower().replace("\n", " ") + " "
+    """The text's words in lower case with a space on either side, whatever stood between them; accents belong to their letter."""
+    return " " + BETWEEN_WORDS.sub(" ", text.lower()) + " "
 
 
 @lru_cache(maxsize=2)
@@ -70,7 +71,7 @@ class Vocabulary:
             for end, term in _automaton(tuple({*self.stems, *self.words})).iter(spaced):
                 if term in stem_at:
                     found[stem_at[term]] += 1
-                if term in word_at and not spaced[end + 1].isalnum():
+                if term in word_at and spaced[end + 1] == " ":
                     found[word_at[term]] += 1
         return np.minimum(found, 4)
 
@@ -79,7 +80,7 @@ def choose_vocabulary(texts: DataFrame) -> Vocabulary:
     """Stems most tied to toxic texts, and frequent words that start with them, from (text, toxic) rows."""
     @F.pandas_udf("array<string>")
     def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [term for w in set(WORD.findall(_spaced(t)))
+        return texts.map(lambda t: [term for w in set(_spaced(t).split())
                                     for term in (w + "$", *(w[:n] for n in STEM_LENGTHS if n <= len(w)))])
 
     toxic = texts.agg(F.sum("toxic"), F.count("*")).first()

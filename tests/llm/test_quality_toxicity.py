@@ -25,6 +25,17 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert toxic_found >= 0.75 * (toxic_found + toxic_missed)
 
 
+# "grobbel" is an insult made up for the test.
+@pytest.mark.parametrize("text", ["{}", '"{}"', "({})", "so-{}", "so\t{}!", "so\u00a0{}", "«{}»", "_{}_"])
+def test_words_start_after_anything_but_letters_and_digits(spark, text):
+    vocabulary = toxicity.Vocabulary(("grob",), ("grobbel",))
+    assert vocabulary.counts(text.format("Grobbel")).tolist() == [1, 1]
+    assert vocabulary.counts(text.format("Grobbels")).tolist() == [1, 0]
+    assert vocabulary.counts(text.format("agrobbel")).tolist() == [0, 0]
+    texts = spark.createDataFrame([(text.format("grobbel"), 1), ("calm words", 0)] * 5, "text string, toxic int")
+    assert "grobbel" in toxicity.choose_vocabulary(texts).words
+
+
 @pytest.mark.parametrize("rows", [[], [(4, 1, 0), (5, 0, 1), (None, 1, 1), (6, None, None)]])
 def test_odd_rows_and_few_labels(spark, odd_docs, no_docs, rows):
     labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
