@@ -32,8 +32,11 @@ SAMPLE_PAGES = 400
 PATH, WORDS, HIDDEN = 64, 32, 16
 PAGES_AT_ONCE = 128
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|svg)\b.*?(?:</\1\s*>|\Z)"
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)(?![\w-]).*?(?:</\1\s*>|\Z)"
                  r"|<(/?)([a-z][a-z0-9-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+# Elements whose content is no text of the page; left open, they hide nothing.
+SKIPPED = frozenset("noscript select svg template".split())
+SKIPPED_TAG = re.compile(rf"<(/?)({'|'.join(sorted(SKIPPED))})(?![\w-])([^>]*)(?:>|\Z)", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that run inside a line of text; every other one starts a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -55,6 +58,19 @@ class Block(NamedTuple):
     linked: float
 
 
+def _hidden(page: str) -> dict[int, int]:
+    """Start and end of every hidden element that is closed; a self-closed svg has no content."""
+    opened, ends = {name: [] for name in SKIPPED}, {}
+    for tag in SKIPPED_TAG.finditer(page):
+        name = tag[2].lower()
+        if not tag[1]:
+            if name != "svg" or not tag[3].endswith("/"):
+                opened[name].append(tag.start())
+        elif opened[name]:
+            ends[opened[name].pop()] = tag.end()
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """Leaf blocks of a page in order, references decoded and white space joined; broken markup is taken as it comes."""
     found, stack, parts, linked, in_link, at = [], [], [], 0, False, 0
@@ -67,16 +83,17 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for tag in TAG.finditer(page):
+    hidden = _hidden(page)
+    while tag := TAG.search(page, at):
         text = page[at:tag.start()]
-        at = tag.end()
+        at = hidden.get(tag.start(), tag.end())
         parts.append(text)
         linked += in_link * len(text)
         name = (tag[3] or "").lower()
         if name in INLINE:
             in_link = not tag[2] if name == "a" else in_link
             parts.append(" " if name == "br" else "")
-        elif name:
+        elif name and name not in SKIPPED:
             close()
             if tag[2]:
                 open_at = max((i for i, (n, _) in enumerate(stack) if n == name), default=None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 
 from contrail.llm import html_text, url_filter
 
@@ -51,6 +52,13 @@ def test_blocks_of_broken_markup():
     assert html_text.blocks("") == html_text.blocks("<div><p>") == []
 
 
+@pytest.mark.parametrize("left_open", ['<svg class="icon"/>', "<svg>", "<select>", "<template>", "<noscript>", "<select-box>"])
+def test_elements_left_open_hide_no_text(left_open):
+    closed = "<svg><style/><svg>a</svg>b</svg><select><option>c</select><template>d<template>e</template>f</template><noscript>g</noscript>"
+    page = f"<article>{left_open}<p>One.</p>{closed}<p>Two.</p></article>"
+    assert [b.text for b in html_text.blocks(page)] == ["One.", "Two."]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     width, hidden = html_text.PATH + html_text.WORDS + 4, html_text.HIDDEN
