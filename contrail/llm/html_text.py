@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.corpus import table
+from contrail.llm.corpus import in_sample, refuse_empty, table
 
 SAMPLE_PAGES = 400
 PATH, WORDS, HIDDEN = 64, 32, 16
@@ -248,9 +248,12 @@ def fit(pages: list[str], made_up: int = 400, rounds: int = 12, rate: float = 0.
 
 def train(pages: DataFrame) -> Labeller:
     """A labeller trained on about ``SAMPLE_PAGES`` pages, whatever the size of the table."""
-    share = min(1.0, SAMPLE_PAGES / max(pages.count(), 1))
-    sample = pages.where("html is not null").where(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return fit([row.html for row in sample.select("page_id", "html").orderBy("page_id", "html").limit(2 * SAMPLE_PAGES).collect()])
+    filled = pages.where("html is not null")
+    count = filled.count()
+    sample = filled.where(in_sample(F.xxhash64("page_id", "url"), SAMPLE_PAGES, count)).select("page_id", "html")
+    chosen = [row.html for row in sample.orderBy("page_id", "html").limit(2 * SAMPLE_PAGES).collect()]
+    refuse_empty(chosen, SAMPLE_PAGES, count, "pages")
+    return fit(chosen)
 
 
 def extract(pages: DataFrame, labeller: Labeller) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.corpus import table
+from contrail.llm.corpus import in_sample, refuse_empty, table
 
 ACCEPT = 0.3
 SAMPLE_POSITIVES, SAMPLE_UNLABELLED = 4_000, 12_000
@@ -102,8 +102,7 @@ def held_out(doc_id: Column) -> Column:
 
 def _share(rows: DataFrame, wanted: int) -> DataFrame:
     """About ``wanted`` of the rows (all if there are fewer), chosen by a hash of doc_id without sorting."""
-    share = wanted / max(rows.count(), 1)
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
+    return rows.where(in_sample(F.xxhash64("doc_id"), wanted, rows.count()))
 
 
 def _with_features(docs: DataFrame) -> DataFrame:
@@ -125,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer:
     """
     usable = labels.select(F.col("doc_id").cast("long"), "quality").where(
         F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-    prior = usable.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    prior, positives = usable.agg(F.avg((F.col("quality") == 1).cast("int")), F.count_if(F.col("quality") == 1)).first()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     trusted = _share(usable.where("quality = 1").select("doc_id").distinct(), SAMPLE_POSITIVES)
     others = _share(texts.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))),
@@ -133,6 +132,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Scorer:
     chosen = trusted.withColumn("trusted", F.lit(True)).union(others.distinct().withColumn("trusted", F.lit(False)))
     # The sample sizes above bound this side, so it can go to every task.
     sample = _with_features(texts.join(F.broadcast(chosen), "doc_id")).dropDuplicates(["doc_id", "trusted"]).collect()
+    refuse_empty([r for r in sample if r["trusted"]], SAMPLE_POSITIVES, positives, "trusted labels")
     shapes = lambda kind: np.array([r["shape"] for r in sample if r["trusted"] is kind], float).reshape(-1, N_FEATURES)
     return fit(shapes(True), shapes(False), 0.5 if prior is None else prior)
 

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.corpus import table
+from contrail.llm.corpus import in_sample, refuse_empty, stored, table
 from contrail.llm.quality import held_out
 
 THRESHOLD = 0.5
@@ -150,10 +150,11 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Vocabulary, Chain]:
     """
     usable = labels.select(F.col("doc_id").cast("long"), "toxic").where(
         F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    share = min(1.0, SAMPLE / max(usable.count(), 1))
-    usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
-    # SAMPLE bounds this side, so it can go to every task.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null").join(F.broadcast(usable), "doc_id")
+    count = usable.count()
+    usable = usable.where(in_sample(F.xxhash64("doc_id"), SAMPLE, count)).distinct()
+    # SAMPLE bounds this side, so it can go to every task. The texts found are written once, for the passes below.
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+                   .join(F.broadcast(usable), "doc_id"), "toxicity-sample")
     vocabulary = choose_vocabulary(texts)
 
     @F.pandas_udf("array<float>")
@@ -161,6 +162,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Vocabulary, Chain]:
         return texts.map(lambda t: np.r_[vocabulary.counts(t), np.float32(len(t.split()))])
 
     sample = texts.select("doc_id", "toxic", counted("text").alias("counts")).orderBy("doc_id", "toxic").collect()
+    refuse_empty(sample, SAMPLE, count, "labels")
     width = len(vocabulary.stems) + len(vocabulary.words)
     rows = np.array([r["counts"] for r in sample], np.float32).reshape(len(sample), width + 1)
     toxic, stems = np.array([r["toxic"] for r in sample], float), rows[:, :len(vocabulary.stems)]
