@@ -34,7 +34,7 @@ from contrail.llm.corpus import stored, table
 LONGEST = 5
 LEAST = 100
 BEST = 2000
-TEXT_AT_ONCE = 8 << 20  # bytes of text that a task cuts into words at a time
+TEXT_AT_ONCE = 2 << 20  # bytes of text that a task cuts into words at a time
 PAIR_BITS, TABLE_BITS = 40, 26  # of a pair's hash, and of the part of it that the table of frequent pairs is read by
 
 # ASCII letters in lower case; sentence marks and line ends as a line break, tabs as a space.
