@@ -11,6 +11,7 @@ from pyspark.sql.functions import pandas_udf
 
 from contrail.functions import duckdb_sql as sql
 from contrail.functions import time
+from contrail.operators.clean import validate
 from contrail.schemas import REPORT_KEY, STATE_VECTOR_COLUMNS
 
 
@@ -36,6 +37,27 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
                     "keys", "conflicting_keys"))
 
 
+def reconciliation(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per UTC day of position: which report keys cleaning expects in silver, which are there, and what differs.
+
+    ``missing`` keys pass the rules in ``raw`` but are not stored,
+    ``unexpected`` ones are stored only, and an ``altered`` one is stored with
+    a row that equals none of its passing raw rows. Equal rows of either table
+    collapse before the shuffle; keys are then compared by flags alone. Null
+    equals null and NaN equals NaN.
+    """
+    sides = (validate(raw).select(*STATE_VECTOR_COLUMNS, F.lit(True).alias("in_raw"), F.lit(False).alias("in_silver"))
+             .union(silver.select(*STATE_VECTOR_COLUMNS, F.lit(False), F.lit(True))))
+    rows = sides.groupBy(*STATE_VECTOR_COLUMNS).agg(F.max("in_raw").alias("in_raw"), F.max("in_silver").alias("in_silver"))
+    keys = rows.groupBy(*REPORT_KEY).agg(F.max("in_raw").alias("expected"), F.max("in_silver").alias("stored"),
+                                         F.max(F.col("in_raw") & F.col("in_silver")).alias("same"))
+    expected, stored = F.col("expected"), F.col("stored")
+    return keys.groupBy(time.utc_date("time_position").alias("day")).agg(
+        F.count_if(expected).alias("expected"), F.count_if(stored).alias("stored"), F.count_if(expected & stored).alias("matched"),
+        F.count_if(expected & ~stored).alias("missing"), F.count_if(stored & ~expected).alias("unexpected"),
+        F.count_if(expected & stored & ~F.col("same")).alias("altered"))
+
+
 def normal_name(name: str | None) -> str | None:
     """Unicode NFC, surrounding white space removed, then Unicode lower case."""
     if name is None:
@@ -80,7 +102,21 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
     return normal.join(shared, "normal_form", "left_semi").select("normal_form", "variant", "reports")
 
 
-# Reference SQL (DuckDB, over the raw table as view ``state_vectors``).
+# Reference SQL (DuckDB, over the raw table as view ``state_vectors`` and silver as ``clean_vectors``).
+
+_PASSING = f"SELECT * FROM state_vectors WHERE {sql.REQUIRED} AND {sql.COORDINATES} AND {sql.ALTITUDE} AND {sql.AIRCRAFT_ID}"
+_SAME = " AND ".join(f"e.{c} IS NOT DISTINCT FROM s.{c}" for c in STATE_VECTOR_COLUMNS)
+
+RECONCILIATION_SQL = f"""
+WITH e AS ({_PASSING}),
+ek AS (SELECT DISTINCT icao24, time_position AS t, coalesce(last_contact, -1) AS c, 1 AS e FROM e),
+sk AS (SELECT icao24, time_position AS t, coalesce(last_contact, -1) AS c, 1 AS s,
+              CASE WHEN NOT EXISTS (SELECT 1 FROM e WHERE {_SAME}) THEN 1 END AS other FROM clean_vectors s),
+k AS (SELECT * FROM ek FULL JOIN sk USING (icao24, t, c))
+SELECT {sql.utc_date('t')} AS day, count(e) AS expected, count(s) AS stored, count(e + s) AS matched,
+       count(e) - count(e + s) AS missing, count(s) - count(e + s) AS unexpected, count(e + s + other) AS altered
+FROM k GROUP BY 1
+"""
 
 DUPLICATE_AUDIT_SQL = f"""
 WITH d AS (SELECT *, count(*) AS n FROM state_vectors GROUP BY ALL),

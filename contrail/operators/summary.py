@@ -55,6 +55,41 @@ def hourly_summary(clean: DataFrame, nan_as_null: bool = False, climb_rate: floa
     return agg.withColumn("flight_phases_detected", detected).select(*HOURLY_COLUMNS)
 
 
+# Gold refreshes start at whole multiples of this many seconds.
+REFRESH_SECONDS = 300
+
+
+def gold_change_feed(clean: DataFrame, refresh_seconds: int = REFRESH_SECONDS) -> DataFrame:
+    """Every gold row that a refresh added or revised, as it stood then.
+
+    A refresh sees the reports ingested up to its instant. Reports are summed
+    once per gold row and refresh; a running total over a gold row's refreshes
+    then gives each of its versions, so no refresh is computed from the start.
+    """
+    ingested = F.unix_micros("ingestion_timestamp")
+    refresh = F.timestamp_micros(ingested + F.pmod(-ingested, F.lit(refresh_seconds * 1_000_000)))
+    phase = flight.flight_phase()
+    averaged = {"avg_horizontal_speed": flight.horizontal_speed(), "avg_velocity": F.col("velocity"),
+                "avg_altitude": F.col("baro_altitude"), "avg_vertical_rate": F.col("vertical_rate")}
+    counted = {"total_flights": F.lit(True), "high_altitude_flights": flight.is_high_altitude(), "fast_flights": flight.is_fast(),
+               **{f"{name}_flights": phase == name for name in ("climbing", "descending", "level")}}
+    added = clean.groupBy("origin_country", time.utc_date("last_contact").alias("date"), time.utc_hour("last_contact").alias("hour"),
+                          refresh.alias("refresh")).agg(
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        *(part for name, value in averaged.items() for part in (F.sum(value).alias(f"sum_{name}"), F.count(value).alias(f"n_{name}"))),
+        F.max("baro_altitude").alias("max_altitude"), F.min("baro_altitude").alias("min_altitude"))
+    versions = Window.partitionBy(*HOURLY_KEY).orderBy("refresh")
+    so_far = versions.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    detected = sum((F.sum(f"{name}_flights").over(so_far) > 0).cast("bigint") for name in ("climbing", "descending", "level"))
+    return added.select(
+        F.col("refresh").alias("refreshed_at"),
+        F.when(F.row_number().over(versions) == 1, "insert").otherwise("update").alias("change"), *HOURLY_KEY,
+        *(F.sum(name).over(so_far).alias(name) for name in counted),
+        *((F.sum(f"sum_{name}").over(so_far) / F.nullif(F.sum(f"n_{name}").over(so_far), F.lit(0))).alias(name) for name in averaged),
+        F.max("max_altitude").over(so_far).alias("max_altitude"), F.min("min_altitude").over(so_far).alias("min_altitude"),
+        detected.alias("flight_phases_detected")).select("refreshed_at", "change", *HOURLY_COLUMNS)
+
+
 def country_normalised_summary(clean: DataFrame, names: DataFrame) -> DataFrame:
     """The hourly summary with country spelling variants merged under their normal form.
 
@@ -210,6 +245,24 @@ HOURLY_SUMMARY_NAN_SAFE_SQL = _hourly_sql(
     " AND NOT isnan(velocity * velocity - vertical_rate * vertical_rate)"
     " THEN sqrt(velocity * velocity - vertical_rate * vertical_rate) END")
 
+GOLD_CHANGE_FEED_SQL = f"""
+WITH r AS (SELECT *, coalesce(origin_country, chr(0)) AS country, coalesce({sql.utc_date('last_contact')}, DATE '0001-01-01') AS d,
+                  coalesce({sql.utc_hour('last_contact')}, -1) AS h, {sql.phase()} AS phase,
+                  CAST(ceil(epoch_us(ingestion_timestamp) / 300000000::DECIMAL(18)) AS BIGINT) AS refresh
+           FROM clean_vectors),
+v AS (SELECT DISTINCT country, d, h, refresh FROM r)
+SELECT {sql.instant('v.refresh * 300')} AS refreshed_at, CASE WHEN min(r.refresh) = v.refresh THEN 'insert' ELSE 'update' END AS change,
+       nullif(country, chr(0)) AS origin_country, nullif(d, DATE '0001-01-01') AS date, nullif(h, -1) AS hour, count(*) AS total_flights,
+       count(*) FILTER (WHERE baro_altitude > 10000) AS high_altitude_flights,
+       count(*) FILTER (WHERE velocity > 250) AS fast_flights,
+       avg(sqrt(velocity * velocity - vertical_rate * vertical_rate)) AS avg_horizontal_speed, avg(velocity) AS avg_velocity, avg(baro_altitude) AS avg_altitude, avg(vertical_rate) AS avg_vertical_rate,
+       max(baro_altitude) AS max_altitude, min(baro_altitude) AS min_altitude, count(DISTINCT phase) AS flight_phases_detected,
+       count(*) FILTER (WHERE phase = 'climbing') AS climbing_flights,
+       count(*) FILTER (WHERE phase = 'descending') AS descending_flights,
+       count(*) FILTER (WHERE phase = 'level') AS level_flights
+FROM v JOIN r USING (country, d, h) WHERE r.refresh <= v.refresh GROUP BY country, d, h, v.refresh
+"""
+
 DAILY_COUNTRY_SUMMARY_SQL = f"""
 SELECT origin_country, {sql.utc_date('last_contact')} AS date, count(*) AS reports,
        count(DISTINCT icao24) AS aircraft,

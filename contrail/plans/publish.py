@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,35 +121,37 @@ def quarantine_rejects_job(spark: SparkSession, tables_dir: str, quarantine_path
 INGEST_LOG_COLUMNS = ["poll_id", "requested_at", "status_code", "outcome", "vectors_fetched", "rows_written"]
 
 
+class IngestCountError(RuntimeError):
+    """The rows that reached the raw table are not those that the polls held."""
+
+
 def append_snapshots(polls: DataFrame, raw_path: str, log_path: str | None = None) -> dict:
     """Decode landed polls and append their vectors to the raw table; log every poll.
 
-    Bad polls yield no rows and never stop the job. Bodies are parsed once:
-    the triaged polls are persisted (memory, spilling to disk) for the two
-    writes, the raw rows and, with ``log_path``, a per-poll ingest log of
-    outcome, vectors fetched and rows written. The total written is also
-    observed during the raw write and must equal the vectors fetched.
+    Bad polls yield no rows and never stop the job. Bodies are parsed once,
+    into a table of decoded rows that still know their poll, on the shared
+    checkpoint folder. From there the rows are appended, and counted by poll
+    for the log (outcome, vectors fetched, rows written) at ``log_path``.
+    Returns this run's totals; if vectors got lost or repeated on the way, an
+    ``IngestCountError`` tells how many.
     """
-    triaged = poll_ops.with_outcome(polls).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = (triaged.filter(F.col("outcome") == "ok")
-                .select(F.posexplode("_states").alias("vector_index", "_v"))
-                .select(*poll_ops.typed_fields(F.col("_v"))))
-        obs = Observation("ingest")
-        write_table(rows.observe(obs, F.count(F.lit(1)).alias("written")), raw_path, mode="append")
-        log = triaged.select("poll_id", "requested_at", "status_code", "outcome",
-                             F.col("vector_count").alias("vectors_fetched"),
-                             F.when(F.col("outcome") == "ok", F.col("vector_count")).otherwise(0)
-                             .alias("rows_written"))
-        if log_path:
-            write_table(log, log_path, mode="append")
-            fetched = log.sparkSession.read.parquet(log_path).agg(F.sum("vectors_fetched")).first()[0]
-        else:
-            fetched = log.agg(F.sum("vectors_fetched")).first()[0]
-    finally:
-        triaged.unpersist()
-    written = obs.get["written"]
-    return {"written": written, "fetched": fetched or 0}
+    spark, decoded_path = polls.sparkSession, scratch_path(polls.sparkSession, "decoded")
+    of_poll = ["poll_id", "requested_at", "status_code", "outcome", "vector_count"]
+    (poll_ops.with_outcome(polls).select(*of_poll, F.posexplode_outer("_states").alias("vector_index", "_v"))
+     .select(*of_poll, "vector_index", *poll_ops.typed_fields(F.col("_v"))).write.parquet(decoded_path))
+    decoded = spark.read.parquet(decoded_path)
+    written = Observation("ingest")
+    rows = decoded.where(F.col("vector_index").isNotNull()).select(*STATE_VECTOR.fieldNames())
+    write_table(rows.observe(written, F.count(F.lit(1)).alias("rows")), raw_path, mode="append")
+    log = (decoded.groupBy(*of_poll).agg(F.count("vector_index").cast("int").alias("rows_written"))
+           .withColumnRenamed("vector_count", "vectors_fetched").select(*INGEST_LOG_COLUMNS))
+    fetched, logged = log.agg(F.sum("vectors_fetched"), F.sum("rows_written")).first()
+    totals = {"written": written.get["rows"], "fetched": fetched or 0}
+    if not totals["written"] == totals["fetched"] == (logged or 0):
+        raise IngestCountError(f"polls held {fetched} vectors, {logged} were decoded and {totals['written']} written to {raw_path}")
+    if log_path:
+        write_table(log, log_path, mode="append")
+    return totals
 
 
 def ingest_snapshots_job(spark: SparkSession, tables_dir: str, raw_path: str | None = None,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aircraft, models, quality, sketches, spatial, summary, tracks
+from contrail.operators import aircraft, models, position_loss, quality, sketches, spatial, summary, tracks
 from contrail.operators import clean as cleaning
 from contrail.operators import enrich as enriching
 from contrail.plans import tables_dir as tables
@@ -312,3 +312,18 @@ def country_normalised_summary_job(spark: SparkSession, tables_dir: str) -> Data
 def receiver_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods longer than ``gap_seconds`` in which a receiver id named in sensors lists hears nothing."""
     return aircraft.receiver_gaps(tables.silver(spark, tables_dir))
+
+
+def gold_change_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gold row that each five-minute refresh added or revised, as it stood then."""
+    return summary.gold_change_feed(tables.silver(spark, tables_dir))
+
+
+def silver_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver compared with the raw table by day: missing, unexpected and altered reports."""
+    return quality.reconciliation(tables.raw(spark, tables_dir), tables.silver(spark, tables_dir))
+
+
+def position_loss_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when aircraft stay in contact but lose their position."""
+    return position_loss.position_loss_map(tables.raw(spark, tables_dir))

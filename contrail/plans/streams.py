@@ -14,6 +14,7 @@ from contrail.operators import summary
 from contrail.plans import publish
 from contrail.plans import tables_dir as tables
 from contrail.schemas import CLEAN, STATE_VECTOR
+from contrail.sources import daily
 from contrail.sources.tables import is_single_file, read_table, table_path
 from contrail.streaming import jobs, runner
 from contrail.workspace import scratch_path
@@ -129,14 +130,16 @@ def run_end_to_end(spark: SparkSession, polls_folder: str, polls_glob: str | Non
     """Landed polls to raw to silver to gold in one bounded run; returns the gold table.
 
     Two drained streams (ingest, then clean) followed by the batch rebuild of
-    gold, each writing its own table under ``work``.
+    gold, each writing its own table under ``work``. Silver is merged, not
+    appended as rows happen to arrive, so of differing copies of a report every
+    run keeps the same one.
     """
     raw_path, silver_path, gold_path = f"{work}/raw", f"{work}/silver", f"{work}/gold"
     runner.run_until_drained(jobs.ingest_stream(spark, polls_folder, raw_path, f"{work}/raw-checkpoint",
                                                 file_glob=polls_glob, available_now=True))
-    runner.run_until_drained(jobs.clean_stream(spark, raw_path, silver_path, f"{work}/silver-checkpoint",
-                                               available_now=True))
-    silver = read_table(spark, silver_path, CLEAN)
+    runner.run_until_drained(jobs.shared_clean_stream(spark, raw_path, silver_path, f"{work}/silver-checkpoint",
+                                                      available_now=True))
+    silver = daily.read_days(spark, silver_path, CLEAN)
     return publish.publish_gold(summary.hourly_summary(silver), gold_path)
 
 

@@ -9,8 +9,6 @@ on clusters that have them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +25,10 @@ class StreamedTableError(ValueError):
     """A batch write into a table that a stream writes: readers would never see its rows."""
 
 
+class BatchTableError(ValueError):
+    """A stream into a table that a batch job wrote: readers would no longer see the old rows."""
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables (``<root>/<name>.parquet``)."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -38,7 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(path)
+    df = reader.load(standing(spark, path) if fmt == "parquet" else path)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
@@ -47,7 +49,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
     """Schema of the table at ``path``, or None when nothing is stored there yet."""
     try:
-        return spark.read.format(fmt).load(path).schema
+        return spark.read.format(fmt).load(standing(spark, path) if fmt == "parquet" else path).schema
     except AnalysisException:
         return None
 
@@ -67,7 +69,7 @@ def schema_difference(incoming: StructType, stored: StructType) -> dict[str, lis
     }
 
 
-def _files(spark: SparkSession, path: str):
+def storage(spark: SparkSession, path: str):
     """Hadoop's file system for ``path``, and a function making its path objects."""
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), new_path
@@ -75,29 +77,74 @@ def _files(spark: SparkSession, path: str):
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether a table is one file rather than a folder of them."""
-    files, new_path = _files(spark, path)
+    files, new_path = storage(spark, path)
     return files.getFileStatus(new_path(path)).isFile()
 
 
+def refuse_batch_written(spark: SparkSession, path: str) -> None:
+    """Raise if a folder holds files that no stream wrote, since a stream's file log would hide them from readers."""
+    files, new_path = storage(spark, path)
+    if files.exists(new_path(path)) and not files.exists(new_path(f"{path.rstrip('/')}/_spark_metadata")):
+        if any(not f.getPath().getName().startswith(("_", ".")) for f in files.listStatus(new_path(path))):
+            raise BatchTableError(f"{path} has rows that a batch job wrote; stream to another table, or merge into one stored by day")
+
+
 def _refuse_streamed(spark: SparkSession, path: str) -> None:
     """Raise if a stream's file log lists the table's files, since readers then ignore all others."""
-    files, new_path = _files(spark, path)
+    files, new_path = storage(spark, path)
     if files.exists(new_path(f"{path.rstrip('/')}/_spark_metadata")):
         raise StreamedTableError(f"{path} is written by a stream; write its rows through that stream or to another table")
 
 
-def _swap_in(spark: SparkSession, fresh: str, path: str) -> None:
-    """Put the table at ``fresh`` in the place of the one at ``path``, which stays beside it as ``<path>-replaced-<id>``.
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def _beside(path: str) -> tuple[str, str]:
+    """Beside a table: its other version (the last one, or the next while it is written), and where it waits between two renames."""
+    return f"{path.rstrip('/')}-previous", f"{path.rstrip('/')}-moving"
+
+
+def settle(spark: SparkSession, place: str, other: str, moving: str, undo: bool = True) -> None:
+    """Finish an exchange that stopped half way, or undo it, so that a table stands in its place again.
 
-    If the new table can't be moved in, the old one is moved back.
+    Without ``undo`` a version that waits stays where it is, for a job that
+    reads it there and replaces it.
     """
-    files, new_path = _files(spark, path)
-    replaced = f"{path.rstrip('/')}-replaced-{uuid.uuid4().hex}"
-    if files.exists(new_path(path)) and not files.rename(new_path(path), new_path(replaced)):
-        raise OSError(f"{path} could not be moved aside; it is unchanged, and the new table is at {fresh}")
-    if not files.rename(new_path(fresh), new_path(path)):
-        files.rename(new_path(replaced), new_path(path))
-        raise OSError(f"{path} could not be replaced; it is unchanged, and the new table is at {fresh}")
+    files, new_path = storage(spark, place)
+    if files.exists(new_path(moving)):
+        if files.exists(new_path(place)):
+            _rename(files, new_path(moving), new_path(other))
+        elif undo:
+            _rename(files, new_path(moving), new_path(place))
+
+
+def exchange(spark: SparkSession, place: str, other: str, moving: str) -> None:
+    """Put the folder at ``other`` in ``place``, and what stood there at ``other``.
+
+    There is no moment without a whole version: if the process stops between
+    the renames, the old one is at ``moving``, where ``read_table`` finds it
+    and the next write puts it back.
+    """
+    files, new_path = storage(spark, place)
+    if files.exists(new_path(place)):
+        _rename(files, new_path(place), new_path(moving))
+    _rename(files, new_path(other), new_path(place))
+    if files.exists(new_path(moving)):
+        _rename(files, new_path(moving), new_path(other))
+
+
+def standing(spark: SparkSession, path: str, moving: str | None = None) -> str:
+    """Where a table can be read: its path, or where it waits if an exchange stopped half way."""
+    files, new_path = storage(spark, path)
+    moving = moving or _beside(path)[1]
+    return moving if not files.exists(new_path(path)) and files.exists(new_path(moving)) else path
+
+
+def forget_previous(spark: SparkSession, path: str) -> None:
+    """Overwrite the last version, which overwrites keep beside the table, with an empty one."""
+    spark.range(0).write.mode("overwrite").parquet(_beside(path)[0])
 
 
 def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by: list[str] | None = None,
@@ -112,15 +159,16 @@ def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by:
     clustered by those columns (when ``cluster_partitions``) so each folder is
     written by few tasks instead of every task writing a small file to each.
 
-    A Parquet overwrite is written in full beside the table and then swapped
-    in, so ``df`` may read the table it replaces, and a failed write leaves
-    the table as it was. The replaced version stays beside the table (see
-    ``_swap_in``) until its owner deletes it. Parquet tables that a stream
-    writes are refused.
+    A Parquet overwrite is written in full beside the table and then takes its
+    place, so ``df`` may read the table it replaces, and a failed write leaves
+    the table as it was. The replaced version stays at ``<path>-previous``
+    until the next overwrite, which is written there; one job at a time may
+    overwrite a table. Parquet tables that a stream writes are refused.
     """
     mode = mode or "append"
     if fmt == "parquet":
         _refuse_streamed(df.sparkSession, path)
+        settle(df.sparkSession, path, *_beside(path), undo=mode != "overwrite")
     stored = stored_schema(df.sparkSession, path, fmt)
     if stored is not None:
         diff = schema_difference(df.schema, stored)
@@ -146,9 +194,8 @@ def write_table(df: DataFrame, path: str, mode: str | None = None, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if mode == "overwrite" and fmt == "parquet":
-        fresh = f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
-        writer.save(fresh)
-        _swap_in(df.sparkSession, fresh, path)
+        writer.save(_beside(path)[0])
+        exchange(df.sparkSession, path, *_beside(path))
     else:
         writer.save(path)
 

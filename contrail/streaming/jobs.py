@@ -17,6 +17,7 @@ from contrail.functions import flight, time
 from contrail.operators import aircraft
 from contrail.operators import clean as cleaning
 from contrail.schemas import CLEAN, POLL, STATE_VECTOR
+from contrail.sources import daily
 from contrail.sources import polls as poll_ops
 from contrail.streaming import runner, sessions
 
@@ -55,19 +56,35 @@ def ingest_log_stream(spark: SparkSession, polls_folder: str, log_path: str, che
 def clean_stream(spark: SparkSession, raw_folder: str, silver_path: str, checkpoint: str,
                  file_glob: str | None = None, max_bytes: int | None = None, max_files: int | None = None,
                  watermark: str | None = None, trigger: str | None = None,
-                 available_now: bool = False) -> StreamingQuery:
+                 available_now: bool = False, fmt: str = "parquet") -> StreamingQuery:
     """Raw table to silver: validate, deduplicate across micro-batches, stamp, append.
 
     Without ``watermark`` every key ever emitted stays in the state store, so
     a later copy is never emitted again, however late. With a watermark (for
     example ``"10 minutes"`` on position time) state is bounded and rows
     behind the watermark are dropped. ``max_bytes`` caps each micro-batch's
-    input on the reader side.
+    input on the reader side. Both tables are stored in the format ``fmt``.
     """
     runner.use_rocksdb_state(spark)
-    raw = runner.stream_table(spark, raw_folder, STATE_VECTOR, file_glob, max_bytes=max_bytes, max_files=max_files)
+    raw = runner.stream_table(spark, raw_folder, STATE_VECTOR, file_glob, max_bytes=max_bytes, max_files=max_files, fmt=fmt)
     return runner.append_to_files(cleaning.clean(raw, watermark=watermark), silver_path, checkpoint,
-                                  trigger, available_now)
+                                  trigger, available_now, fmt=fmt)
+
+
+def shared_clean_stream(spark: SparkSession, raw_folder: str, silver_path: str, checkpoint: str,
+                        file_glob: str | None = None, max_files: int | None = None, trigger: str | None = None,
+                        available_now: bool = False) -> StreamingQuery:
+    """Raw table to a silver table stored by day, to which batch jobs write as well.
+
+    Every micro-batch is merged: it adds one row for each report key that
+    the table does not hold, whoever wrote it. The table itself is the memory
+    of what was seen, so no state is kept, late reports are taken however
+    late, and a micro-batch replayed after a failure adds nothing.
+    """
+    raw = runner.stream_table(spark, raw_folder, STATE_VECTOR, file_glob, max_files=max_files)
+    writer = (raw.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: daily.merge_reports(batch, silver_path)))
+    return runner.with_trigger(writer, trigger, available_now).start()
 
 
 def _silver(spark: SparkSession, folder: str, file_glob: str | None, max_files: int | None) -> DataFrame:

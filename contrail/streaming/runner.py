@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
+from contrail.sources.tables import refuse_batch_written
+
 log = logging.getLogger("contrail.streaming")
 
 # The cleaning stream's micro-batch interval.
@@ -38,16 +40,23 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_ROCKSDB_CHANGELOG, "true")
 
 
+# Formats that are plain files: a stream of them needs a schema. Others, such as delta, carry their own.
+FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
+
+
 def stream_table(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                  max_bytes: int | None = None, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A folder of table files as a stream: existing files first, then new arrivals.
 
     ``max_bytes`` caps the input of one micro-batch (always at least one
     file); ``max_files`` caps the number of files. Only one of them may be set.
+    Tables of a format that carries its own schema are read by that.
     """
     if max_bytes and max_files:
         raise ValueError("set either max_bytes or max_files, not both")
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt)
+    if fmt in FILE_FORMATS:
+        reader = reader.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_bytes:
@@ -57,7 +66,7 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType, file_glob
     return reader.load(folder)
 
 
-def _with_trigger(writer, trigger: str | None, available_now: bool):
+def with_trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
@@ -65,12 +74,17 @@ def _with_trigger(writer, trigger: str | None, available_now: bool):
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
                     available_now: bool = False, name: str | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Append a stream to a table folder, exactly once (the file sink's commit log)."""
+    """Append a stream to a table folder, exactly once (the file sink's commit log).
+
+    A folder that a batch job filled is refused, because the log would hide its rows.
+    """
+    if fmt in FILE_FORMATS:
+        refuse_batch_written(df.sparkSession, path)
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger, available_now).start()
+    return with_trigger(writer, trigger, available_now).start()
 
 
 def upsert_log_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -99,7 +113,7 @@ def upsert_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None
     """Run an aggregating stream whose updated rows are upserted into a change-log table."""
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(upsert_log_sink(path)))
-    return _with_trigger(writer, trigger, available_now).start()
+    return with_trigger(writer, trigger, available_now).start()
 
 
 def run_until_drained(query: StreamingQuery) -> list[dict]:

@@ -6,12 +6,15 @@ import pytest
 
 from compare import assert_same_rows
 from contrail import schemas
-from contrail.operators import aircraft, clean, enrich, models, quality, spatial, summary, tracks
+from contrail.operators import aircraft, clean, enrich, models, position_loss, quality, spatial, summary, tracks
 from contrail.plans import publish, reports, streams
 from contrail.sources import polls
 from contrail.streaming import jobs as stream_jobs
 
 CASES = {
+    "gold_change_feed": (reports.gold_change_feed_job, summary.GOLD_CHANGE_FEED_SQL),
+    "silver_reconciliation": (reports.silver_reconciliation_job, quality.RECONCILIATION_SQL),
+    "position_loss_map": (reports.position_loss_map_job, position_loss.POSITION_LOSS_MAP_SQL),
     "receiver_gaps": (reports.receiver_gaps_job, aircraft.RECEIVER_GAPS_SQL),
     "flight_phase_durations": (reports.flight_phase_durations_job, tracks.FLIGHT_PHASE_DURATIONS_SQL),
     "country_normalised_summary": (reports.country_normalised_summary_job, summary.COUNTRY_NORMALISED_SUMMARY_SQL),
