@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -55,8 +56,14 @@ class ByteBpe:
         self.halves = cache(self._halves)
         self.edge = cache(self._edge)
         self.joined = cache(self._joined)
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        # Words met lately and their ids as bytes of int32, which join faster than lists.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.all_bytes = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.lengths = np.array([len(token) for token in self.bytes_of])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        digits = [b"%d " % token for token in range(len(self.bytes_of))]
+        self.spelled = np.array(digits, f"S{len(digits[-1])}").view(np.uint8).reshape(len(digits), -1)
         self._forget()
 
     def _forget(self) -> None:
@@ -100,25 +107,28 @@ class ByteBpe:
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte, and the tokens that this settles."""
-        text = self.pending[state] + bytes((byte,))
-        before = self.open[state]
-        for start, path in before:
-            token = self.ranks.get(text[start:])
-            if token is not None and (path[-1] < 0 or not self.joined(path[-1], token)):
-                ended = (*path, token)
-                break
-        still = [(start, path) for start, path in before if text[start:] in self.openings]
+        text, ended, still = self.pending[state] + bytes((byte,)), None, []
+        for way in self.open[state]:
+            start, path = way
+            piece = text[start:]
+            if piece in self.openings:
+                still.append(way)
+            if ended is None and (token := self.ranks.get(piece)) is not None and (path[-1] < 0 or not self.joined(path[-1], token)):
+                ended = *path, token
         shared = len(ended)
         for _, path in still:
             while path[:shared] != ended[:shared]:
                 shared -= 1
+        still.append((len(text), ended))
         settled = ended[1:shared]
-        cut = sum(len(self.bytes_of[token]) for token in settled)
-        key = ended[shared - 1], text[cut:]
+        if settled:
+            cut = sum(len(self.bytes_of[token]) for token in settled)
+            text, still = text[cut:], [(start - cut, path[shared - 1:]) for start, path in still]
+        key = ended[shared - 1], text
         after = self.numbers.setdefault(key, len(self.pending))
         if after == len(self.pending):
-            self.pending.append(key[1])
-            self.open.append(tuple((start - cut, path[shared - 1:]) for start, path in (*still, (len(text), ended))))
+            self.pending.append(text)
+            self.open.append(tuple(still))
         self.moves[state << 8 | byte] = after, settled
         return after, settled
 
@@ -135,7 +145,11 @@ class ByteBpe:
         return ids
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text; no special tokens.
+        """Token ids of a text; no special tokens."""
+        return self.ids(text).tolist()
+
+    def ids(self, text: str) -> np.ndarray:
+        """The same as an array.
 
         The split pattern always cuts before a space, and around a line break,
         that stands alone between other characters. Texts with no other white
@@ -144,31 +158,40 @@ class ByteBpe:
         plain = text == text.strip() and not any(map(text.__contains__, UNEVEN_SPACE))
         words = (text.replace(" ", MARK + " ").replace("\n", MARK + "\n" + MARK).split(MARK) if plain
                  else SPLIT.findall(text))
-        ids, recent = [], self.recent
-        for word in words:
-            ids += recent.get(word) or self._word(word)
+        long = []
+        for word in set(words).difference(self.recent):
+            self.recent[word] = self._word(word)
+            if len(word) > KEPT_LENGTH:
+                long.append(word)
+        ids = np.frombuffer(b"".join(map(self.recent.__getitem__, words)), np.int32)
+        for word in long:
+            del self.recent[word]
+        if len(self.recent) > self.kept_words:
+            self.older, self.recent = self.recent, {}
         return ids
 
-    def _word(self, word: str) -> list[int]:
-        """Tokens of a word not met lately, from those of its pieces, and a note of them.
+    def _word(self, word: str) -> bytes:
+        """Tokens of a word not met lately, from those of its pieces.
 
-        Notes live in two halves; when the newer is full it becomes the older,
-        so frequent words are never forgotten and memory stays bounded.
+        Notes of words live in two halves; when the newer is full it becomes
+        the older, so frequent words are never forgotten and memory stays bounded.
         """
-        if len(self.recent) > self.kept_words:
-            self.older = dict(self.recent)
-            self.recent.clear()
-        tokens = self.older.get(word)
-        if tokens is None:
-            pieces = SPLIT.findall(word)
-            tokens = (self.encode_piece(word.encode()) if len(pieces) == 1 else
-                      [token for piece in pieces for token in self.recent.get(piece) or self._word(piece)])
-        if len(word) <= KEPT_LENGTH:
-            self.recent[word] = tokens
-        return tokens
+        known = self.older.get(word)
+        if known is None:
+            known = b"".join(self.recent.get(piece) or self.older.get(piece) or np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+                             for piece in SPLIT.findall(word))
+        return known
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+        ids = np.asarray(ids, np.int64)
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        return self.all_bytes[np.repeat(self.starts[ids] + lengths - ends, lengths) + np.arange(lengths.sum())].tobytes()
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The ids in decimal, with a space between them."""
+        digits = self.spelled[ids]
+        return digits[digits > 0].tobytes()[:-1]
 
     def decode(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """Text of chunks of ids as they come; characters cut by a token border wait for their last byte."""
@@ -195,9 +218,14 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts. Python looks for reference cycles between parts only: a codec makes none, and has many objects."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
+            gc.disable()
+            try:
+                yield batch.slice(at, ROWS_AT_ONCE)
+            finally:
+                gc.enable()
 
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, kept_moves: int = FEWER_MOVES) -> DataFrame:
@@ -212,7 +240,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, kept_moves:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(ranks.value, kept_moves)
         for part in _slices(batches):
-            ids = [np.array(bpe.encode(t.as_py()), np.int32) for t in part["text"]]
+            ids = [bpe.ids(t.as_py()) for t in part["text"]]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([part["doc_id"], tokens], ["doc_id", "token_ids"])
@@ -244,14 +272,13 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(ranks.value)
-        spelled = [b"%d" % token for token in range(len(bpe.bytes_of))]
         for part in _slices(batches):
             counts, ids_hex, text_hex = [], [], []
             for text in part["text"]:
-                ids = bpe.encode(text.as_py())
+                ids = bpe.ids(text.as_py())
                 counts.append(len(ids))
-                ids_hex.append(hashlib.sha256(b" ".join(map(spelled.__getitem__, ids))).hexdigest())
-                text_hex.append(hashlib.sha256(bpe.decode_bytes(ids)).hexdigest())
+                ids_hex.append(hashlib.sha256(bpe.spell(ids)).hexdigest())
+                text_hex.append(hashlib.sha256("".join(bpe.decode([ids])).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_hex, pa.string()),
                                               pa.array(text_hex, pa.string())],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
