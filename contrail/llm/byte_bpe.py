@@ -17,6 +17,7 @@ import codecs
 import gc
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
 
@@ -34,6 +35,7 @@ ROWS_AT_ONCE = 500
 # What a worker remembers at most, in transducer moves: about 500 MB, or 200 MB where it shares its executor with other work.
 KEPT_MOVES, FEWER_MOVES = 800_000, 250_000
 KEPT_LENGTH = 40
+HEAD = 4
 MARK = "\x1f"
 # White space that may be more than a single space or line break: runs of them, and all other kinds.
 UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
@@ -70,6 +72,7 @@ class ByteBpe:
         """Start the transducer anew, with the state before any byte."""
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # state and byte -> next state, settled tokens
         self.numbers = {(-1, b""): 0}                            # (last settled token, bytes after it) -> state
+        self.heads: dict[bytes, tuple[int, tuple[int, ...]]] = {}  # first bytes of a piece -> state, settled tokens
         self.pending = [b""]
         self.open = [((0, (-1,)),)]  # per state: (where a token may start, last settled token and those up to there)
 
@@ -132,10 +135,21 @@ class ByteBpe:
         self.moves[state << 8 | byte] = after, settled
         return after, settled
 
+    def _head(self, start: bytes) -> tuple[int, tuple[int, ...]]:
+        """The state after the first bytes of a piece, and the tokens settled by then: one step where many pieces take several."""
+        state, ids = 0, ()
+        for byte in start:
+            state, settled = self.moves.get(state << 8 | byte) or self._move(state, byte)
+            ids += settled
+        self.heads[start] = state, ids
+        return state, ids
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
-        state, ids, moves = 0, [], self.moves
-        for byte in piece:
+        moves, start = self.moves, piece[:HEAD]
+        state, ids = self.heads.get(start) or self._head(start)
+        ids = [*ids]
+        for byte in piece[HEAD:]:
             state, settled = moves.get(state << 8 | byte) or self._move(state, byte)
             if settled:
                 ids += settled
@@ -178,7 +192,10 @@ class ByteBpe:
         """
         known = self.older.get(word)
         if known is None:
-            known = b"".join(self.recent.get(piece) or self.older.get(piece) or np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+            # A run of letters is one match of the split pattern, with or without the space before it.
+            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+                return array("i", self.encode_piece(word.encode())).tobytes()
+            known = b"".join(self.recent.get(piece) or self.older.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
                              for piece in SPLIT.findall(word))
         return known
 
