@@ -94,6 +94,20 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return labelled.filter(F.col("reject_reason").isNotNull())
 
 
+def repair(raw: DataFrame) -> DataFrame:
+    """Raw rows with the faults mended that have one obvious repair.
+
+    White space around the aircraft id goes, a longitude beyond 180 degrees
+    is turned back by whole turns, and a negative altitude becomes unknown.
+    """
+    lon, altitude = F.col("longitude"), F.col("baro_altitude")
+    beyond = (F.abs(lon) > 180) & (F.abs(lon) < float("inf"))
+    return raw.withColumns({
+        "icao24": F.regexp_replace("icao24", r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""),
+        "longitude": F.when(beyond, F.pmod(lon + 180, F.lit(360.0)) - 180).otherwise(lon),
+        "baro_altitude": F.when(altitude < 0, None).otherwise(altitude)})
+
+
 def rejection_counts(raw: DataFrame) -> DataFrame:
     """Rows removed by each cleaning step, in order, plus input and kept totals.
 

@@ -9,10 +9,13 @@ they are small at run time and shuffles them otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import flight, time
+from contrail.operators import tracks
 
 
 def altitude_gap_fill(clean: DataFrame) -> DataFrame:
@@ -41,6 +44,54 @@ def altitude_gap_fill(clean: DataFrame) -> DataFrame:
                          (F.col("a") + F.col("b") * F.col("geo_altitude")).alias("predicted_baro_altitude"))
 
 
+# Descending reports are compared by the time their altitude would last, in steps of half a doubling, up to a day.
+STEPS_PER_DOUBLING = 2
+LONGEST_DESCENT = 86_400
+
+
+def _descents(clean: DataFrame, gap_seconds: int = tracks.FLIGHT_GAP_SECONDS) -> DataFrame:
+    """Airborne descending reports of flights that were seen to land, with the seconds until then.
+
+    ``step`` says how long the altitude would last at the rate at which the
+    aircraft sank since its last report; if that shows no sinking, at the
+    rate it reports. Where a flight ends is looked up by aircraft and time
+    bucket, so a flight with very many reports is no hot key.
+    """
+    ends = (tracks.flight_ends(clean, gap_seconds).where("last.on_ground")
+            .select("icao24", "flight_start", F.col("last.time_position").alias("landed_at")))
+    landed = tracks.bucket_flight_starts(clean, gap_seconds).join(ends, ["icao24", "flight_start"]).drop("flight_start")
+    number = lambda name: F.when(~F.isnan(name), F.col(name))
+    rows = clean.select("icao24", "time_position", "last_contact", "on_ground", "vertical_rate",
+                        F.coalesce(number("baro_altitude"), number("geo_altitude")).alias("altitude"))
+    rows = (tracks.with_previous(rows, ["altitude"], bucket_seconds=gap_seconds).join(landed, ["icao24", "_bucket"])
+            .where(~F.col("on_ground") & (F.col("vertical_rate") < -1)))
+    passed = F.col("time_position") - F.col("prev_time_position")
+    sunk = F.when((passed > 0) & (passed < gap_seconds), (F.col("prev_altitude") - F.col("altitude")) / F.nullif(passed, F.lit(0)))
+    lasts = F.col("altitude") / F.when(sunk > 0, sunk).otherwise(-F.col("vertical_rate"))
+    step = F.floor(F.log2(F.greatest(F.least(lasts, F.lit(float(LONGEST_DESCENT))), F.lit(1.0))) * STEPS_PER_DOUBLING)
+    return rows.select("icao24", "time_position", "last_contact", "landed_at", F.when(lasts.isNotNull(), step).otherwise(-1).alias("step"),
+                       (F.col("landed_at") - F.col("time_position")).alias("seconds_to_landing"))
+
+
+def landing_time_model(clean: DataFrame, learn_until: dt.datetime = dt.datetime(2026, 6, 6)) -> DataFrame:
+    """Seconds until each descending aircraft lands, predicted from flights that had landed before ``learn_until`` (UTC).
+
+    The prediction is the median of earlier descents whose altitude would
+    have lasted about as long, or of all where there was none. It needs only
+    the report and the one before it.
+    """
+    reports = _descents(clean)
+    learning = F.col("landed_at") < int(learn_until.replace(tzinfo=dt.timezone.utc).timestamp())
+    middle = F.percentile_approx("seconds_to_landing", 0.5, 1000)
+    known = reports.where(learning)
+    of_all = known.agg(middle).first()[0]
+    # The steps bound this table to a few dozen rows.
+    by_step = known.groupBy("step").agg(middle.alias("of_step"))
+    return (reports.where(~learning).join(F.broadcast(by_step), "step", "left")
+            .select("icao24", "time_position", "last_contact", "seconds_to_landing",
+                    F.coalesce("of_step", F.lit(of_all)).cast("double").alias("predicted_seconds")))
+
+
 ANOMALY_FEATURES = {"velocity": "z_velocity", "baro_altitude": "z_altitude", "vertical_rate": "z_vertical_rate"}
 
 

@@ -108,6 +108,36 @@ def flight_segments(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) ->
                     F.col("airborne_reports").cast("bigint")))
 
 
+def flight_ends(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) -> DataFrame:
+    """One row per flight: its first and its last report (``first``, ``last``) and its number of airborne ones.
+
+    Like the flights themselves, these follow from one small row per aircraft
+    and bucket; reports are not shuffled.
+    """
+    report = F.struct("time_position", "last_contact", "on_ground", "latitude", "longitude")
+    per_bucket = (with_bucket(clean.filter(F.col("time_position").isNotNull()), gap_seconds).groupBy("icao24", "_bucket")
+                  .agg(F.min(report).alias("first"), F.max(report).alias("last"), F.count_if(~F.col("on_ground")).alias("air")))
+    by_bucket = Window.partitionBy("icao24").orderBy("_bucket")
+    since = F.col("first.time_position") - F.lag("last.time_position").over(by_bucket)
+    starts = per_bucket.withColumn("_start", F.when(since.isNull() | (since >= gap_seconds), F.col("first.time_position")))
+    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (starts.withColumn("flight_start", F.max("_start").over(so_far)).groupBy("icao24", "flight_start")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("air").alias("airborne_reports")))
+
+
+def origin_destination_flows(clean: DataFrame) -> DataFrame:
+    """Flights, aircraft and median minutes between the one-degree cells where flights took off and landed.
+
+    Only flights seen from ground to ground count; of the others one end is unknown.
+    """
+    flights = flight_ends(clean).where("first.on_ground AND last.on_ground AND airborne_reports > 0")
+    cells = {f"{way}_{axis}": cell(F.col(f"{end}.{name}")) for way, end in (("from", "first"), ("to", "last"))
+             for axis, name, cell in (("lat", "latitude", flight.lat_cell), ("lon", "longitude", flight.lon_cell))}
+    return flights.groupBy(*(cell.alias(name) for name, cell in cells.items())).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_distinct("icao24").alias("aircraft"),
+        (F.median(F.col("last.time_position") - F.col("first.time_position")) / 60).alias("median_minutes"))
+
+
 def callsign_history(clean: DataFrame) -> DataFrame:
     """Periods during which each aircraft flew under one (trimmed) callsign.
 
@@ -144,7 +174,7 @@ def callsign_history(clean: DataFrame) -> DataFrame:
             .select("icao24", "callsign", "valid_from", "valid_to", "reports", "is_current"))
 
 
-def _bucket_flight_starts(clean: DataFrame, gap_seconds: int) -> DataFrame:
+def bucket_flight_starts(clean: DataFrame, gap_seconds: int) -> DataFrame:
     """Per (aircraft, bucket no wider than ``gap_seconds``): the start of the flight its reports belong to."""
     per_bucket = (with_bucket(clean.filter(F.col("time_position").isNotNull()), gap_seconds)
                   .groupBy("icao24", "_bucket")
@@ -169,7 +199,7 @@ def flight_phase_durations(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECON
     """
     rows = clean.select("icao24", "time_position", "last_contact", flight.flight_phase().alias("phase"))
     prev = with_previous(rows, ["phase"], bucket_seconds=gap_seconds)
-    flights = _bucket_flight_starts(clean, gap_seconds)
+    flights = bucket_flight_starts(clean, gap_seconds)
     span = F.col("time_position") - F.col("prev_time_position")
     within = F.col("prev_time_position").isNotNull() & (span < gap_seconds)
     timed = prev.join(flights, ["icao24", "_bucket"]).withColumn("_d", F.when(within, span).otherwise(0))
@@ -194,6 +224,33 @@ def track_distance(clean: DataFrame) -> DataFrame:
                  (F.coalesce(F.sum(leg), F.lit(0.0)) / 1000.0).alias("distance_km")))
 
 
+# Airline callsigns are three letters and a flight number.
+OPERATOR = r"^ *([A-Za-z]{3})[0-9]"
+
+
+def operator_daily_report(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) -> DataFrame:
+    """Flights, aircraft, hours and distance flown per airline and UTC day of departure.
+
+    A flight belongs to the airline that the first telling callsign among its
+    reports names; flights without one are left out. Reports are shuffled once
+    and summed up per aircraft and bucket before flights are put together.
+    """
+    operator = F.upper(F.nullif(F.regexp_extract("callsign", OPERATOR, 1), F.lit("")))
+    rows = clean.select("icao24", "time_position", "last_contact", "latitude", "longitude", operator.alias("operator"))
+    prev = with_previous(rows, ["latitude", "longitude"], bucket_seconds=gap_seconds)
+    leg = F.when(F.col("time_position") - F.col("prev_time_position") < gap_seconds,
+                 flight.haversine_m("prev_latitude", "prev_longitude", "latitude", "longitude"))
+    named = F.when(F.col("operator").isNotNull(), F.struct("time_position", "last_contact", "operator"))
+    parts = prev.groupBy("icao24", "_bucket").agg(F.sum(leg).alias("metres"), F.min(named).alias("named"), F.max("time_position").alias("until"))
+    flights = (parts.join(bucket_flight_starts(clean, gap_seconds), ["icao24", "_bucket"]).groupBy("icao24", "flight_start")
+               .agg(F.sum("metres").alias("metres"), F.min("named").alias("named"), F.max("until").alias("until"))
+               .where(F.col("named").isNotNull()))
+    return flights.groupBy(F.col("named.operator").alias("operator"), time.utc_date("flight_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_distinct("icao24").alias("aircraft"),
+        (F.sum(F.col("until") - F.col("flight_start")) / 3600).alias("hours"),
+        (F.coalesce(F.sum("metres"), F.lit(0.0)) / 1000).alias("distance_km"))
+
+
 def phase_transitions(clean: DataFrame, gap_seconds: int = FLIGHT_GAP_SECONDS) -> DataFrame:
     """How often consecutive reports (less than ``gap_seconds`` apart) switch flight phase."""
     rows = clean.select("icao24", "time_position", "last_contact", flight.flight_phase().alias("phase"))
@@ -281,6 +338,18 @@ SELECT icao24, min(time_position) AS flight_start, max(time_position) AS flight_
 FROM s GROUP BY icao24, f
 """
 
+ORIGIN_DESTINATION_FLOWS_SQL = f"""
+WITH o AS (SELECT *, lag(time_position) OVER ({_ORDER}) AS prev FROM clean_vectors),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_position - prev >= 900 THEN 1 ELSE 0 END)
+                OVER ({_ORDER} ROWS UNBOUNDED PRECEDING) AS f,
+             {sql.lat_cell()} AS la, {sql.lon_cell()} AS lo FROM o),
+e AS (SELECT icao24, list({{'g': on_ground, 'la': la, 'lo': lo}} ORDER BY time_position, last_contact NULLS FIRST) AS rows,
+             max(time_position) - min(time_position) AS seconds, count(*) FILTER (WHERE NOT on_ground) AS air FROM s GROUP BY icao24, f)
+SELECT rows[1].la AS from_lat, rows[1].lo AS from_lon, rows[-1].la AS to_lat, rows[-1].lo AS to_lon, count(*) AS flights,
+       count(DISTINCT icao24) AS aircraft, median(seconds) / 60 AS median_minutes
+FROM e WHERE rows[1].g AND rows[-1].g AND air > 0 GROUP BY 1, 2, 3, 4
+"""
+
 CALLSIGN_HISTORY_SQL = f"""
 WITH r AS (SELECT icao24, time_position, last_contact, trim(callsign) AS cs FROM clean_vectors
            WHERE trim(callsign) <> ''),
@@ -305,6 +374,21 @@ SELECT icao24, day, count(*) AS reports,
 FROM o GROUP BY icao24, day
 """
 
+OPERATOR_DAILY_REPORT_SQL = f"""
+WITH o AS (SELECT *, lag(time_position) OVER ({_ORDER}) AS prev, lag(latitude) OVER ({_ORDER}) AS plat,
+                  lag(longitude) OVER ({_ORDER}) AS plon,
+                  upper(nullif(regexp_extract(trim(callsign, ' '), '^([A-Za-z]{{3}})[0-9]', 1), '')) AS op FROM clean_vectors),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_position - prev >= 900 THEN 1 ELSE 0 END)
+                OVER ({_ORDER} ROWS UNBOUNDED PRECEDING) AS f FROM o),
+e AS (SELECT icao24, min(time_position) AS t0, max(time_position) AS t1,
+             first(op ORDER BY time_position, last_contact NULLS FIRST) FILTER (WHERE op IS NOT NULL) AS operator,
+             sum(CASE WHEN time_position - prev < 900 THEN {sql.haversine('plat', 'plon', 'latitude', 'longitude')} END) AS m
+      FROM s GROUP BY icao24, f)
+SELECT operator, {sql.utc_date('t0')} AS day, count(*) AS flights, count(DISTINCT icao24) AS aircraft,
+       sum(t1 - t0) / 3600 AS hours, coalesce(sum(m), 0) / 1000 AS distance_km
+FROM e WHERE operator IS NOT NULL GROUP BY 1, 2
+"""
+
 PHASE_TRANSITIONS_SQL = f"""
 WITH o AS (SELECT icao24, time_position, {sql.phase()} AS phase,
                   lag({sql.phase()}) OVER ({_ORDER}) AS prev_phase, lag(time_position) OVER ({_ORDER}) AS prev_t

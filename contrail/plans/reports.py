@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aircraft, models, position_loss, quality, sketches, spatial, summary, tracks
+from contrail.operators import aircraft, models, position_loss, quality, simplify, sketches, spatial, summary, tracks
 from contrail.operators import clean as cleaning
 from contrail.operators import enrich as enriching
 from contrail.plans import tables_dir as tables
@@ -327,3 +327,28 @@ def silver_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def position_loss_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where and when aircraft stay in contact but lose their position."""
     return position_loss.position_loss_map(tables.raw(spark, tables_dir))
+
+
+def origin_destination_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, aircraft and median duration between the places where flights took off and landed."""
+    return tracks.origin_destination_flows(tables.silver(spark, tables_dir))
+
+
+def landing_time_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds until each descending aircraft lands, with a prediction learned from earlier flights."""
+    return models.landing_time_model(tables.silver(spark, tables_dir))
+
+
+def simplified_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight's track, thinned to the points that a map needs."""
+    return simplify.simplified_tracks(tables.silver(spark, tables_dir))
+
+
+def operator_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, aircraft, hours and distance flown per airline and UTC day."""
+    return tracks.operator_daily_report(tables.silver(spark, tables_dir))
+
+
+def snapshot_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which aircraft appeared or vanished at each poll of the feed."""
+    return poll_ops.snapshot_changes(tables.polls(spark, tables_dir))

@@ -100,7 +100,7 @@ def _silver_view(spark: SparkSession, tables_dir: str, start, label: str) -> str
 
 def stream_hourly_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _silver_view(spark, tables_dir, jobs.windows_stream, "hourly-windows")
-    return runner.read_upserted(spark, path, ["origin_country", "window_start"])
+    return runner.read_upserted(spark, path, jobs.WINDOW_KEY)
 
 
 def stream_sliding_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_sliding_traffic_job(spark: SparkSession, tables_dir: str) -> DataFram
         return jobs.windows_stream(*args, kind="sliding", **kw)
 
     path = _silver_view(spark, tables_dir, start, "sliding-traffic")
-    return runner.read_upserted(spark, path, ["origin_country", "window_start"])
+    return runner.read_upserted(spark, path, jobs.WINDOW_KEY)
 
 
 def stream_flight_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ def stream_emergency_alerts_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def current_positions_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _silver_view(spark, tables_dir, jobs.positions_stream, "positions")
-    return runner.read_upserted(spark, path, ["icao24"]).select(*CLEAN.fieldNames())
+    runner.compact_upserts(spark, path, jobs.AIRCRAFT_KEY)
+    return read_table(spark, path).select(*CLEAN.fieldNames())
 
 
 def run_end_to_end(spark: SparkSession, polls_folder: str, polls_glob: str | None, work: str) -> DataFrame:

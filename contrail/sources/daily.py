@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from contrail.functions import time
+from contrail.functions import time, validity
 from contrail.operators import clean as cleaning
 from contrail.schemas import CLEAN, REPORT_KEY, STATE_VECTOR
 from contrail.sources import tables
@@ -139,12 +139,16 @@ def merge_reports(raw: DataFrame, path: str, at: dt.datetime | None = None) -> N
     spark = raw.sparkSession
     settle_days(spark, path)
     passing = cleaning.validate(raw.select(*STATE_VECTOR.fieldNames()))
-    new = cleaning.deduplicate(passing)
-    if tables.stored_schema(spark, path) is not None:
-        held = on_days(read_days(spark, path, CLEAN), days_of(passing)).select(*(F.col(k).alias(f"held_{k}") for k in REPORT_KEY))
-        same = [new[k].eqNullSafe(held[f"held_{k}"]) for k in REPORT_KEY]
-        new = new.join(held, same[0] & same[1] & same[2], "left_anti")
-    append_days(cleaning.stamp(new, at), path)
+    append_days(cleaning.stamp(_not_held(cleaning.deduplicate(passing), path, days_of(passing)), at), path)
+
+
+def _not_held(rows: DataFrame, path: str, days: list[dt.date | None]) -> DataFrame:
+    """The rows, all of ``days``, whose report key the cleaned table at ``path`` does not hold."""
+    if tables.stored_schema(rows.sparkSession, path) is None:
+        return rows
+    held = on_days(read_days(rows.sparkSession, path, CLEAN), days).select(*(F.col(k).alias(f"held_{k}") for k in REPORT_KEY))
+    same = [rows[k].eqNullSafe(held[f"held_{k}"]) for k in REPORT_KEY]
+    return rows.join(held, same[0] & same[1] & same[2], "left_anti")
 
 
 def backfill_day(raw: DataFrame, path: str, day: dt.date, at: dt.datetime | None = None) -> None:
@@ -153,6 +157,34 @@ def backfill_day(raw: DataFrame, path: str, day: dt.date, at: dt.datetime | None
     replace_days(cleaning.clean(raw.where(F.col("time_position").between(first, first + 86399)), at), path, [day])
 
 
+def archive_before(spark: SparkSession, path: str, archive_path: str, instant: dt.datetime) -> None:
+    """Move the cleaned rows whose position is older than ``instant`` (UTC) to an archive, also stored by day.
+
+    They are copied first and taken out then. After a failure in between,
+    the next run copies only what the archive lacks.
+    """
+    for table in (path, archive_path):
+        settle_days(spark, table)
+    rows = read_days(spark, path, CLEAN)
+    old = F.col("time_position") < int(instant.replace(tzinfo=dt.timezone.utc).timestamp())
+    days = days_of(rows.where(old))
+    if days:
+        touched = on_days(rows, days).drop(DAY)
+        append_days(_not_held(touched.where(old), archive_path, days), archive_path)
+        replace_days(touched.where(~old), path, days)
+        forget_replaced(spark, path)
+
+
+def recover_rejects(raw: DataFrame, path: str, at: dt.datetime | None = None) -> DataFrame:
+    """Repair the raw rows that cleaning rejects, add those that then pass to the cleaned table, and return them.
+
+    A row is added only if the table lacks its key, so a second run adds none.
+    """
+    at = at or dt.datetime.now(dt.timezone.utc)
+    merge_reports(cleaning.repair(raw.where(~validity.passes_all())), path, at)
+    return read_days(raw.sparkSession, path, CLEAN).where(F.col("ingestion_timestamp") == F.lit(at)).drop(DAY)
+
+
 def compact(spark: SparkSession, path: str, schema: StructType = CLEAN, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite the days that have more files than their size needs; no row changes.
 

@@ -10,10 +10,11 @@ out-of-range or unparseable cell becomes null and the row is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import duckdb_sql as sql
+from contrail.functions.validity import AIRCRAFT_ID_PATTERN
 from contrail.schemas import POLL, STATE_VECTOR, type_spelling
 
 OUTCOMES = ["ok", "empty", "rate_limited", "error", "malformed"]
@@ -46,6 +47,8 @@ def with_outcome(polls: DataFrame) -> DataFrame:
     429 is rate limited and any other non-200 status an error, whatever the
     body. A 200 whose body is not a JSON object, or whose ``states`` is neither
     an array nor null, is malformed; missing, null or empty ``states`` is empty.
+    An object that names a key twice is malformed too: it doesn't say which of
+    the two values is meant.
     """
     status, body = F.col("status_code"), F.col("body")
     # Parsed as the first of two array elements, so that text after the object makes the whole unparseable or too long.
@@ -128,6 +131,29 @@ def coercion_failures(polls: DataFrame) -> DataFrame:
             .select("poll_id", "vector_index", name.alias("field"), F.to_json("cell").alias("raw")))
 
 
+def snapshot_changes(polls: DataFrame) -> DataFrame:
+    """Which aircraft appeared or vanished at each ok poll, compared with the ok poll before.
+
+    ``since`` is the time of the aircraft's previous change. Polls are
+    numbered without their bodies, and an aircraft's presence is a list of
+    those numbers, so a change is a gap in it; no two skies are compared.
+    """
+    vectors = _vectors(polls).select("poll_id", _cell(F.col("_v"), "$[0]", "string").alias("icao24"))
+    seen = vectors.where(F.col("icao24").rlike(AIRCRAFT_ID_PATTERN)).distinct()
+    in_order = Window.orderBy("requested_at", "poll_id")
+    numbered = (with_outcome(polls).where("outcome = 'ok'").select("poll_id", "requested_at")
+                .withColumn("number", F.row_number().over(in_order)))
+    visits = Window.partitionBy("icao24").orderBy("number")
+    present = seen.join(numbered, "poll_id").select(
+        "icao24", "number", F.lag("number").over(visits).alias("before"), F.lead("number").over(visits).alias("after"))
+    changes = present.select("icao24", F.inline(F.array_compact(F.array(
+        F.when(F.coalesce(F.col("before") != F.col("number") - 1, F.lit(True)), F.struct("number", F.lit("appeared").alias("change"))),
+        F.when(F.coalesce(F.col("after") != F.col("number") + 1, F.lit(True)),
+               F.struct((F.col("number") + 1).alias("number"), F.lit("vanished").alias("change")))))))
+    return (changes.join(numbered, "number")  # an aircraft still there at the last poll has not vanished
+            .select("poll_id", "requested_at", "icao24", "change", F.lag("requested_at").over(visits).alias("since")))
+
+
 def _utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding an instant, without the session time zone."""
     s = F.unix_seconds(ts)

@@ -22,6 +22,10 @@ from contrail.sources import polls as poll_ops
 from contrail.streaming import runner, sessions
 
 
+# Keys of the tables that streams upsert.
+WINDOW_KEY, AIRCRAFT_KEY = ["origin_country", "window_start"], ["icao24"]
+
+
 def ingest_stream(spark: SparkSession, polls_folder: str, raw_path: str, checkpoint: str,
                   file_glob: str | None = None, max_files: int | None = None, trigger: str | None = None,
                   available_now: bool = False) -> StreamingQuery:
@@ -152,7 +156,7 @@ def windows_stream(spark: SparkSession, silver_folder: str, table_path: str, che
     runner.use_rocksdb_state(spark)
     silver = _silver(spark, silver_folder, file_glob, max_files)
     view = hourly_windows(silver) if kind == "hourly" else sliding_traffic(silver)
-    return runner.upsert_stream(view, table_path, checkpoint, trigger, available_now)
+    return runner.upsert_stream(view, table_path, checkpoint, WINDOW_KEY, trigger, available_now)
 
 
 def sessions_stream(spark: SparkSession, silver_folder: str, table_path: str, checkpoint: str,
@@ -160,17 +164,16 @@ def sessions_stream(spark: SparkSession, silver_folder: str, table_path: str, ch
                     available_now: bool = False, watermark: str | None = None) -> StreamingQuery:
     """Keep the table of per-aircraft sessions current; a late report merges the sessions it bridges.
 
-    Without ``watermark`` no report is ever too late: a stateful operator
-    keeps each aircraft's sessions and upserts only the sessions each batch
-    changes (with tombstones for merged-away ones) into a change log, read
-    with ``read_sessions``. With ``watermark`` (for example ``"6 hours"``)
+    Without ``watermark`` no report is ever too late: the stream upserts the
+    time buckets that each batch changes, and ``read_sessions`` puts the
+    sessions together. With ``watermark`` (for example ``"6 hours"``)
     Spark's session windows append sessions once the watermark passes their
     end, with state bounded by the watermark and later reports dropped.
     """
     runner.use_rocksdb_state(spark)
     silver = _silver(spark, silver_folder, file_glob, max_files)
     if watermark is None:
-        return runner.upsert_stream(sessions.session_changes(silver), table_path, checkpoint, trigger,
+        return runner.upsert_stream(sessions.session_buckets(silver), table_path, checkpoint, sessions.BUCKET_KEY, trigger,
                                     available_now)
     timed = silver.withColumn("_wm", time.utc_timestamp("time_position")).withWatermark("_wm", watermark)
     return runner.append_to_files(flight_sessions(timed, event_col="_wm"), table_path, checkpoint,
@@ -181,7 +184,7 @@ def read_sessions(spark: SparkSession, table_path: str, watermarked: bool = Fals
     """The session table written by ``sessions_stream``."""
     if watermarked:
         return spark.read.parquet(table_path)
-    return sessions.current_sessions(runner.read_upserted(spark, table_path, ["icao24", "session_start"]))
+    return sessions.current_sessions(runner.read_upserted(spark, table_path, sessions.BUCKET_KEY))
 
 
 def alerts_stream(spark: SparkSession, silver_folder: str, alerts_path: str, checkpoint: str,
@@ -199,7 +202,7 @@ def positions_stream(spark: SparkSession, silver_folder: str, table_path: str, c
     """Upsert each aircraft's newest report into a current-positions table as silver rows arrive."""
     runner.use_rocksdb_state(spark)
     view = aircraft.latest_positions(_silver(spark, silver_folder, file_glob, max_files))
-    return runner.upsert_stream(view, table_path, checkpoint, trigger, available_now)
+    return runner.upsert_stream(view, table_path, checkpoint, AIRCRAFT_KEY, trigger, available_now)
 
 
 # Reference SQL (DuckDB, over the silver table as view ``clean_vectors``) for

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import StructType
 
-from contrail.sources.tables import refuse_batch_written
+from contrail.sources.tables import read_table, refuse_batch_written, write_table
 
 log = logging.getLogger("contrail.streaming")
 
@@ -87,32 +87,47 @@ def append_to_files(df: DataFrame, path: str, checkpoint: str, trigger: str | No
     return with_trigger(writer, trigger, available_now).start()
 
 
-def upsert_log_sink(path: str) -> Callable[[DataFrame, int], None]:
+# Micro-batches after which a change log is cut down to the latest row of each key.
+COMPACT_EVERY = 100
+
+
+def upsert_log_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that appends each batch's updated rows, tagged with the batch id.
 
     The folder is a change log: ``read_upserted`` returns the latest version
     of every key. A replayed batch after a failure writes the same batch id
-    again, which the reader collapses, so the table stays exactly-once.
+    again, which the reader collapses, so the table stays exactly-once. Every
+    ``COMPACT_EVERY`` batches the log is compacted, so it never holds more
+    than the table and the changes since.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        write_table(batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")), path)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_upserts(batch.sparkSession, path, keys)
 
     return write
 
 
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
+    latest = F.max_by(F.struct(*log.columns), F.col("_batch_id"))
+    return log.groupBy(*keys).agg(latest.alias("r")).select(*(F.col(f"r.{c}").alias(c) for c in log.columns))
+
+
+def compact_upserts(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Rewrite a change log to one row per key. No stream may be writing to it elsewhere."""
+    write_table(_latest(read_table(spark, path), keys), path, mode="overwrite")
+
+
 def read_upserted(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current table of an upsert change log: each key's row from its latest batch."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != "_batch_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_batch_id"))
-    return log.groupBy(*keys).agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    return _latest(read_table(spark, path), keys).drop("_batch_id")
 
 
-def upsert_stream(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
+def upsert_stream(df: DataFrame, path: str, checkpoint: str, keys: list[str], trigger: str | None = None,
                   available_now: bool = False, output_mode: str = "update") -> StreamingQuery:
-    """Run an aggregating stream whose updated rows are upserted into a change-log table."""
+    """Run an aggregating stream whose updated rows are upserted by ``keys`` into a change-log table."""
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_log_sink(path)))
+              .foreachBatch(upsert_log_sink(path, keys)))
     return with_trigger(writer, trigger, available_now).start()
 
 

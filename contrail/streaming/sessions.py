@@ -1,85 +1,37 @@
-"""Per-aircraft flight sessions kept current by a custom stateful operator.
+"""Per-aircraft flight sessions kept current without a watermark.
 
-Spark's session windows cannot emit only changed sessions (update mode is not
-supported for them), so without a watermark every trigger would have to
-rewrite every session ever seen. This operator keeps each aircraft's sessions
-in the state store (one short list per aircraft: one entry per session) and,
-per micro-batch, merges the new reports of the aircraft seen in it. It emits
-only sessions that changed, plus a tombstone for each session a late report
-merged away, so a trigger's output is proportional to its input.
+The stream keeps one small row per aircraft and time bucket: first and last
+report time and their number. Buckets are no wider than the gap that ends a
+session, so all reports of a bucket belong to one session, and a trigger
+changes only the buckets that it has reports for. Sessions are put together
+from the buckets when the table is read, so a late report needs no merging.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from contrail.functions import time
-
-SESSION_CHANGES = ("icao24 STRING, session_start BIGINT, session_last BIGINT, reports BIGINT, "
-                   "deleted BOOLEAN")
-
-
-def session_merger(gap_seconds: int) -> StatefulProcessor:
-    """A processor that merges each aircraft's new report times into its stored sessions.
-
-    A session is a maximal run of reports whose consecutive times are less
-    than ``gap_seconds`` apart; stored sessions are (start, last report,
-    reports). New reports are grouped into runs with numpy, then runs and
-    stored sessions are merged in time order. The class is built here so
-    executors receive it by value and need only pandas and numpy.
-    """
-
-    class SessionMerger(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.sessions = handle.getListState("sessions", "start LONG, last LONG, reports LONG")
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-            import numpy as np
-            import pandas
-
-            times = np.sort(np.concatenate([pdf["t"].to_numpy(dtype="int64") for pdf in rows]))
-            if times.size == 0:
-                return
-            runs = np.split(times, np.flatnonzero(np.diff(times) >= gap_seconds) + 1)
-            stored = [(int(r[0]), int(r[1]), int(r[2])) for r in self.sessions.get()]
-            merged: list[tuple[int, int, int]] = []
-            for start, last, n in sorted(stored + [(int(r[0]), int(r[-1]), int(r.size)) for r in runs]):
-                if merged and start - merged[-1][1] < gap_seconds:
-                    s, l, m = merged[-1]
-                    merged[-1] = (s, max(l, last), m + n)
-                else:
-                    merged.append((start, last, n))
-            self.sessions.put(merged)
-            before, starts = set(stored), {s for s, _, _ in merged}
-            out = [(key[0], s, l, n, False) for s, l, n in merged if (s, l, n) not in before]
-            out += [(key[0], s, l, n, True) for s, l, n in stored if s not in starts]
-            if out:
-                yield pandas.DataFrame(out, columns=["icao24", "session_start", "session_last", "reports",
-                                                     "deleted"])
 
-        def close(self) -> None:
-            pass
+from contrail.operators.clean import event_time
 
-    return SessionMerger()
+BUCKET_KEY = ["icao24", "bucket"]
 
 
-def session_changes(silver: DataFrame, gap_seconds: int = 900) -> DataFrame:
-    """Changed sessions and tombstones per micro-batch, from a stream of silver reports."""
-    reports = (silver.filter(time.epoch_in_range("time_position"))
-               .select("icao24", F.col("time_position").alias("t")))
-    return reports.groupBy("icao24").transformWithStateInPandas(
-        statefulProcessor=session_merger(gap_seconds), outputStructType=SESSION_CHANGES,
-        outputMode="Update", timeMode="None")
+def session_buckets(silver: DataFrame, gap_seconds: int = 900) -> DataFrame:
+    """First and last report time and report count per aircraft and bucket, from a stream or table of silver reports."""
+    return (silver.where(F.col("time_position").isNotNull())
+            .groupBy("icao24", F.floor(F.col("time_position") / gap_seconds).alias("bucket"))
+            .agg(F.min("time_position").alias("first_report"), F.max("time_position").alias("last_report"),
+                 F.count(F.lit(1)).alias("reports")))
 
 
-def current_sessions(changes: DataFrame, gap_seconds: int = 900) -> DataFrame:
-    """Sessions from a change log of ``session_changes`` rows read back with each key's latest row."""
-    live = changes.filter(~F.col("deleted"))
-    return live.select("icao24", time.utc_timestamp("session_start").alias("session_start"),
-                       time.utc_timestamp(F.col("session_last") + gap_seconds).alias("session_end"),
-                       "reports")
+def current_sessions(buckets: DataFrame, gap_seconds: int = 900) -> DataFrame:
+    """The sessions of all aircraft; a time that no TIMESTAMP can hold is null."""
+    in_order = Window.partitionBy("icao24").orderBy("bucket")
+    since = F.col("first_report") - F.lag("last_report").over(in_order)
+    opened = buckets.withColumn("opened", F.when(since.isNull() | (since >= gap_seconds), F.col("first_report")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = (opened.withColumn("start", F.max("opened").over(so_far)).groupBy("icao24", "start")
+                .agg((F.max("last_report") + gap_seconds).alias("end"), F.sum("reports").cast("bigint").alias("reports")))
+    instant: dict[str, Column] = {f"session_{name}": event_time(name) for name in ("start", "end")}
+    return sessions.select("icao24", *(time.alias(name) for name, time in instant.items()), "reports")

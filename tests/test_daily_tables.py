@@ -217,3 +217,37 @@ def test_the_cleaning_stream_runs_between_tables_of_another_format(spark, raw):
     assert stored_rows <= set(rows_of(raw, STATE_VECTOR_COLUMNS))
     with pytest.raises(Exception, match="nosuchformat"):
         jobs.clean_stream(spark, landing, path, checkpoint, available_now=True, fmt="nosuchformat")
+
+
+def test_archiving_moves_old_rows_once(spark, silver, stop_at):
+    path, archive = stored(spark, silver), scratch_path(spark, "archive")
+    noon, later = dt.datetime(2026, 6, 4, 12), dt.datetime(2026, 6, 6)
+    older = lambda instant: F.col("time_position") < int(instant.replace(tzinfo=dt.timezone.utc).timestamp())
+    stop_at(1)
+    with pytest.raises(Stopped):
+        daily.archive_before(spark, path, archive, noon)
+    stop_at(None)
+    assert read(spark, path).count() == silver.count()
+    for instant in (noon, noon, later):
+        daily.archive_before(spark, path, archive, instant)
+        assert same_multiset(read(spark, archive), silver.where(older(instant)))
+        assert same_multiset(read(spark, path), silver.where(~older(instant)))
+
+
+def test_rejects_are_repaired_and_added_once(spark, raw):
+    path = scratch_path(spark, "silver")
+    good = raw.where("icao24 = '935226' AND latitude = latitude AND latitude BETWEEN -90 AND 90").limit(1)
+    faulty = good.selectExpr("*", "stack(6, 1, 2, 3, 4, 5, 6) AS n").withColumns({
+        "time_position": F.lit(1_780_300_800) + F.col("n"),
+        "icao24": F.when(F.col("n") == 1, " \tABCDEF\n").when(F.col("n") == 5, "abc def").otherwise("abcdef"),
+        "longitude": F.when(F.col("n") == 2, 190.5).when(F.col("n") == 6, float("inf")).otherwise(10.0),
+        "baro_altitude": F.when(F.col("n") == 3, -5.0).otherwise(7.0)}).drop("n")
+    daily.merge_reports(raw.unionByName(faulty), path)
+    before = rows_of(read(spark, path))
+    added = daily.recover_rejects(raw.unionByName(faulty), path)
+    mine = {r.time_position - 1_780_300_800: (r.icao24, r.longitude, r.baro_altitude) for r in added.where("lower(icao24) = 'abcdef'").collect()}
+    assert mine == {1: ("ABCDEF", 10.0, 7.0), 2: ("abcdef", -169.5, 7.0), 3: ("abcdef", 10.0, None)}
+    after = rows_of(read(spark, path))
+    assert set(before) < set(after) and len(after) == len(before) + added.count()
+    assert clean.validate(added).count() == added.count() == added.select(*REPORT_KEY).distinct().count()
+    assert daily.recover_rejects(raw.unionByName(faulty), path).count() == 0

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.plans import publish, reports
+from contrail.plans import publish, reports, tables_dir
 from contrail.schemas import POLL, STATE_VECTOR_COLUMNS
 from contrail.sources import polls
 
@@ -185,3 +186,29 @@ def test_text_that_only_a_program_reads_as_a_number_is_none(spark):
     body = json.dumps({"time": 1, "states": [[None] * 9 + [cell] for cell in cells]})
     decoded = polls.decode(spark.createDataFrame([_poll(1, 200, body)], POLL)).orderBy("vector_index").collect()
     assert [str(r.velocity) for r in decoded] == ["None", "None", "None", "12.5", "7.0", "nan", "1000.0"]
+
+
+@pytest.mark.parametrize("folder", ["smoke", "odd"])
+def test_snapshot_changes_replay_the_sky(spark, request, folder):
+    landed = tables_dir.polls(spark, request.getfixturevalue(folder))
+    skies = {r.poll_id: set() for r in polls.triage(landed).where("outcome = 'ok'").collect()}
+    for r in polls.decode(landed).select("poll_id", "icao24").collect():
+        if r.icao24 and re.fullmatch("[0-9a-fA-F]{6}", r.icao24):
+            skies[r.poll_id].add(r.icao24)
+    ordered = [(r.requested_at, r.poll_id) for r in landed.select("requested_at", "poll_id").distinct().orderBy("requested_at", "poll_id").collect()
+               if r.poll_id in skies]
+    expected, now, last = set(), set(), {}
+    for at, poll in ordered:
+        for change, some in (("appeared", skies[poll] - now), ("vanished", now - skies[poll])):
+            for icao24 in some:
+                expected.add((poll, at, icao24, change, last.get(icao24)))
+                last[icao24] = at
+        now = skies[poll]
+    found = [tuple(r) for r in polls.snapshot_changes(landed).collect()]
+    assert set(found) == expected and len(found) == len(expected) > 0
+
+
+def test_a_key_named_twice_makes_a_poll_malformed(spark):
+    body = '{"time": 1, "states": [], "states": [["abcdef"]]}'
+    row = spark.createDataFrame([(1, 200, body)], "poll_id long, status_code int, body string")
+    assert polls.triage(row).first().outcome == "malformed"

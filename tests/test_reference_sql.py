@@ -12,6 +12,8 @@ from contrail.sources import polls
 from contrail.streaming import jobs as stream_jobs
 
 CASES = {
+    "operator_daily_report": (reports.operator_daily_report_job, tracks.OPERATOR_DAILY_REPORT_SQL),
+    "origin_destination_flows": (reports.origin_destination_flows_job, tracks.ORIGIN_DESTINATION_FLOWS_SQL),
     "gold_change_feed": (reports.gold_change_feed_job, summary.GOLD_CHANGE_FEED_SQL),
     "silver_reconciliation": (reports.silver_reconciliation_job, quality.RECONCILIATION_SQL),
     "position_loss_map": (reports.position_loss_map_job, position_loss.POSITION_LOSS_MAP_SQL),

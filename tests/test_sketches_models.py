@@ -122,3 +122,14 @@ def test_one_misdated_report_adds_few_forecasts(spark, sf001):
 def test_hot_groups_are_spread_when_scored(spark, sf001):
     plan = models.anomaly_scores(tables_dir.silver(spark, sf001))._jdf.queryExecution().toString()
     assert "salt" in plan.split("Join Inner")[1].splitlines()[0]
+
+
+def test_landing_times_are_learned_from_earlier_flights(spark, sf001):
+    silver = tables_dir.silver(spark, sf001)
+    rows = reports.landing_time_model_job(spark, sf001).collect()
+    known = models._descents(silver).where("landed_at < 1780704000").approxQuantile("seconds_to_landing", [0.5], 0)[0]
+    error = sum(abs(r.predicted_seconds - r.seconds_to_landing) for r in rows)
+    assert len(rows) >= 100 and error <= 0.8 * sum(abs(known - r.seconds_to_landing) for r in rows)
+    assert all(r.predicted_seconds >= 0 for r in rows)
+    nothing_known = models.landing_time_model(silver, dt.datetime(2020, 1, 1)).agg(F.count("*"), F.count("predicted_seconds")).first()
+    assert nothing_known[0] > len(rows) and nothing_known[1] == 0

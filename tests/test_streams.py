@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
+from contrail.operators import tracks
 from contrail.schemas import CLEAN, STATE_VECTOR
 from contrail.sources.tables import read_table
-from contrail.streaming import jobs, runner
+from contrail.streaming import jobs, runner, sessions
 from contrail.workspace import scratch_path
 
 
@@ -173,11 +174,29 @@ def test_end_to_end_counts_what_a_batch_rebuild_counts(spark, sf001):
     from contrail.plans import tables_dir
     from contrail.sources import polls
     kept = clean.deduplicate(clean.validate(polls.decode(tables_dir.polls(spark, sf001), with_position=False)))
-    # Which of differing copies survives is open on a stream, so the groups and their report counts are compared.
-    counts = lambda gold: sorted((str(r.origin_country), str(r.date), str(r.hour), r[3]) for r in gold.collect())
-    streamed, rebuilt = counts(stream_jobs.end_to_end_job(spark, sf001)), counts(summary.hourly_summary(kept))
-    assert sum(r[3] for r in streamed) == sum(r[3] for r in rebuilt) > 0
-    assert {r[:3] for r in streamed} == {r[:3] for r in rebuilt}
+    # Sums of doubles may differ in the last digits with the order of rows.
+    rounded = lambda gold: sorted(tuple(f"{v:.9g}" if isinstance(v, float) else str(v) for v in r) for r in gold.collect())
+    streamed, rebuilt = rounded(stream_jobs.end_to_end_job(spark, sf001)), rounded(summary.hourly_summary(kept))
+    assert streamed == rebuilt and rebuilt
+
+
+def test_change_logs_are_cut_down_to_one_row_per_key(spark, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    landing, table, cp = (scratch_path(spark, n) for n in ("landing", "positions", "cp"))
+    for k in range(5):
+        spark.createDataFrame([(*_report(a, 100 + k), dt.datetime(2026, 6, 1)) for a in ("aaaaaa", "bbbbbb")], CLEAN).coalesce(1).write.mode("append").parquet(landing)
+        runner.run_until_drained(jobs.positions_stream(spark, landing, table, cp, available_now=True))
+        assert {(r.icao24, r.time_position) for r in runner.read_upserted(spark, table, jobs.AIRCRAFT_KEY).collect()} == {
+            ("aaaaaa", 100 + k), ("bbbbbb", 100 + k)}
+    assert spark.read.parquet(table).count() == 4
+
+
+def test_sessions_beyond_the_year_9999_equal_flights(spark):
+    times = [400_000_000_000, 400_000_000_899, 400_000_001_798, 5, 904]
+    silver = spark.createDataFrame([(*_report("aaaaaa", t), dt.datetime(2026, 6, 1)) for t in times], CLEAN)
+    found = sessions.current_sessions(sessions.session_buckets(silver)).selectExpr("unix_seconds(session_start) AS s", "unix_seconds(session_end) AS e", "reports")
+    flights = {(f.flight_start, f.flight_end + 900, f.reports) for f in tracks.flight_segments(silver).collect()}
+    assert set(map(tuple, found.collect())) == flights == {(5, 1804, 2), (400_000_000_000, 400_000_002_698, 3)}
 
 
 def test_streams_trigger_every_ten_seconds_unless_told():
