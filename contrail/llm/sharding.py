@@ -19,6 +19,7 @@ from contrail.llm.corpus import stored, table
 
 SHARDS = 8
 TOLERANCE = 0.001  # of a shard's bytes
+TOGETHER = 0.01  # rows equal in the first part of the key share a shard up to this part of its bytes
 SLOT_RANGE_ROWS = 50_000
 SIGN = 1 << 63
 KEY_BYTES = 16
@@ -34,7 +35,8 @@ def splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE) -> li
     """Unsigned 128-bit key values that split ``keyed`` (key_high, key_low, size) into near-equal bytes.
 
     The driver sees at most 256 sums per open splitter and round. Rows with
-    one and the same key can't be split; there the nearer edge is taken.
+    one and the same key can't be split, and small groups with the same
+    ``key_high`` are not; there the nearer edge is taken.
     """
     total = keyed.agg(F.sum("size")).first()[0] or 0
     allowed = tolerance * total / shards
@@ -56,7 +58,8 @@ def splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE) -> li
                 below += size
             first = int.from_bytes(bytes(digits).ljust(KEY_BYTES, b"\0"), "big")
             before, after = target - below, below + size - target
-            if min(before, after) <= allowed or at == KEY_BYTES - 1:
+            one_group = at == KEY_BYTES // 2 - 1 and size <= TOGETHER * total / shards
+            if min(before, after) <= allowed or one_group or at == KEY_BYTES - 1:
                 found[shard] = first if before <= after else first + (1 << 8 * (KEY_BYTES - 1 - at))
                 del waiting[shard]
             else:
@@ -76,8 +79,8 @@ def shard_rows(rows: DataFrame, key: tuple[Column, Column], size: Column, shards
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's gapless number in its shard.
 
     ``key`` is two 64-bit numbers, the second breaking ties of the first; a
-    null counts as 0. Rows equal in the first stay together unless there are
-    too many of them. Columns of ``rows`` named shard or slot are replaced.
+    null counts as 0. Rows equal in the first stay together unless they make
+    up more than a hundredth of a shard. Columns of ``rows`` named shard or slot are replaced.
     """
     names = [name for name in rows.columns if name not in ("shard", "slot")]
     keyed = stored(rows.select(F.struct(*names).alias("row") if names else F.struct(F.lit(0)).alias("row"),

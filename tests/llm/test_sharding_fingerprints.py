@@ -25,6 +25,14 @@ def test_shards_are_even_although_a_third_of_rows_are_one_text(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and len(slots) == 8
 
 
+def test_few_copies_of_a_text_share_a_shard(spark):
+    rows = spark.range(8000).selectExpr("id AS doc_id", "repeat(sha(string(id div 4)), 2) AS text")
+    shards = defaultdict(set)
+    for r in placed(rows).collect():
+        shards[r.text].add(r.shard)
+    assert len(shards) == 2000 and all(len(s) == 1 for s in shards.values())
+
+
 def test_sharding_odd_rows(odd_docs, no_docs):
     found = placed(odd_docs)
     assert set(found.columns) == set(odd_docs.columns) | {"slot"}
