@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import aircraft, models, position_loss, quality, simplify, sketches, spatial, summary, tracks
+from contrail.operators import aircraft, drift, models, position_loss, quality, simplify, sketches, spatial, summary, tracks
 from contrail.operators import clean as cleaning
 from contrail.operators import enrich as enriching
 from contrail.plans import tables_dir as tables
@@ -352,3 +352,8 @@ def operator_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def snapshot_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which aircraft appeared or vanished at each poll of the feed."""
     return poll_ops.snapshot_changes(tables.polls(spark, tables_dir))
+
+
+def measurement_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's readings drift from the day before, per measurement."""
+    return drift.measurement_drift(tables.raw(spark, tables_dir))

@@ -6,12 +6,13 @@ import pytest
 
 from compare import assert_same_rows
 from contrail import schemas
-from contrail.operators import aircraft, clean, enrich, models, position_loss, quality, spatial, summary, tracks
+from contrail.operators import aircraft, clean, drift, enrich, models, position_loss, quality, spatial, summary, tracks
 from contrail.plans import publish, reports, streams
 from contrail.sources import polls
 from contrail.streaming import jobs as stream_jobs
 
 CASES = {
+    "measurement_drift": (reports.measurement_drift_job, drift.MEASUREMENT_DRIFT_SQL),
     "operator_daily_report": (reports.operator_daily_report_job, tracks.OPERATOR_DAILY_REPORT_SQL),
     "origin_destination_flows": (reports.origin_destination_flows_job, tracks.ORIGIN_DESTINATION_FLOWS_SQL),
     "gold_change_feed": (reports.gold_change_feed_job, summary.GOLD_CHANGE_FEED_SQL),
