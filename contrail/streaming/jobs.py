@@ -71,8 +71,9 @@ def clean_stream(spark: SparkSession, raw_folder: str, silver_path: str, checkpo
     """
     runner.use_rocksdb_state(spark)
     raw = runner.stream_table(spark, raw_folder, STATE_VECTOR, file_glob, max_bytes=max_bytes, max_files=max_files, fmt=fmt)
-    return runner.append_to_files(cleaning.clean(raw, watermark=watermark), silver_path, checkpoint,
-                                  trigger, available_now, fmt=fmt)
+    with runner.state_partitions_for(spark, max_bytes):
+        return runner.append_to_files(cleaning.clean(raw, watermark=watermark), silver_path, checkpoint,
+                                      trigger, available_now, fmt=fmt)
 
 
 def shared_clean_stream(spark: SparkSession, raw_folder: str, silver_path: str, checkpoint: str,

@@ -8,7 +8,8 @@ restarted query resumes where it stopped without losing or repeating rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,31 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_ROCKSDB_CHANGELOG, "true")
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State partitions of a stream with capped micro-batches: one for so much input of a batch, but a few at least.
+STATE_PARTITION_BYTES, FEWEST_STATE_PARTITIONS = 1_000_000, 16
+
+
+@contextmanager
+def state_partitions_for(spark: SparkSession, max_bytes: int | None) -> Iterator[None]:
+    """Let a stream started inside split its state by what one micro-batch reads, not by the whole table.
+
+    Every micro-batch runs a task for each state partition, and each task
+    reports on all of them to the driver. Small batches over a session's many
+    shuffle partitions would send the driver more than they read. Without
+    ``max_bytes`` the session's number stays. A restarted stream keeps the
+    number in its checkpoint.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    if max_bytes:
+        enough = max(FEWEST_STATE_PARTITIONS, max_bytes // STATE_PARTITION_BYTES)
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(min(int(usual), enough)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 # Formats that are plain files: a stream of them needs a schema. Others, such as delta, carry their own.
 FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
 

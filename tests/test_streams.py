@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -70,6 +71,23 @@ def test_rate_limit_changes_batches_not_rows(spark):
     assert keys(limited) == keys(free)
 
 
+def test_small_batches_keep_state_in_few_partitions(spark):
+    # Each batch reports on every state partition to the driver, so many of them must not meet small batches.
+    landing, few, many = (scratch_path(spark, n) for n in ("landing", "cp", "cp"))
+    _land(spark, landing, [_report(A, 10000)])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for checkpoint, max_bytes in ((few, 10_000_000), (many, None)):
+            runner.run_until_drained(jobs.clean_stream(spark, landing, scratch_path(spark, "silver"), checkpoint,
+                                                       max_bytes=max_bytes, available_now=True))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = lambda checkpoint: sum(p.name.isdigit() for p in Path(checkpoint, "state", "0").iterdir())
+    assert (partitions(few), partitions(many)) == (16, 40)
+
+
 def test_progress_table_counts_every_row_once(spark):
     landing, silver, cp = (scratch_path(spark, n) for n in ("landing", "silver", "cp"))
     for batch in BATCHES:
