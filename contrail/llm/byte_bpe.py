@@ -2,12 +2,12 @@
 
 Byte-pair merges look global, but an encoding can be recognised locally: a
 token sequence is the encoding of its bytes exactly when no merge would have
-joined any two neighbours across their border. That makes encoding a
-transducer over bytes. After each byte, a few token starts are still open
-(the bytes since each begin some vocabulary token); tokens that all of them
-agree on are settled and come out, so lookahead never exceeds the longest
-token. A state is the last settled token and the bytes after it. States and
-moves are worked out when text first needs them and kept.
+joined any two neighbours across their border. So every prefix of a piece has
+one possible last token, and encoding is a transducer over bytes that puts out
+this token after each byte; the ids are read back from the end. A state is the
+token starts still open (the bytes since each begin some vocabulary token) and
+the token before each of them. States and moves are worked out when text first
+needs them and kept.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +71,11 @@ class ByteBpe:
 
     def _forget(self) -> None:
         """Start the transducer anew, with the state before any byte."""
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # state and byte -> next state, settled tokens
-        self.numbers = {(-1, b""): 0}                            # (last settled token, bytes after it) -> state
-        self.heads: dict[bytes, tuple[int, tuple[int, ...]]] = {}  # first bytes of a piece -> state, settled tokens
-        self.pending = [b""]
-        self.open = [((0, (-1,)),)]  # per state: (where a token may start, last settled token and those up to there)
+        self.moves: dict[int, tuple[int, int]] = {}  # state and byte -> next state, last token of the bytes so far
+        self.heads: dict[bytes, tuple[int, tuple[int, ...]]] = {}  # first bytes of a piece -> state, last token after each
+        # Per state: bytes since its first open start, and each start in them with the token before it.
+        self.states: list[tuple[bytes, tuple[tuple[int, int], ...]]] = [(b"", ((0, -1),))]
+        self.numbers = {self.states[0]: 0}
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; none for a single byte."""
@@ -108,102 +109,100 @@ class ByteBpe:
                     return True
         return False
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that this settles."""
-        text, ended, still = self.pending[state] + bytes((byte,)), None, []
-        for way in self.open[state]:
-            start, path = way
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        """The state after one more byte, and the last token of the bytes so far."""
+        text, starts = self.states[state]
+        text, last, still = text + bytes((byte,)), None, []
+        for start, before in starts:
             piece = text[start:]
             if piece in self.openings:
-                still.append(way)
-            if ended is None and (token := self.ranks.get(piece)) is not None and (path[-1] < 0 or not self.joined(path[-1], token)):
-                ended = *path, token
-        shared = len(ended)
-        for _, path in still:
-            while path[:shared] != ended[:shared]:
-                shared -= 1
-        still.append((len(text), ended))
-        settled = ended[1:shared]
-        if settled:
-            cut = sum(len(self.bytes_of[token]) for token in settled)
-            text, still = text[cut:], [(start - cut, path[shared - 1:]) for start, path in still]
-        key = ended[shared - 1], text
-        after = self.numbers.setdefault(key, len(self.pending))
-        if after == len(self.pending):
-            self.pending.append(text)
-            self.open.append(tuple(still))
-        self.moves[state << 8 | byte] = after, settled
-        return after, settled
+                still.append((start, before))
+            if last is None and (token := self.ranks.get(piece)) is not None and (before < 0 or not self.joined(before, token)):
+                last = token
+        still.append((len(text), last))
+        cut = still[0][0]
+        key = text[cut:], tuple([(start - cut, before) for start, before in still])
+        after = self.numbers.setdefault(key, len(self.states))
+        if after == len(self.states):
+            self.states.append(key)
+        self.moves[state << 8 | byte] = after, last
+        return after, last
 
     def _head(self, start: bytes) -> tuple[int, tuple[int, ...]]:
-        """The state after the first bytes of a piece, and the tokens settled by then: one step where many pieces take several."""
-        state, ids = 0, ()
+        """The state after the first bytes of a piece, and the last token after each: one step where many pieces take several."""
+        state, lasts = 0, []
         for byte in start:
-            state, settled = self.moves.get(state << 8 | byte) or self._move(state, byte)
-            ids += settled
-        self.heads[start] = state, ids
-        return state, ids
+            state, last = self.moves.get(state << 8 | byte) or self._move(state, byte)
+            lasts.append(last)
+        self.heads[start] = state, tuple(lasts)
+        return self.heads[start]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
         moves, start = self.moves, piece[:HEAD]
-        state, ids = self.heads.get(start) or self._head(start)
-        ids = [*ids]
+        state, lasts = self.heads.get(start) or self._head(start)
+        lasts = [*lasts]
         for byte in piece[HEAD:]:
-            state, settled = moves.get(state << 8 | byte) or self._move(state, byte)
-            if settled:
-                ids += settled
-        ids += self.open[state][-1][1][1:]
+            state, last = moves.get(state << 8 | byte) or self._move(state, byte)
+            lasts.append(last)
+        ids, end = [], len(piece)
+        while end:
+            ids.append(lasts[end - 1])
+            end -= len(self.bytes_of[ids[-1]])
+        ids.reverse()
         if len(moves) > self.kept_moves:
             self._forget()
         return ids
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; no special tokens."""
-        return self.ids(text).tolist()
+        return self.ids([text])[0].tolist()
 
-    def ids(self, text: str) -> np.ndarray:
-        """The same as an array.
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The same for several texts, as arrays. A word that they repeat is looked up once."""
+        split = [*map(self._words, texts)]
+        words = pa.array([*chain.from_iterable(split)], pa.string()).dictionary_encode()
+        known = [*map(self._word, words.dictionary.to_pylist())]
+        lengths = np.array([len(ids) // 4 for ids in known], np.int64)
+        ids, ends = _picked(np.frombuffer(b"".join(known), np.int32), np.cumsum(lengths) - lengths, lengths, words.indices.to_numpy())
+        borders = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        return [ids[start:end] for start, end in pairwise(borders.tolist())]
+
+    def _words(self, text: str) -> list[str]:
+        """A text in parts that no match of the split pattern crosses.
 
         The split pattern always cuts before a space, and around a line break,
         that stands alone between other characters. Texts with no other white
-        space are cut there first, so that repeated words are looked up whole.
+        space are cut only there, so that repeated words are looked up whole.
         """
-        plain = text == text.strip() and not any(map(text.__contains__, UNEVEN_SPACE))
-        words = (text.replace(" ", MARK + " ").replace("\n", MARK + "\n" + MARK).split(MARK) if plain
-                 else SPLIT.findall(text))
-        long = []
-        for word in set(words).difference(self.recent):
-            self.recent[word] = self._word(word)
-            if len(word) > KEPT_LENGTH:
-                long.append(word)
-        ids = np.frombuffer(b"".join(map(self.recent.__getitem__, words)), np.int32)
-        for word in long:
-            del self.recent[word]
-        if len(self.recent) > self.kept_words:
-            self.older, self.recent = self.recent, {}
-        return ids
+        if text == text.strip() and not any(map(text.__contains__, UNEVEN_SPACE)):
+            return text.replace(" ", MARK + " ").replace("\n", MARK + "\n" + MARK).split(MARK)
+        return SPLIT.findall(text)
 
     def _word(self, word: str) -> bytes:
-        """Tokens of a word not met lately, from those of its pieces.
+        """Tokens of a word, from those of its pieces if it was not met lately.
 
         Notes of words live in two halves; when the newer is full it becomes
         the older, so frequent words are never forgotten and memory stays bounded.
         """
+        known = self.recent.get(word)
+        if known is not None:
+            return known
         known = self.older.get(word)
         if known is None:
             # A run of letters is one match of the split pattern, with or without the space before it.
-            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
-                return array("i", self.encode_piece(word.encode())).tobytes()
-            known = b"".join(self.recent.get(piece) or self.older.get(piece) or array("i", self.encode_piece(piece.encode())).tobytes()
-                             for piece in SPLIT.findall(word))
+            letters = word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
+            pieces = [word] if letters else SPLIT.findall(word)
+            known = (b"".join(map(self._word, pieces)) if len(pieces) != 1
+                     else array("i", self.encode_piece(word.encode())).tobytes())
+        if len(word) <= KEPT_LENGTH:
+            self.recent[word] = known
+            if len(self.recent) > self.kept_words:
+                self.older, self.recent = self.recent, {}
         return known
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        ids = np.asarray(ids, np.int64)
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        return self.all_bytes[np.repeat(self.starts[ids] + lengths - ends, lengths) + np.arange(lengths.sum())].tobytes()
+        return _picked(self.all_bytes, self.starts, self.lengths, np.asarray(ids, np.int64))[0].tobytes()
 
     def spell(self, ids: np.ndarray) -> bytes:
         """The ids in decimal, with a space between them."""
@@ -218,6 +217,13 @@ class ByteBpe:
         yield utf8.decode(b"", final=True)
 
 
+def _picked(joined: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbered parts of ``joined`` one after the other, and where each ends."""
+    sizes = lengths[picks]
+    ends = np.cumsum(sizes)
+    return joined[np.repeat(starts[picks] + sizes - ends, sizes) + np.arange(sizes.sum())], ends
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """Content of a rank file; by default the 50k vocabulary in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
@@ -257,7 +263,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None, kept_moves:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(ranks.value, kept_moves)
         for part in _slices(batches):
-            ids = [bpe.ids(t.as_py()) for t in part["text"]]
+            ids = bpe.ids(part["text"].to_pylist())
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([part["doc_id"], tokens], ["doc_id", "token_ids"])
@@ -291,8 +297,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         bpe = codec(ranks.value)
         for part in _slices(batches):
             counts, ids_hex, text_hex = [], [], []
-            for text in part["text"]:
-                ids = bpe.ids(text.as_py())
+            for ids in bpe.ids(part["text"].to_pylist()):
                 counts.append(len(ids))
                 ids_hex.append(hashlib.sha256(bpe.spell(ids)).hexdigest())
                 text_hex.append(hashlib.sha256("".join(bpe.decode([ids])).encode()).hexdigest())

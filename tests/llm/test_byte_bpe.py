@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -28,6 +30,21 @@ def test_forgetting_changes_nothing(limit):
     assert byte_bpe.ByteBpe(CODEC.ranks, limit).encode(text) == LIBRARY.encode_ordinary(text)
 
 
+def test_texts_together_equal_texts_alone():
+    texts = ["a word, a word", "", "two  spaces and a word", "a word\nof another text", "x" * 100]
+    assert [ids.tolist() for ids in CODEC.ids(texts)] == [LIBRARY.encode_ordinary(text) for text in texts]
+    assert CODEC.ids([]) == []
+
+
+def test_new_words_need_few_new_moves():
+    # Words made up from common syllables: what no longer matters must not keep states apart (6,559 moves if it does).
+    syllables, chosen = ["en", "tion", "der", "a", "s", "ing", "th", "o", "que"], random.Random(1)
+    codec = byte_bpe.ByteBpe(CODEC.ranks)
+    for _ in range(4000):
+        codec.encode_piece("".join(chosen.choices(syllables, k=4)).encode())
+    assert len(codec.moves) < 5000
+
+
 def test_odd_documents_round_trip(odd_docs, no_docs):
     tokens = byte_bpe.encode_documents(odd_docs)
     back = byte_bpe.decode_documents(tokens).collect()
